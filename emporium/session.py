@@ -51,6 +51,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def shared_root(spark: SparkSession) -> str:
+    """Stable shared folder for tables a job maintains: ``spark.checkpoint.dir``
+    when configured, else the context's checkpoint folder."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or checkpoint_root(spark)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared checkpoint folder."""
     root = checkpoint_root(spark)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from emporium.jobs import analytics, warehouse
+from emporium.jobs import analytics, quality, warehouse
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -29,3 +29,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job, sql):
     src = os.path.join(data_root, folder)
     df = getattr(module, job)(spark, src)
     assert_same(df, duck(src), getattr(module, sql))
+
+
+QUALITY_CASES = [
+    (quality, name[: -len("_SQL")].lower(), name) for name in sorted(dir(quality)) if name.endswith("_SQL")
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("module,job,sql", QUALITY_CASES, ids=[c[1] for c in QUALITY_CASES])
+def test_check_matches_reference_sql(spark, data_root, folder, module, job, sql):
+    src = os.path.join(data_root, folder)
+    df = getattr(module, job)(spark, src)
+    assert_same(df, duck(src), getattr(module, sql))
