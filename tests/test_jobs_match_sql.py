@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from emporium.jobs import analytics, quality, warehouse
+from emporium.jobs import analytics, ingest, quality, warehouse, weather
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -32,7 +32,10 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job, sql):
 
 
 QUALITY_CASES = [
-    (quality, name[: -len("_SQL")].lower(), name) for name in sorted(dir(quality)) if name.endswith("_SQL")
+    (m, name[: -len("_SQL")].lower(), name)
+    for m in (quality, weather, ingest)
+    for name in sorted(dir(m))
+    if name.endswith("_SQL") and not name.startswith("_")
 ]
 
 
