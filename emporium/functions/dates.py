@@ -12,11 +12,10 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.text import missing_to_null
+from emporium.functions.text import MISSING_TOKENS
 
-# Accepted shape of a date-time text: a date, optionally followed by a time
-# written with a space or a "T" (minutes, optional seconds and fraction).
-_TIMESTAMP_SHAPE = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+# Shortest date-time text accepted: a full date such as 2017-01-31.
+_MIN_DATE_TIME_LENGTH = 10
 
 
 def _col(c: Column | str) -> Column:
@@ -26,26 +25,27 @@ def _col(c: Column | str) -> Column:
 def local_timestamp(c: Column | str) -> Column:
     """Read date-time text as a zone-less timestamp.
 
-    Surrounding spaces are ignored; missing text gives NULL.  Text that is
-    present but not shaped like a date-time fails the query instead of being
-    guessed at (Spark would otherwise accept a bare year).
+    Surrounding spaces are ignored; missing text gives NULL.  Present text is
+    cast with ANSI rules, so malformed text fails the query; text shorter
+    than a full date (a bare year or month, which Spark would accept) fails
+    too instead of being guessed at.
     """
-    t = missing_to_null(_col(c))
-    return F.when(t.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        t.rlike(_TIMESTAMP_SHAPE), t.cast("timestamp_ntz")
-    ).otherwise(F.raise_error(F.concat(F.lit("not a date-time: "), t)).cast("timestamp_ntz"))
+    t = F.trim(_col(c))
+    return (
+        F.when(t.isin("", *MISSING_TOKENS) | t.isNull(), F.lit(None).cast("timestamp_ntz"))
+        .when(F.length(t) >= _MIN_DATE_TIME_LENGTH, t.cast("timestamp_ntz"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a date-time: "), t)).cast("timestamp_ntz"))
+    )
 
 
 def date_key(c: Column | str) -> Column:
     """Integer YYYYMMDD of the local date of date-time text; NULL when missing."""
-    d = F.to_date(local_timestamp(c))
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    return F.date_format(local_timestamp(c), "yyyyMMdd").cast("int")
 
 
 def date_key_of(d: Column | str) -> Column:
     """Integer YYYYMMDD of a date column."""
-    d = _col(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    return F.date_format(_col(d), "yyyyMMdd").cast("int")
 
 
 def date_key_to_date(c: Column | str) -> Column:

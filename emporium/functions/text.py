@@ -55,14 +55,17 @@ def null_csv_tokens(c: Column | str) -> Column:
 
 def is_missing(c: Column | str) -> Column:
     """True when text is NULL, empty, only spaces or a missing-value token."""
-    t = F.trim(_col(c))
-    return t.isNull() | (t == "") | t.isin(*MISSING_TOKENS)
+    return F.coalesce(F.trim(_col(c)).isin("", *MISSING_TOKENS), F.lit(True))
 
 
 def missing_to_null(c: Column | str, trim: bool = True) -> Column:
-    """The text with surrounding spaces removed, or NULL when it is missing."""
+    """The text with surrounding spaces removed, or NULL when it is missing.
+
+    ``isin`` on NULL text is NULL, so NULL stays NULL without a separate test.
+    """
     c = _col(c)
-    return F.when(~is_missing(c), F.trim(c) if trim else c)
+    t = F.trim(c)
+    return F.when(~t.isin("", *MISSING_TOKENS), t if trim else c)
 
 
 def blank_to_null(c: Column | str, trim: bool = False) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.session import checkpoint_root
+from emporium.session import scratch_path
 
 
 def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, num_ranges: int | None = None) -> DataFrame:
@@ -15,42 +15,37 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, num_ranges:
 
     A global ``row_number`` would sort every row in one task.  Instead the
     rows are range-partitioned on the ordering columns and sorted within each
-    range, and that layout is checkpointed to the shared checkpoint folder so
-    the assignment of rows to ranges is fixed even if tasks are retried.  Each
-    row's position within its range comes from ``monotonically_increasing_id``
-    of the checkpointed data; the per-range row counts (one small row per
-    range) give each range's offset.  Keys depend only on the data, never on
-    its partitioning.  Remaining columns break ties among equal ordering
-    values, so the numbering is repeatable.
+    range (remaining columns break ties, so the order is total).  In that
+    same pass each row records its range (``spark_partition_id``) and its
+    position in the range (``monotonically_increasing_id``), and the rows are
+    written once as a Parquet table in the shared checkpoint folder, which
+    fixes the assignment even if tasks are retried later.  The row count of
+    each range (one small row per range) gives the range's offset, applied
+    from a literal array.  Keys depend only on the data, never on its
+    partitioning.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ties = [c for c in df.columns if c not in order_by]
     laid_out = (
         df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in [*order_by, *ties]])
-        .checkpoint(eager=True)
-    )
-    tagged = laid_out.select(
-        "*",
-        F.spark_partition_id().alias("_range"),
-        F.monotonically_increasing_id().alias("_position"),
-    )
-    sizes = tagged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.select(
-        "_range",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        .select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_position"))
     )
+    path = scratch_path(spark, "surrogate-keys")
+    laid_out.write.parquet(path)
+    stored = spark.read.parquet(path)
     local = F.col("_position") - F.shiftleft(F.col("_range").cast("long"), 33)
-    # offsets has exactly one row per range: its size is bounded by n.
-    numbered = tagged.join(F.broadcast(offsets), "_range").select(
-        (F.col("_offset") + local + 1).cast("long").alias(name), *df.columns
-    )
-    return numbered
+    # One row per range: at most n rows reach the driver.
+    sizes = dict(stored.groupBy("_range").agg(F.max(local + 1).alias("_rows")).collect())
+    offsets, total = [], 0
+    for r in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(r, 0)
+    if not offsets:
+        return stored.select(F.lit(None).cast("long").alias(name), *df.columns)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
+    return stored.select((offset + local + 1).cast("long").alias(name), *df.columns)
 
 
 def latest_per_key(

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 
 def period_spine(calendar: DataFrame, date_col: str, start: str, end: str, name: str = "month") -> DataFrame:
-    """Distinct month starts of the calendar days between start and end (inclusive)."""
-    return (
-        calendar.where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-        .select(F.trunc(F.col(date_col), "month").alias(name))
-        .distinct()
+    """Distinct month starts of the calendar days between start and end (inclusive).
+
+    The calendar is one row per day of a fixed range, so its distinct months
+    are few and are found with one aggregate over the days in range.
+    """
+    in_range = calendar.where(F.col(date_col).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    bounds = in_range.agg(F.min(date_col).alias("_lo"), F.max(date_col).alias("_hi"))
+    return bounds.where(F.col("_lo").isNotNull()).select(
+        F.explode(F.sequence(F.trunc("_lo", "month"), F.trunc("_hi", "month"), F.expr("interval 1 month"))).alias(name)
     )
 
 
