@@ -213,6 +213,28 @@ def star_contract_report(spark: SparkSession, source_dir: str, warehouse_dir: st
     return wh.contract_report(built)
 
 
+def compare_star_builds(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Differential check of two builds of the star, ignoring surrogate keys.
+
+    The second build reads the same staged tables shuffled into a different
+    number of partitions and numbers keys over a different number of ranges,
+    so any dependence of the result on physical layout shows up as rows.
+    No rows means the builds agree.
+    """
+    root = warehouse_dir or _star_root(spark, "compare")
+    staged = read_exports(spark, source_dir)
+    first = wh.build_star(spark, staged, os.path.join(root, "a"))
+    shuffled = {n: df.repartition(3) for n, df in staged.items()}
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(max(1, int(previous) // 2 + 1)))
+    try:
+        second = wh.build_star(spark, shuffled, os.path.join(root, "b"))
+    finally:
+        spark.conf.set(key, previous)
+    return wh.compare_builds(first, second)
+
+
 # Reference statements of the results above, in DuckDB SQL over the staged
 # tables registered as views under their own names.
 ORDER_KEY_CHECK_SQL = "SELECT count(*), count(DISTINCT order_id), count(*) = count(DISTINCT order_id) FROM shop_orders"

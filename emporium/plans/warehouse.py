@@ -99,7 +99,7 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str, nam
     }
     for name in DIMENSIONS:
         full_refresh(built[name].select(*STAR_SCHEMAS[name].fieldNames()), path(name), STAR_SCHEMAS[name], table=table(name))
-    stored = {name: spark.read.parquet(path(name)) for name in DIMENSIONS}
+    stored = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path(name)) for name in DIMENSIONS}
 
     fact_frames = {
         "fact_order_items": facts.fact_order_items(
@@ -124,9 +124,22 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str, nam
     return read_star(spark, root)
 
 
+def stored_schema(name: str) -> StructType:
+    """Schema of a stored star table: facts also carry their layout column."""
+    schema = STAR_SCHEMAS[name]
+    return StructType([*schema.fields, StructField(LAYOUT_COLUMN, DateType(), True)]) if name in FACTS else schema
+
+
 def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six star tables stored under ``root``, with their declared columns."""
-    return {name: spark.read.parquet(os.path.join(root, name)).select(*STAR_SCHEMAS[name].fieldNames()) for name in STAR_TABLES}
+    """The six star tables stored under ``root``, with their declared columns.
+
+    Reading with the declared schema also works for a fact with no rows,
+    whose folder holds no data files.
+    """
+    return {
+        name: spark.read.schema(stored_schema(name)).parquet(os.path.join(root, name)).select(*STAR_SCHEMAS[name].fieldNames())
+        for name in STAR_TABLES
+    }
 
 
 def gate_summary(staged: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
@@ -298,3 +311,51 @@ def contract_report(star: dict[str, DataFrame]) -> DataFrame:
             _named(q.orphan_keys(star[t], c, star[p], pk).select(F.col("orphan_rows").alias("violations")), f"foreign:{t}:{c}", "violations", "rule")
         )
     return q.stack_counts(parts)
+
+
+def with_business_keys(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The star with surrogate keys replaced by the business keys they stand for.
+
+    Surrogate keys may differ between two builds of the same data; business
+    keys do not, so comparisons use these views.
+    """
+    people = star["dim_customer"].select("customer_key", "customer_unique_id")
+    products = star["dim_product"].select("product_key", "product_id")
+    sellers = star["dim_seller"].select("seller_key", "seller_id")
+    items = (
+        star["fact_order_items"]
+        .join(people, "customer_key", "left")
+        .join(products, "product_key", "left")
+        .join(sellers, "seller_key", "left")
+        .drop("customer_key", "product_key", "seller_key")
+    )
+    payments = star["fact_payments"].join(people, "customer_key", "left").drop("customer_key")
+    return {
+        "dim_date": star["dim_date"],
+        "dim_customer": star["dim_customer"].drop("customer_key"),
+        "dim_product": star["dim_product"].drop("product_key"),
+        "dim_seller": star["dim_seller"].drop("seller_key"),
+        "fact_order_items": items,
+        "fact_payments": payments,
+    }
+
+
+def compare_builds(a: dict[str, DataFrame], b: dict[str, DataFrame]) -> DataFrame:
+    """Rows present in one build of the star and not the other, ignoring surrogate keys.
+
+    One output row per differing row: ``table_name``, ``side``
+    (``left_only`` / ``right_only``) and ``row``, the row as JSON.  Row
+    multiplicities count, so a duplicated fact row is a difference.  No rows
+    means the builds agree.
+    """
+    from emporium.operators import table_diff
+
+    ka, kb = with_business_keys(a), with_business_keys(b)
+    parts = []
+    for name in STAR_TABLES:
+        cols = sorted(ka[name].columns)
+        diff = table_diff(ka[name].select(*cols), kb[name].select(*cols), keep_duplicates=True)
+        parts.append(
+            diff.select(F.lit(name).alias("table_name"), "side", F.to_json(F.struct(*cols)).alias("row"))
+        )
+    return q.stack_counts(parts)

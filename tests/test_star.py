@@ -225,3 +225,16 @@ def test_cohorts_and_repeat_rate(spark):
     assert got == {(dt.date(2017, 1, 1), 0): 1, (dt.date(2017, 1, 1), 2): 1, (dt.date(2017, 2, 1), 0): 1}
     r = a.repeat_customer_rate(t["shop_orders"], t["buyers"]).first()
     assert (r["people"], r["repeat_people"], r["repeat_pct"]) == (2, 1, Decimal("50.00"))
+
+
+def test_compare_builds_finds_nothing_for_equal_content_and_one_row_per_side_for_a_change(spark, scratch):
+    t = _shop(spark, orders=[order("o1", "c1"), order("o2", "c2")], items=[_item("o1", 1, "10.00"), _item("o2", 1, "2.00")])
+    a = wh.build_star(spark, t, scratch + "/a")
+    b = wh.build_star(spark, {n: df.repartition(2) for n, df in t.items()}, scratch + "/b")
+    assert wh.compare_builds(a, b).count() == 0
+    moved = dict(b)
+    moved["dim_customer"] = b["dim_customer"].withColumn(
+        "customer_city", facts.F.when(facts.F.col("customer_key") == 1, "elsewhere").otherwise(facts.F.col("customer_city"))
+    )
+    rows = wh.compare_builds(a, moved).collect()
+    assert sorted((r["table_name"], r["side"]) for r in rows) == [("dim_customer", "left_only"), ("dim_customer", "right_only")]
