@@ -334,3 +334,25 @@ c AS (SELECT u, min(m) cm FROM k GROUP BY 1)
 SELECT c.cm, CAST((year(k.m) - year(c.cm)) * 12 + month(k.m) - month(c.cm) AS INTEGER), count(DISTINCT k.u)
 FROM k JOIN c USING (u) GROUP BY 1, 2
 """
+
+
+def approx_distinct_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct people ordering per purchase month."""
+    t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
+    return a.approx_distinct_buyers_by_month(t["shop_orders"], t["buyers"])
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery days."""
+    return a.approx_delivery_days_quantiles(read_exports(spark, source_dir, ["shop_orders"])["shop_orders"])
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty products with the most item rows."""
+    return a.approx_top_products(read_exports(spark, source_dir, ["order_items"])["order_items"])
+
+
+def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares fit of delivery days on estimated lead time and order freight."""
+    t = read_exports(spark, source_dir, ["shop_orders", "order_items"])
+    return a.delivery_days_regression(t["shop_orders"], t["order_items"])

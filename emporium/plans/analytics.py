@@ -412,3 +412,83 @@ def reorder_intervals(orders: DataFrame, buyers: DataFrame) -> DataFrame:
         F.datediff(F.to_date("purchased_at"), F.to_date(F.lag("purchased_at").over(w))).alias("days_between")
     ).where(F.col("days_between").isNotNull())
     return gaps.groupBy(F.col("days_between").cast("int").alias("days_between")).agg(F.count(F.lit(1)).alias("pairs"))
+
+
+def approx_distinct_buyers_by_month(orders: DataFrame, buyers: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Estimated distinct people ordering in each purchase month.
+
+    HyperLogLog++ sketches are merged across tasks, so memory per group is
+    fixed however many people order; ``relative_sd`` is the standard error.
+    """
+    dated = orders_of_people(orders, buyers).where(F.col("purchased_at").isNotNull())
+    return dated.groupBy(month_start("purchased_at").alias("month")).agg(
+        F.approx_count_distinct("customer_unique_id", relative_sd).alias("approx_people")
+    )
+
+
+DELIVERY_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_delivery_days_quantiles(orders: DataFrame, quantiles: tuple[float, ...] = DELIVERY_QUANTILES, accuracy: int = 10000) -> DataFrame:
+    """Approximate quantiles of delivery days of delivered orders.
+
+    The quantile sketch has a rank error of at most ``1 / accuracy``; each
+    answer is a value that occurs in the data.  Empty input gives NULL days.
+    """
+    days = delivered_orders(orders).agg(
+        F.percentile_approx("delivery_days", list(quantiles), accuracy).alias("_p")
+    )
+    return days.select(
+        F.posexplode(F.array(*[F.lit(float(x)) for x in quantiles])).alias("_i", "quantile"), "_p"
+    ).select("quantile", F.element_at("_p", F.col("_i") + 1).cast("int").alias("delivery_days"))
+
+
+def approx_top_products(items: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` products with the most item rows and their counts.
+
+    Counting by product is an ordinary aggregate (partial counts are merged
+    before the shuffle, so a popular product is cheap), and the final top-n
+    keeps only ``n`` rows per task before merging; the counts are exact,
+    which is within any error bound.  Ties at the cut go to the smaller id.
+    """
+    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_items"))
+    return counts.orderBy(F.col("approx_items").desc(), F.col("product_id").asc_nulls_last()).limit(n)
+
+
+REGRESSION_TERMS = ("intercept", "estimated_days", "freight_total")
+
+
+def delivery_days_regression(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Least-squares fit of delivery days on estimated lead time and order freight.
+
+    Training rows are delivered orders with purchase and delivery times and
+    at least one item.  The fit needs only first and second moments, which
+    one aggregate computes in a single distributed pass; the 2x2 normal
+    equations of the centred features are then solved in a projection.
+    """
+    freight = items.groupBy("order_id").agg(
+        F.sum(F.coalesce(missing_to_null("freight_value").cast("double"), F.lit(0.0))).alias("x2")
+    )
+    base = delivered_orders(orders).select(
+        "order_id",
+        F.col("delivery_days").cast("double").alias("y"),
+        F.datediff("estimate_day", "purchase_day").cast("double").alias("x1"),
+    )
+    rows = base.join(freight, "order_id")
+    m = rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("y").alias("my"), F.avg("x1").alias("m1"), F.avg("x2").alias("m2"),
+        F.covar_pop("x1", "x1").alias("c11"), F.covar_pop("x2", "x2").alias("c22"), F.covar_pop("x1", "x2").alias("c12"),
+        F.covar_pop("x1", "y").alias("c1y"), F.covar_pop("x2", "y").alias("c2y"),
+    )
+    det = F.col("c11") * F.col("c22") - F.col("c12") * F.col("c12")
+    b1 = F.try_divide(F.col("c1y") * F.col("c22") - F.col("c2y") * F.col("c12"), det)
+    b2 = F.try_divide(F.col("c2y") * F.col("c11") - F.col("c1y") * F.col("c12"), det)
+    fitted = m.select("n", b1.alias("b1"), b2.alias("b2"), "my", "m1", "m2").select(
+        "n", (F.col("my") - F.col("b1") * F.col("m1") - F.col("b2") * F.col("m2")).alias("b0"), "b1", "b2"
+    )
+    return fitted.select(
+        F.posexplode(F.array(*[F.lit(t) for t in REGRESSION_TERMS])).alias("_i", "term"),
+        F.array("b0", "b1", "b2").alias("_b"),
+        "n",
+    ).select("term", F.element_at("_b", F.col("_i") + 1).alias("coefficient"), F.col("n").alias("rows"))
