@@ -7,7 +7,9 @@ and read the stored tables back, as a warehouse run would.
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,20 +180,23 @@ def _star_root(spark: SparkSession, name: str) -> str:
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, gate and size the star.
+    """Build, gate, publish and size the star.
 
     Builds the calendar, customer, product and seller dimensions and both
-    facts into ``warehouse_dir`` (by default a folder under the shared
-    checkpoint location), replacing earlier contents, registers them in the
-    ``dw`` namespace, then runs the gate: unique order ids, unique item
-    grain, item count and exact price total, payment count.  Any failed
-    check raises with both numbers of every failed check; otherwise one row
-    per table gives its size.
+    facts into a new folder of this run under ``warehouse_dir`` (by default
+    under the shared checkpoint location), then runs the gate: unique order
+    ids, unique item grain, item count and exact price total, payment count.
+    Any failed check raises with both numbers of every failed check and
+    leaves the published tables untouched.  A passing build replaces the six
+    tables of the ``dw`` namespace, and one row per table gives its size.
     """
     root = warehouse_dir or _star_root(spark, "warehouse")
+    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    build_root = os.path.join(root, "builds", run)
     staged = read_exports(spark, source_dir)
-    built = wh.build_star(spark, staged, root, namespace="dw")
+    built = wh.build_star(spark, staged, build_root)
     q.quality_gate(wh.gate_summary(staged, built))
+    wh.publish_star(spark, build_root, "dw")
     return wh.table_sizes(built)
 
 

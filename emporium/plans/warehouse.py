@@ -72,25 +72,19 @@ FACTS = ("fact_order_items", "fact_payments")
 LAYOUT_COLUMN = "purchase_month"
 
 
-def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str, namespace: str | None = None) -> dict[str, DataFrame]:
+def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Build the six star tables under ``root`` and return them read back.
 
     Every run replaces all six tables.  Dimensions are written before the
     facts, which then read the stored dimensions instead of recomputing
     them.  Facts are partitioned by purchase month (``purchase_month``, the
     first day of the month) and sorted by purchase day and product within
-    each file.  With ``namespace`` the tables are also registered in that
-    catalog database.
+    each file.
     """
-    if namespace:
-        ensure_namespace(spark, namespace, os.path.join(root, f"{namespace}.db"))
 
     def path(name: str) -> str:
         return os.path.join(root, name)
 
-    def table(name: str) -> str | None:
-        return f"{namespace}.{name}" if namespace else None
-
     built = {
         "dim_date": dims.dim_date(spark),
         "dim_customer": dims.dim_customer(staged["shop_orders"], staged["buyers"]),
@@ -98,7 +92,7 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str, nam
         "dim_seller": dims.dim_seller(staged["sellers"]),
     }
     for name in DIMENSIONS:
-        full_refresh(built[name].select(*STAR_SCHEMAS[name].fieldNames()), path(name), STAR_SCHEMAS[name], table=table(name))
+        full_refresh(built[name].select(*STAR_SCHEMAS[name].fieldNames()), path(name), STAR_SCHEMAS[name])
     stored = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path(name)) for name in DIMENSIONS}
 
     fact_frames = {
@@ -119,11 +113,30 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str, nam
             path(name),
             partition_by=[LAYOUT_COLUMN],
             sort_within=sort_keys[name],
-            table=table(name),
         )
     return read_star(spark, root)
 
 
+def publish_star(spark: SparkSession, root: str, namespace: str = "dw") -> None:
+    """Point the catalog's star tables at the build stored under ``root``.
+
+    Called only after a build passed its gate, so readers of the catalog
+    tables never see an unchecked build.  Creates the namespace if missing,
+    registers each table with its declared columns (facts with their month
+    partitions) and refreshes statistics for the optimizer.
+    """
+    ensure_namespace(spark, namespace)
+    for name in STAR_TABLES:
+        table = f"`{namespace}`.`{name}`"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(name).fields)
+        partitioned = f" PARTITIONED BY ({LAYOUT_COLUMN})" if name in FACTS else ""
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitioned} LOCATION '{os.path.join(root, name)}'")
+        if name in FACTS:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+
+
 def stored_schema(name: str) -> StructType:
     """Schema of a stored star table: facts also carry their layout column."""
     schema = STAR_SCHEMAS[name]

@@ -96,3 +96,16 @@ def test_calendar_iso_week_and_weekday(spark):
     dec30 = cal[dt.date(2019, 12, 30)]
     assert (dec30["week_of_year"], dec30["day_of_week"], dec30["day_name"], dec30["is_weekend"]) == (1, 1, "Monday", False)
     assert jan3["quarter"] == 1 and dec30["quarter"] == 4
+
+
+def test_sql_date_key_function_agrees_with_the_column_expression(spark):
+    from emporium.functions.sql import register_sql_functions
+
+    register_sql_functions(spark)
+    values = ["2017-11-24 23:59:59", " 2017-01-02 00:00:00 ", "", "NA", None, "2018-05-01T05:00"]
+    df = one_col(spark, values)
+    df.createOrReplaceTempView("date_texts")
+    via_sql = [r[0] for r in spark.sql("SELECT date_key(v) FROM date_texts").collect()]
+    assert via_sql == [r[0] for r in df.select(date_key("v")).collect()]
+    with pytest.raises(Exception):
+        spark.sql("SELECT date_key('soon')").collect()

@@ -238,3 +238,13 @@ def test_compare_builds_finds_nothing_for_equal_content_and_one_row_per_side_for
     )
     rows = wh.compare_builds(a, moved).collect()
     assert sorted((r["table_name"], r["side"]) for r in rows) == [("dim_customer", "left_only"), ("dim_customer", "right_only")]
+
+
+def test_publish_registers_tables_with_partitions_and_statistics(spark, scratch):
+    t = _shop(spark, orders=[order("o1", "c1"), order("o2", "c2", purchase="2017-04-01 10:00:00")],
+              items=[_item("o1", 1, "10.00"), _item("o2", 1, "2.00")], payments=[("o1", "1", "card", "1", "10.00")])
+    wh.build_star(spark, t, scratch)
+    wh.publish_star(spark, scratch, "dw_test")
+    assert spark.table("dw_test.fact_order_items").count() == 2
+    assert spark.sql("SELECT count(*) FROM dw_test.fact_order_items WHERE purchase_month = DATE'2017-04-01'").first()[0] == 1
+    assert spark.table("dw_test.dim_date").count() == 1461
