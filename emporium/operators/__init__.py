@@ -12,6 +12,7 @@ from emporium.operators.aggregates import (
 )
 from emporium.operators.diff import table_diff
 from emporium.operators.joins import left_lookup, scalar_summary
+from emporium.operators.sequence import consecutive_pairs
 
 __all__ = [
     "latest_per_key",
@@ -29,4 +30,5 @@ __all__ = [
     "table_diff",
     "left_lookup",
     "scalar_summary",
+    "consecutive_pairs",
 ]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import date_key_to_date, local_timestamp, missing_to_null, month_start, percent, rounded_quotient
 from emporium.functions.text import is_missing
-from emporium.operators import fill_gaps, period_spine, previous_period, reduce_grain, top_n_with_ties
+from emporium.operators import consecutive_pairs, fill_gaps, period_spine, previous_period, reduce_grain, top_n_with_ties
 
 MONEY = "decimal(38,2)"
 
@@ -405,12 +405,15 @@ def customer_cohort_retention(orders: DataFrame, buyers: DataFrame, excluded: tu
 
 
 def reorder_intervals(orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Distribution of days between a person's consecutive orders."""
+    """Distribution of days between a person's consecutive orders.
+
+    Orders are paired with the person's previous order (by purchase time,
+    then order id) without a per-person window, so one person with very
+    many orders does not end up in a single task.
+    """
     dated = orders_of_people(orders, buyers).where(F.col("purchased_at").isNotNull())
-    w = Window.partitionBy("customer_unique_id").orderBy("purchased_at", "order_id")
-    gaps = dated.select(
-        F.datediff(F.to_date("purchased_at"), F.to_date(F.lag("purchased_at").over(w))).alias("days_between")
-    ).where(F.col("days_between").isNotNull())
+    pairs = consecutive_pairs(dated, ["customer_unique_id"], ["purchased_at", "order_id"], [])
+    gaps = pairs.select(F.datediff(F.to_date("purchased_at"), F.to_date("prev_purchased_at")).alias("days_between"))
     return gaps.groupBy(F.col("days_between").cast("int").alias("days_between")).agg(F.count(F.lit(1)).alias("pairs"))
 
 

@@ -47,3 +47,22 @@ def test_table_diff_ignores_surrogate_keys(spark):
     d = table_diff(a, b, ignore=["k"]).collect()
     assert sorted((r["id"], r["city"], r["side"]) for r in d) == [("y", "salvador", "right_only"), ("y", "sao", "left_only")]
     assert table_diff(a, a, ignore=["k"]).count() == 0
+
+
+def test_consecutive_pairs_match_a_window_even_with_one_huge_group(spark):
+    from pyspark.sql import Window
+
+    from emporium.operators import consecutive_pairs
+
+    rows = [("hot", i % 97, f"o{i:04d}") for i in range(600)] + [(f"p{i}", i, f"x{i}") for i in range(50)]
+    rows += [("two", 5, "b"), ("two", 5, "a")]
+    df = spark.createDataFrame(rows, "g string, t int, id string").repartition(5)
+    got = sorted(tuple(r) for r in consecutive_pairs(df, ["g"], ["t", "id"], []).select("g", "t", "id", "prev_t", "prev_id").collect())
+    w = Window.partitionBy("g").orderBy("t", "id")
+    want = sorted(
+        tuple(r)
+        for r in df.select("g", "t", "id", F.lag("t").over(w).alias("pt"), F.lag("id").over(w).alias("pi"))
+        .where(F.col("pi").isNotNull())
+        .collect()
+    )
+    assert got == want
