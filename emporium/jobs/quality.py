@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import unrounded_decimal
+from emporium.operators import scalar_summary
 from emporium.jobs.sql_fragments import missing, money, with_star
 from emporium.plans import dimensions as dims
 from emporium.plans import quality as q
@@ -102,11 +103,9 @@ def multi_payment_order_count(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _grain_row(name: str, source: DataFrame, fact: DataFrame, keys: list[str]) -> DataFrame:
-    counts = q.reconcile_count(source, fact).select("source_rows", "fact_rows")
-    dups = q.duplicate_group_count(fact, keys)
-    from emporium.operators import scalar_summary
-
-    return scalar_summary(counts, dups).select(F.lit(name).alias("fact"), "source_rows", "fact_rows", "duplicated_keys")
+    counts = source.agg(F.count(F.lit(1)).alias("source_rows"))
+    grain = q.duplicate_group_count(fact, keys, rows="fact_rows")
+    return scalar_summary(counts, grain).select(F.lit(name).alias("fact"), "source_rows", "fact_rows", "duplicated_keys")
 
 
 def fact_grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -166,12 +165,15 @@ def warehouse_validation_report(spark: SparkSession, source_dir: str) -> DataFra
         F.col("no_translation").alias("products_no_translation"),
     )
     multi = q.fan_out_count(t["order_payments"], "order_id").select(F.col("orders").alias("orders_multi_payment"))
-    fact_items = items.agg(F.count(F.lit(1)).alias("fact_item_rows"))
-    dup_items = q.duplicate_group_count(items, ["order_id", "order_item_id"], "duplicated_item_keys")
+    item_grain = q.duplicate_group_count(items, ["order_id", "order_item_id"], "duplicated_item_keys", rows="fact_item_rows")
     pay_rows = t["order_payments"].agg(F.count(F.lit(1)).alias("payment_rows"))
-    fact_pays = pays.agg(F.count(F.lit(1)).alias("fact_payment_rows"))
-    dup_pays = q.duplicate_group_count(pays, ["order_id", "payment_sequential"], "duplicated_payment_keys")
-    parts = [orders, grain, people, coverage, multi, fact_items, dup_items, pay_rows, fact_pays, dup_pays]
+    pay_grain = q.duplicate_group_count(pays, ["order_id", "payment_sequential"], "duplicated_payment_keys", rows="fact_payment_rows")
+    parts = [
+        orders, grain, people, coverage, multi,
+        item_grain.select("fact_item_rows", "duplicated_item_keys"),
+        pay_rows,
+        pay_grain.select("fact_payment_rows", "duplicated_payment_keys"),
+    ]
     return q.stack_counts([q.metric_rows(p, p.columns) for p in parts])
 
 

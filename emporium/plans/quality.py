@@ -86,9 +86,14 @@ def fan_out_count(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.count_if(F.col("_n") > 1).alias("orders"), F.max("_n").alias("max_payments"))
 
 
-def duplicate_group_count(df: DataFrame, keys: Sequence[str], name: str = "duplicated_keys") -> DataFrame:
-    """Number of key groups (NULL equal to NULL) occurring more than once."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 1).alias(name))
+def duplicate_group_count(df: DataFrame, keys: Sequence[str], name: str = "duplicated_keys", rows: str | None = None) -> DataFrame:
+    """Number of key groups (NULL equal to NULL) occurring more than once.
+
+    With ``rows`` the table's row count is returned too, from the same pass.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    extra = [F.coalesce(F.sum("_n"), F.lit(0)).alias(rows)] if rows else []
+    return per_key.agg(*extra, F.count_if(F.col("_n") > 1).alias(name))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
@@ -123,6 +128,34 @@ def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFr
     return orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct("_fk").alias("orphan_keys"))
 
 
+def missing_references(child: DataFrame, refs: Sequence[tuple[str, DataFrame, str]], names: Sequence[str]) -> DataFrame:
+    """Rows whose non-NULL reference is absent from its parent, for several references at once.
+
+    ``refs`` lists (child column, parent, parent key).  The child is read
+    once: each parent's distinct keys are left-joined with a marker column
+    (adaptive execution broadcasts the small parents), and one aggregate
+    counts the unmatched references of every relation.
+    """
+    rows = child
+    counts = []
+    for i, (fk, parent, pk) in enumerate(refs):
+        found = f"_found{i}"
+        keys = parent.select(F.col(pk).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull()).distinct()
+        rows = rows.join(keys.withColumn(found, F.lit(True)), rows[fk] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
+        counts.append(F.count_if(F.col(fk).isNotNull() & F.col(found).isNull()).alias(f"_r{i}"))
+    return named_counts(rows.agg(*counts), {name: f"_r{i}" for i, name in enumerate(names)})
+
+
+def named_counts(one_row: DataFrame, names: Mapping[str, str], name_col: str = "name", value_col: str = "count") -> DataFrame:
+    """Turn a one-row frame of counts into ``(name, count)`` rows.
+
+    ``names`` maps each output name (which may contain any character) to its
+    column in ``one_row``.
+    """
+    pairs = [F.struct(F.lit(n).alias(name_col), F.col(c).cast("long").alias(value_col)) for n, c in names.items()]
+    return one_row.select(F.inline(F.array(*pairs)))
+
+
 def untranslated_categories(dim_product: DataFrame, unknown: str = "unknown") -> DataFrame:
     """Products with a real category whose English name fell back to ``unknown``."""
     return dim_product.where(

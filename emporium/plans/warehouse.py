@@ -199,11 +199,6 @@ def _unique_value_failures(df: DataFrame, col: str) -> DataFrame:
     return per_value.agg(F.count_if(F.col("_n") > 1).alias("failures"))
 
 
-def _missing_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Rows with a non-NULL reference absent from the parent key."""
-    return q.orphan_keys(child, fk, parent, pk).select(F.col("orphan_rows").alias("failures"))
-
-
 def _named(df: DataFrame, name: str, col: str = "failures", name_col: str = "test") -> DataFrame:
     return df.select(F.lit(name).alias(name_col), F.col(col).cast("long").alias(col))
 
@@ -245,8 +240,11 @@ def model_tests(star: dict[str, DataFrame]) -> DataFrame:
                 F.concat(F.lit(f"not_null:{t}."), F.col("_c")).alias("test"), F.col("failures").cast("long")
             )
         )
-    for t, c, p, pk in MODEL_RELATIONSHIPS:
-        parts.append(_named(_missing_parent(star[t], c, star[p], pk), f"relationships:{t}.{c}"))
+    for t in FACTS:
+        rels = [(c, star[p], pk) for tt, c, p, pk in MODEL_RELATIONSHIPS if tt == t]
+        names = [f"relationships:{t}.{c}" for tt, c, p, pk in MODEL_RELATIONSHIPS if tt == t]
+        counts = q.missing_references(star[t], rels, names)
+        parts.append(counts.toDF("test", "failures"))
     for t, keys in GRAIN.items():
         parts.append(_named(q.duplicate_group_count(star[t], list(keys), "failures"), f"grain:{t}"))
     parts.append(_named(q.untranslated_categories(star["dim_product"]).agg(F.count(F.lit(1)).alias("failures")), "translated:dim_product"))
@@ -319,10 +317,11 @@ def contract_report(star: dict[str, DataFrame]) -> DataFrame:
                 F.concat(F.lit(f"not_null:{t}:"), F.col("_c")).alias("rule"), F.col("violations").cast("long")
             )
         )
-    for t, c, p, pk in FOREIGN:
-        parts.append(
-            _named(q.orphan_keys(star[t], c, star[p], pk).select(F.col("orphan_rows").alias("violations")), f"foreign:{t}:{c}", "violations", "rule")
-        )
+    for t in FACTS:
+        rels = [(c, star[p], pk) for tt, c, p, pk in FOREIGN if tt == t]
+        names = [f"foreign:{t}:{c}" for tt, c, p, pk in FOREIGN if tt == t]
+        counts = q.missing_references(star[t], rels, names)
+        parts.append(counts.toDF("rule", "violations"))
     return q.stack_counts(parts)
 
 
