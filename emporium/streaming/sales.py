@@ -38,9 +38,10 @@ def daily_sales_stream(
     """Sum arriving order items per purchase day into a table updated in place.
 
     Running totals live in the streaming state store (one row per day), so
-    each item counts once however the stream is split or restarted.  Every
-    batch writes the updated days' full totals, replacing those day
-    partitions of the output table; replaying a batch rewrites the same
+    each item counts once however the stream is split or restarted.  The
+    totals are bounded by the number of calendar days, not by the items, so
+    every batch rewrites the whole small table with the current totals in
+    one file (complete output mode); replaying a batch rewrites the same
     values.
     """
     reader = spark.readStream.schema(items_schema)
@@ -49,13 +50,9 @@ def daily_sales_stream(
     totals = daily_totals(reader.parquet(items_dir), orders)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(table_path)
-        )
-
-    writer = totals.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+        # One row per day: a single task writes the table.
+        batch.coalesce(1).write.mode("overwrite").parquet(table_path)
+
+    writer = totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -80,7 +80,8 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_path: str, firs
         latest = w.latest_readings(latest.unionByName(stored))
     merged = latest.withColumn(DAY_COLUMN, F.to_date("observed_at")).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(DAY_COLUMN)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)
         .parquet(table_path)
