@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.plans import dimensions as dims
 from emporium.plans import facts
 from emporium.jobs.sql_fragments import day_key as _dk, with_star as _ws
+from emporium.session import run_together
 from emporium.sources import read_exports
 
 
@@ -41,13 +42,16 @@ def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The four dimensions, built once from one read of the exports."""
     t = read_exports(spark, source_dir)
-    return {
-        "tables": t,
-        "dim_date": dims.dim_date(spark),
-        "dim_customer": dims.dim_customer(t["shop_orders"], t["buyers"]),
-        "dim_product": dims.dim_product(t["products"], t["category_translation"]),
-        "dim_seller": dims.dim_seller(t["sellers"]),
-    }
+    # Each dimension numbers its keys with its own jobs; run them side by side.
+    built = run_together(
+        {
+            "dim_date": lambda: dims.dim_date(spark),
+            "dim_customer": lambda: dims.dim_customer(t["shop_orders"], t["buyers"]),
+            "dim_product": lambda: dims.dim_product(t["products"], t["category_translation"]),
+            "dim_seller": lambda: dims.dim_seller(t["sellers"]),
+        }
+    )
+    return {"tables": t, **built}
 
 
 def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from emporium.functions import date_key_to_date
 from emporium.plans import dimensions as dims
 from emporium.plans import facts
 from emporium.plans import quality as q
+from emporium.session import run_together
 from emporium.sources.sinks import ensure_namespace, full_refresh
 
 
@@ -85,14 +86,18 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
     def path(name: str) -> str:
         return os.path.join(root, name)
 
-    built = {
-        "dim_date": dims.dim_date(spark),
-        "dim_customer": dims.dim_customer(staged["shop_orders"], staged["buyers"]),
-        "dim_product": dims.dim_product(staged["products"], staged["category_translation"]),
-        "dim_seller": dims.dim_seller(staged["sellers"]),
+    builders = {
+        "dim_date": lambda: dims.dim_date(spark),
+        "dim_customer": lambda: dims.dim_customer(staged["shop_orders"], staged["buyers"]),
+        "dim_product": lambda: dims.dim_product(staged["products"], staged["category_translation"]),
+        "dim_seller": lambda: dims.dim_seller(staged["sellers"]),
     }
-    for name in DIMENSIONS:
-        full_refresh(built[name].select(*STAR_SCHEMAS[name].fieldNames()), path(name), STAR_SCHEMAS[name])
+
+    def write_dimension(name: str):
+        return lambda: full_refresh(builders[name]().select(*STAR_SCHEMAS[name].fieldNames()), path(name), STAR_SCHEMAS[name])
+
+    # The dimensions are independent: build and write them side by side.
+    run_together({name: write_dimension(name) for name in DIMENSIONS})
     stored = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path(name)) for name in DIMENSIONS}
 
     fact_frames = {

@@ -70,3 +70,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def run_together(tasks: dict, max_parallel: int = 8) -> dict:
+    """Run independent driver-side steps (each submitting its own Spark jobs)
+    side by side and return their results by name.
+
+    Spark accepts jobs from several threads at once; independent jobs then
+    share the cluster instead of waiting for one another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(len(tasks), max_parallel)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,24 +55,29 @@ def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
 
 
 def stage_directory(
-    spark: SparkSession, src: str, dest: str, prefix: str = "", multi_line: bool = True
+    spark: SparkSession, src: str, dest: str, prefix: str = "", multi_line: bool = True, max_parallel: int = 8
 ) -> DataFrame:
     """Stage every CSV file of ``src`` as an all-text Parquet table under ``dest``.
 
     Each table is replaced in full and carries ``_source_file``; its row
-    count is observed while it is written.  Returns one row per file:
-    ``table_name`` and ``rows``.  A folder without CSV files is an error.
+    count is observed while it is written.  The files are independent, so
+    their jobs are submitted together and run side by side (a multi-line
+    file is parsed by one task).  Returns one row per file: ``table_name``
+    and ``rows``.  A folder without CSV files is an error.
     """
     paths = list_files(spark, src, "*.csv") if path_exists(spark, src) else []
     if not paths:
         raise FileNotFoundError(f"no CSV file in {src}")
-    results: list[tuple[str, int]] = []
-    for path in paths:
+
+    def stage(i: int, path: str) -> tuple[str, int]:
         name = staging_table_name(os.path.basename(path), prefix)
-        counted = Observation(f"rows_{len(results)}")
+        counted = Observation(f"rows_{i}")
         table = with_lineage(csv_raw_scan(spark, path, multi_line)).observe(counted, F.count(F.lit(1)).alias("rows"))
         table.write.mode("overwrite").parquet(os.path.join(dest, name))
-        results.append((name, int(counted.get["rows"])))
+        return name, int(counted.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=min(len(paths), max_parallel)) as pool:
+        results = list(pool.map(stage, range(len(paths)), paths))
     return spark.createDataFrame(results, "table_name string, rows bigint")
 
 
