@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.plans import analytics as a
 from emporium.plans import dimensions as dims
 from emporium.plans import star
-from emporium.jobs.sql_fragments import key_date, missing, percent as pct, present, quotient, sold, ts, with_star
+from emporium.jobs.sql_fragments import key_date, percent as pct, present, quotient, sold, ts, with_star
 from emporium.sources import read_exports
 
 

@@ -96,3 +96,12 @@ def test_landing_audit_reports_missing_and_truncated(spark):
         ("exports/b1/items_dataset.csv", "raw/marketplace/items/items_dataset.csv", 19, "size_mismatch"),
         ("exports/b1/pay (1).csv", "raw/marketplace/pay (1)/pay (1).csv", None, "missing"),
     ]
+
+
+def test_insert_if_absent_adds_only_new_keys_once(spark):
+    from emporium.sources.sinks import insert_if_absent
+
+    target = spark.createDataFrame([(1, "a")], "k int, v string")
+    rows = spark.createDataFrame([(1, "changed"), (2, "b"), (2, "b"), (None, "n")], "k int, v string")
+    got = {tuple(r) for r in insert_if_absent(target, rows, ["k"]).collect()}
+    assert got == {(None, "n"), (2, "b")}
