@@ -33,12 +33,18 @@ def monthly_sales(rows: DataFrame, calendar: DataFrame, start: str = "2017-01-01
 
     ``rows`` are sold item rows.  The range is applied before the previous
     month is looked up, so the first month has no previous value.  Empty
-    months show zero; the calendar supplies every month of the range.
+    months show zero; the calendar supplies every month of the range.  Rows
+    of a stored fact carry ``purchase_month``, its partition column; the
+    range is then also applied to it, so only the months in range are read.
     """
     lo = int(start.replace("-", ""))
     hi = int(end.replace("-", ""))
     # The calendar is one row per day of a fixed range: small enough to broadcast.
     days = F.broadcast(calendar.select(F.col("date_key").alias("purchase_date_key"), "full_date"))
+    if "purchase_month" in rows.columns:
+        rows = rows.where(
+            F.col("purchase_month").between(F.trunc(F.lit(start).cast("date"), "month"), F.lit(end).cast("date"))
+        )
     in_range = rows.where(F.col("purchase_date_key").between(lo, hi)).join(days, "purchase_date_key")
     totals = in_range.groupBy(F.trunc("full_date", "month").alias("month")).agg(F.sum("price").alias("sales"))
     spine = period_spine(calendar, "full_date", start, end)

@@ -34,6 +34,31 @@ def payment_facts(t: dict[str, DataFrame]) -> DataFrame:
     return facts.payment_rows(t["order_payments"], facts.order_attributes(t["shop_orders"], t["buyers"]))
 
 
+def stored_item_facts(star: dict[str, DataFrame]) -> DataFrame:
+    """Rows of a stored item fact with the business keys and attributes analyses use.
+
+    Surrogate keys are swapped back for the person, product and seller they
+    stand for; ``purchase_month`` is kept when the fact was read with its
+    layout column, so date filters can prune partitions.
+    """
+    people = star["dim_customer"].select("customer_key", "customer_unique_id")
+    products = star["dim_product"].select("product_key", "product_id", "product_category_name_english")
+    sellers = star["dim_seller"].select("seller_key", "seller_id", "seller_state")
+    return (
+        star["fact_order_items"]
+        .join(people, "customer_key")
+        .join(products, "product_key")
+        .join(sellers, "seller_key")
+        .drop("customer_key", "product_key", "seller_key")
+    )
+
+
+def stored_payment_facts(star: dict[str, DataFrame]) -> DataFrame:
+    """Rows of a stored payment fact with the person's business key."""
+    people = star["dim_customer"].select("customer_key", "customer_unique_id")
+    return star["fact_payments"].join(people, "customer_key").drop("customer_key")
+
+
 def sold(rows: DataFrame, excluded: tuple[str, ...] = EXCLUDED_STATUSES) -> DataFrame:
     """Rows whose status counts as a sale; a NULL status does not."""
     return rows.where(~F.col("order_status").isin(*excluded))

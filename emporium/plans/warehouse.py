@@ -148,14 +148,18 @@ def stored_schema(name: str) -> StructType:
     return StructType([*schema.fields, StructField(LAYOUT_COLUMN, DateType(), True)]) if name in FACTS else schema
 
 
-def read_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def read_star(spark: SparkSession, root: str, with_layout: bool = False) -> dict[str, DataFrame]:
     """The six star tables stored under ``root``, with their declared columns.
 
-    Reading with the declared schema also works for a fact with no rows,
-    whose folder holds no data files.
+    With ``with_layout`` the facts keep ``purchase_month``, their partition
+    column, so filters on it prune whole months.  Reading with the declared
+    schema also works for a fact with no rows, whose folder holds no files.
     """
+    def columns(name: str) -> list[str]:
+        return stored_schema(name).fieldNames() if with_layout else STAR_SCHEMAS[name].fieldNames()
+
     return {
-        name: spark.read.schema(stored_schema(name)).parquet(os.path.join(root, name)).select(*STAR_SCHEMAS[name].fieldNames())
+        name: spark.read.schema(stored_schema(name)).parquet(os.path.join(root, name)).select(*columns(name))
         for name in STAR_TABLES
     }
 

@@ -105,3 +105,16 @@ def test_insert_if_absent_adds_only_new_keys_once(spark):
     rows = spark.createDataFrame([(1, "changed"), (2, "b"), (2, "b"), (None, "n")], "k int, v string")
     got = {tuple(r) for r in insert_if_absent(target, rows, ["k"]).collect()}
     assert got == {(None, "n"), (2, "b")}
+
+
+def test_lineage_keeps_the_exact_file_name(spark, scratch):
+    src = os.path.join(scratch, "odd names")
+    os.makedirs(src)
+    name = "pedidos (cópia) 1_dataset.csv"
+    with open(os.path.join(src, name), "w", encoding="utf-8") as f:
+        f.write("a\n1\n")
+    dest = os.path.join(scratch, "staged")
+    got = stage_directory(spark, src, dest).collect()
+    assert [(r["table_name"], r["rows"]) for r in got] == [("pedidos (cópia) 1", 1)]
+    stored = spark.read.parquet(os.path.join(dest, "pedidos (cópia) 1")).first()
+    assert stored["_source_file"] == name

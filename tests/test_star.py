@@ -248,3 +248,23 @@ def test_publish_registers_tables_with_partitions_and_statistics(spark, scratch)
     assert spark.table("dw_test.fact_order_items").count() == 2
     assert spark.sql("SELECT count(*) FROM dw_test.fact_order_items WHERE purchase_month = DATE'2017-04-01'").first()[0] == 1
     assert spark.table("dw_test.dim_date").count() == 1461
+
+
+def test_analyses_over_the_stored_star_match_and_prune_months(spark, data_root, scratch):
+    import os
+
+    from emporium.sources import read_exports
+
+    src = os.path.join(data_root, "sf0.01")
+    staged = read_exports(spark, src)
+    wh.build_star(spark, staged, scratch)
+    stored = wh.read_star(spark, scratch, with_layout=True)
+    rows = star.sold(star.stored_item_facts(stored))
+    calendar = dims.dim_date(spark)
+    from_star = a.monthly_sales(rows, calendar)
+    from_staging = a.monthly_sales(star.sold(star.item_facts(staged)), calendar)
+    assert from_star.collect() == from_staging.collect()
+    plan = from_star._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(purchase_month" in plan and "purchase_month" in plan
+    tops = sorted(map(tuple, a.top_categories_by_year(rows, calendar).collect()))
+    assert tops == sorted(map(tuple, a.top_categories_by_year(star.sold(star.item_facts(staged)), calendar).collect()))
