@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import month_start
@@ -31,11 +31,13 @@ def customer_dim_incremental(spark: SparkSession, source_dir: str, work_dir: str
     months = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect() if r["_batch"] is not None)
     has_undated = staged.where(F.col("_batch").isNull()).limit(1).count() > 0
     plan = [F.col("_batch") == F.lit(m) for m in months] + ([F.col("_batch").isNull()] if has_undated else [])
-    dim = None
+    dim, people = None, 0
     for i, selector in enumerate(plan):
-        updated = upsert_customers(dim, staged.where(selector).drop("_batch"))
+        updated = upsert_customers(dim, staged.where(selector).drop("_batch"), people)
         version = os.path.join(root, "dim", f"v{i:05d}")
-        updated.write.mode("overwrite").parquet(version)
+        written = Observation(f"customers_{i}")
+        updated.observe(written, F.count(F.lit(1)).alias("people")).write.mode("overwrite").parquet(version)
+        people = int(written.get["people"])
         dim = spark.read.parquet(version)
     if dim is None:
         return spark.createDataFrame([], "customer_key bigint, customer_unique_id string, customer_city string, customer_state string")

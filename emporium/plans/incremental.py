@@ -31,12 +31,14 @@ def customer_candidates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(dim: DataFrame | None, batch: DataFrame) -> DataFrame:
+def upsert_customers(dim: DataFrame | None, batch: DataFrame, people: int | None = None) -> DataFrame:
     """The dimension after applying one batch of candidate rows.
 
     ``dim`` is the stored dimension (``DIM_COLUMNS`` plus ``STATE_COLUMNS``)
     or None before the first batch; ``batch`` holds ``customer_candidates``
-    rows.  Applying the same batch twice gives the same dimension.
+    rows.  Keys are dense, so the next free key follows the number of people
+    in ``dim``; pass it as ``people`` when known to save a pass over the
+    dimension.  Applying the same batch twice gives the same dimension.
     """
     cols = ["customer_unique_id", "customer_city", "customer_state", *STATE_COLUMNS]
     pool = batch.select(*cols)
@@ -53,9 +55,10 @@ def upsert_customers(dim: DataFrame | None, batch: DataFrame) -> DataFrame:
     keyed = chosen.join(dim.select("customer_unique_id", "customer_key"), "customer_unique_id", "left")
     known = keyed.where(F.col("customer_key").isNotNull())
     fresh = keyed.where(F.col("customer_key").isNull()).drop("customer_key")
-    top = dim.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("_top"))
     numbered = surrogate_key(fresh, ["customer_unique_id"], "_new")
-    # The largest key so far: one value, read once per batch.
-    offset = top.first()["_top"]
+    if people is None:
+        # The largest key so far: one value.
+        people = dim.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("_top")).first()["_top"]
+    offset = people
     fresh_keyed = numbered.withColumn("customer_key", (F.col("_new") + F.lit(offset)).cast("long")).drop("_new")
     return known.select(*DIM_COLUMNS, *STATE_COLUMNS).unionByName(fresh_keyed.select(*DIM_COLUMNS, *STATE_COLUMNS))
