@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from emporium.functions import local_timestamp, money
 from emporium.functions.text import is_missing
+from emporium.session import scratch_path
 
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
@@ -37,7 +38,8 @@ def daily_sales_stream(
 ) -> StreamingQuery:
     """Sum arriving order items per purchase day into a table updated in place.
 
-    Running totals live in the streaming state store (one row per day), so
+    The orders are read once, when the stream starts.  Running totals live
+    in the streaming state store (one row per day), so
     each item counts once however the stream is split or restarted.  The
     totals are bounded by the number of calendar days, not by the items, so
     every batch rewrites the whole small table with the current totals in
@@ -47,7 +49,15 @@ def daily_sales_stream(
     reader = spark.readStream.schema(items_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = daily_totals(reader.parquet(items_dir), orders)
+    # Orders are static: parse and filter them once into a narrow table of
+    # (order id, purchase day) that every micro-batch joins against.
+    days_path = scratch_path(spark, "priced-days")
+    priced_days(orders).write.parquet(days_path)
+    days = spark.read.parquet(days_path)
+    items = reader.parquet(items_dir).select("order_id", money("price").alias("price"))
+    totals = items.join(days, "order_id").groupBy("day").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(38,2)").alias("sales")
+    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # One row per day: a single task writes the table.
