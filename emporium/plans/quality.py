@@ -12,8 +12,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions import is_missing, unrounded_decimal
-from emporium.operators import distinct_key_count
+from emporium.functions import is_missing
+from emporium.operators import distinct_key_count, scalar_summary
+from emporium.plans.analytics import multi_location_customers
 
 MONEY = "decimal(38,2)"
 
@@ -42,7 +43,7 @@ def reconcile_measure(
         F.count(F.lit(1)).alias("fact_rows"),
         F.coalesce(F.sum(fact_measure), F.lit(0)).cast(MONEY).alias(f"fact_{name}"),
     )
-    both = _side_by_side(s, f)
+    both = scalar_summary(s, f)
     return both.withColumn(
         "passed",
         (F.col("source_rows") == F.col("fact_rows")) & (F.col(f"source_{name}") == F.col(f"fact_{name}")),
@@ -51,20 +52,12 @@ def reconcile_measure(
 
 def reconcile_count(source: DataFrame, fact: DataFrame) -> DataFrame:
     """Row counts of a source and its fact, and whether they match."""
-    both = _side_by_side(source.agg(F.count(F.lit(1)).alias("source_rows")), fact.agg(F.count(F.lit(1)).alias("fact_rows")))
+    both = scalar_summary(source.agg(F.count(F.lit(1)).alias("source_rows")), fact.agg(F.count(F.lit(1)).alias("fact_rows")))
     return both.withColumn("passed", F.col("source_rows") == F.col("fact_rows"))
 
 
-def _side_by_side(*one_row: DataFrame) -> DataFrame:
-    from emporium.operators import scalar_summary
-
-    return scalar_summary(*one_row)
-
-
 def multi_location_count(buyers: DataFrame) -> DataFrame:
     """Number of people with more than one distinct city or state."""
-    from emporium.plans.analytics import multi_location_customers
-
     return multi_location_customers(buyers).agg(F.count(F.lit(1)).alias("people"))
 
 
@@ -207,17 +200,3 @@ def quality_gate(summary: DataFrame) -> None:
     if failed:
         lines = "; ".join(f"{r['check']}: {r['detail']}" for r in failed)
         raise QualityGateError(f"{len(failed)} check(s) failed: {lines}")
-
-
-def source_items_totals(items: DataFrame) -> DataFrame:
-    """Staged item rows and the exact sum of their prices, unrounded."""
-    return items.agg(
-        F.count(F.lit(1)).alias("source_rows"),
-        F.coalesce(F.sum(unrounded_decimal("price")), F.lit(0)).cast("decimal(38,10)").alias("source_price"),
-    )
-
-
-def grain_rule_counts(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Several conditional counts of one table as ``(rule, violations)`` rows."""
-    counts = df.agg(*[F.count_if(c).alias(n) for n, c in rules.items()])
-    return counts.unpivot([], list(rules), "rule", "violations")

@@ -24,9 +24,10 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from emporium.functions import date_key_to_date
+from emporium.functions import date_key_to_date, unrounded_decimal
 from emporium.plans import dimensions as dims
 from emporium.plans import facts
+from emporium.operators import table_diff
 from emporium.plans import quality as q
 from emporium.session import run_together
 from emporium.sources.sinks import ensure_namespace, full_refresh
@@ -173,7 +174,7 @@ def gate_summary(staged: dict[str, DataFrame], star: dict[str, DataFrame]) -> Da
         F.lit("item_grain_unique").alias("check"), "is_unique", F.format_string("rows=%d distinct_keys=%d", "rows", "distinct_keys")
     )
     items = q.reconcile_measure(
-        staged["order_items"], _unrounded("price"), star["fact_order_items"], F.col("price"), "price"
+        staged["order_items"], unrounded_decimal("price"), star["fact_order_items"], F.col("price"), "price"
     ).select(
         F.lit("item_count_and_price").alias("check"),
         "passed",
@@ -189,12 +190,6 @@ def gate_summary(staged: dict[str, DataFrame], star: dict[str, DataFrame]) -> Da
     return q.stack_counts([d.toDF(*cols) for d in (orders, grain, items, pays)])
 
 
-def _unrounded(c: str):
-    from emporium.functions import unrounded_decimal
-
-    return unrounded_decimal(c)
-
-
 def table_sizes(star: dict[str, DataFrame]) -> DataFrame:
     """Row count of each star table, one row per table."""
     return q.stack_counts(
@@ -369,8 +364,6 @@ def compare_builds(a: dict[str, DataFrame], b: dict[str, DataFrame]) -> DataFram
     multiplicities count, so a duplicated fact row is a difference.  No rows
     means the builds agree.
     """
-    from emporium.operators import table_diff
-
     ka, kb = with_business_keys(a), with_business_keys(b)
     parts = []
     for name in STAR_TABLES:
