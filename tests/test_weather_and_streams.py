@@ -128,3 +128,27 @@ def test_incremental_customers_keep_keys_and_match_full_build(spark):
         map(tuple, upsert_customers(spark.createDataFrame(again.collect(), again.schema), cand.where(month == F.lit("2017-03-01").cast("date"))).collect()))
     full = {r["customer_unique_id"]: r["customer_city"] for r in dims.customer_locations(t["shop_orders"], t["buyers"]).collect()}
     assert {k: v[1] for k, v in keys.items()} == full
+
+
+def test_daily_load_is_idempotent_and_keeps_other_files(spark, scratch):
+    from emporium.jobs.weather import load_latest_snapshots
+
+    table = os.path.join(scratch, "readings")
+    first = _snap(spark, [
+        ("weather_a_20180101T000000Z.json", 1.0, 2.0, _hourly(["2018-01-01T00:00", "2018-01-01T01:00"], [1.0, 2.0])),
+        ("weather_b_20180101T000000Z.json", 5.0, 6.0, _hourly(["2018-01-01T00:00"], [9.0])),
+    ])
+    got = load_latest_snapshots(spark, first, table).count()
+    again = load_latest_snapshots(spark, first.unionByName(first), table).count()
+    assert got == again == 3
+    assert spark.read.parquet(table).count() == 3
+    newer = first.unionByName(_snap(spark, [
+        ("weather_a_20180102T000000Z.json", 1.0, 2.0, _hourly(["2018-01-01T01:00", "2018-01-01T02:00"], [2.5, 3.0])),
+    ]))
+    loaded = {r["_source_file"] for r in load_latest_snapshots(spark, newer, table).collect()}
+    assert loaded == {"weather_a_20180102T000000Z.json", "weather_b_20180101T000000Z.json"}
+    stored = spark.read.parquet(table)
+    assert stored.count() == 5
+    assert stored.select("_loaded_at").distinct().count() >= 2
+    with pytest.raises(FileNotFoundError):
+        load_latest_snapshots(spark, first.limit(0), os.path.join(scratch, "empty"))
