@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import unrounded_decimal
-from emporium.operators import scalar_summary
 from emporium.jobs.sql_fragments import missing, money, with_star
 from emporium.plans import dimensions as dims
 from emporium.plans import quality as q
@@ -102,17 +101,11 @@ def multi_payment_order_count(spark: SparkSession, source_dir: str) -> DataFrame
     return q.fan_out_count(read_exports(spark, source_dir, ["order_payments"])["order_payments"], "order_id")
 
 
-def _grain_row(name: str, source: DataFrame, fact: DataFrame, keys: list[str]) -> DataFrame:
-    counts = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    grain = q.duplicate_group_count(fact, keys, rows="fact_rows")
-    return scalar_summary(counts, grain).select(F.lit(name).alias("fact"), "source_rows", "fact_rows", "duplicated_keys")
-
-
 def fact_grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Source and fact row counts and duplicated grain keys for both facts."""
     t = read_exports(spark, source_dir)
-    return _grain_row("fact_order_items", t["order_items"], star.item_facts(t), ["order_id", "order_item_id"]).unionByName(
-        _grain_row("fact_payments", t["order_payments"], star.payment_facts(t), ["order_id", "payment_sequential"])
+    return q.grain_report(t["order_items"], star.item_facts(t), ["order_id", "order_item_id"], "fact_order_items").unionByName(
+        q.grain_report(t["order_payments"], star.payment_facts(t), ["order_id", "payment_sequential"], "fact_payments")
     )
 
 

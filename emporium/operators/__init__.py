@@ -11,7 +11,8 @@ from emporium.operators.aggregates import (
     reduce_grain,
 )
 from emporium.operators.diff import table_diff
-from emporium.operators.joins import left_lookup, scalar_summary
+from emporium.operators.joins import left_lookup, resolve_keys, scalar_summary, star_join
+from emporium.operators.projections import rename_and_cast, typed_projection
 from emporium.operators.sequence import consecutive_pairs
 
 __all__ = [
@@ -31,4 +32,8 @@ __all__ = [
     "left_lookup",
     "scalar_summary",
     "consecutive_pairs",
+    "resolve_keys",
+    "star_join",
+    "typed_projection",
+    "rename_and_cast",
 ]

@@ -1,0 +1,28 @@
+"""Typed projections of text columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emporium.functions.text import missing_to_null
+
+
+def typed_projection(df: DataFrame, casts: Mapping[str, str]) -> DataFrame:
+    """Cast text columns to the given types, keeping the other columns.
+
+    Missing text (NULL, blank, a missing-value token) becomes NULL; other
+    text is cast under ANSI rules, so malformed or overflowing values fail
+    the query rather than turning into NULL.
+    """
+    return df.select(
+        *[missing_to_null(F.col(c)).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns]
+    )
+
+
+def rename_and_cast(df: DataFrame, names: Mapping[str, str], types: Mapping[str, str]) -> DataFrame:
+    """Rename source fields (``{new: old}``) and cast the renamed columns to ``types``."""
+    renamed = df.withColumnsRenamed({old: new for new, old in names.items()})
+    return renamed.withColumns({c: F.col(c).cast(t) for c, t in types.items()})

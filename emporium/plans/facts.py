@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import date_key, money
 from emporium.functions.text import missing_to_null
+from emporium.operators import resolve_keys
 
 # The five event times of an order and the date keys made from them.
 DATE_ROLES = (
@@ -80,13 +81,14 @@ def order_attributes(orders: DataFrame, buyers: DataFrame, customers: DataFrame
 def item_rows(
     items: DataFrame,
     order_level: DataFrame,
-    products: DataFrame,
-    sellers: DataFrame,
+    products: DataFrame | None = None,
+    sellers: DataFrame | None = None,
 ) -> DataFrame:
     """Order items with their order's attributes and their product and seller.
 
-    ``products`` and ``sellers`` are dimension rows (with or without
-    surrogate keys); items whose order, product or seller is unknown drop out.
+    ``products`` and ``sellers`` are dimension rows whose columns are
+    attached; items whose order, product or seller is unknown drop out.
+    Leave them out to attach them later (as surrogate keys, for example).
     Prices are exact ``decimal(10,2)``.
     """
     i = items.select(
@@ -97,7 +99,12 @@ def item_rows(
         money("price").alias("price"),
         money("freight_value").alias("freight_value"),
     )
-    return i.join(order_level, "order_id").join(products, "product_id").join(sellers, "seller_id")
+    rows = i.join(order_level, "order_id")
+    if products is not None:
+        rows = rows.join(products, "product_id")
+    if sellers is not None:
+        rows = rows.join(sellers, "seller_id")
+    return rows
 
 
 def fact_order_items(
@@ -109,13 +116,10 @@ def fact_order_items(
     dim_seller: DataFrame,
 ) -> DataFrame:
     """Item fact at order-item grain with surrogate and date keys."""
-    rows = item_rows(
-        items,
-        order_attributes(orders, buyers, dim_customer),
-        dim_product.select("product_id", "product_key"),
-        dim_seller.select("seller_id", "seller_key"),
-    )
-    return rows.select(*ITEM_FACT_COLUMNS)
+    # The customer key is attached per order, before the join to the larger item table.
+    rows = item_rows(items, order_attributes(orders, buyers, dim_customer))
+    keyed = resolve_keys(rows, [(dim_product, "product_id", "product_key"), (dim_seller, "seller_id", "seller_key")])
+    return keyed.select(*ITEM_FACT_COLUMNS)
 
 
 def payment_rows(payments: DataFrame, order_level: DataFrame) -> DataFrame:

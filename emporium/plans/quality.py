@@ -200,3 +200,58 @@ def quality_gate(summary: DataFrame) -> None:
     if failed:
         lines = "; ".join(f"{r['check']}: {r['detail']}" for r in failed)
         raise QualityGateError(f"{len(failed)} check(s) failed: {lines}")
+
+
+def grain_report(source: DataFrame, fact: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row: source rows, fact rows and fact key groups occurring more than once."""
+    counts = source.agg(F.count(F.lit(1)).alias("source_rows"))
+    grain = duplicate_group_count(fact, keys, rows="fact_rows")
+    return scalar_summary(counts, grain).select(F.lit(name).alias("fact"), "source_rows", "fact_rows", "duplicated_keys")
+
+
+def _primary_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows with a NULL key part plus rows beyond the first of each repeated key."""
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"))
+    return per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_null") == 1, F.col("_n")).otherwise(F.col("_n") - 1)), F.lit(0)).alias("violations")
+    )
+
+
+def _extra_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows beyond the first of each repeated non-NULL value."""
+    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    return per_value.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
+
+
+def check_contract(
+    table: str,
+    df: DataFrame,
+    primary: Sequence[str] = (),
+    unique: Sequence[str] = (),
+    not_null: Sequence[str] = (),
+    foreign: Sequence[tuple[str, DataFrame, str]] = (),
+) -> DataFrame:
+    """A table's primary, unique, not-null and foreign-key rules as ``(rule, violations)`` rows.
+
+    Rule names are ``kind:table:columns``.  Primary-key violations count
+    rows with a NULL key part plus rows beyond the first of each repeated
+    key; unique violations count extra rows per repeated non-NULL value;
+    not-null violations count NULL rows (all columns in one pass); foreign
+    violations count rows whose non-NULL key is absent from the parent (all
+    references in one pass).
+    """
+    parts = []
+    if primary:
+        parts.append(_primary_violations(df, primary).select(F.lit(f"primary:{table}:{'+'.join(primary)}").alias("rule"), F.col("violations").cast("long")))
+    for c in unique:
+        parts.append(_extra_rows(df, c).select(F.lit(f"unique:{table}:{c}").alias("rule"), F.col("violations").cast("long")))
+    if not_null:
+        counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(not_null)])
+        parts.append(named_counts(counts, {f"not_null:{table}:{c}": f"_n{i}" for i, c in enumerate(not_null)}).toDF("rule", "violations"))
+    if foreign:
+        names = [f"foreign:{table}:{c}" for c, _, _ in foreign]
+        parts.append(missing_references(df, list(foreign), names).toDF("rule", "violations"))
+    return stack_counts(parts)

@@ -24,13 +24,13 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from emporium.functions import date_key_to_date, unrounded_decimal
+from emporium.functions import unrounded_decimal
 from emporium.plans import dimensions as dims
 from emporium.plans import facts
 from emporium.operators import table_diff
 from emporium.plans import quality as q
 from emporium.session import run_together
-from emporium.sources.sinks import ensure_namespace, full_refresh
+from emporium.sources.sinks import ensure_namespace, full_refresh, write_fact_layout
 
 
 def _schema(*cols: tuple[str, object]) -> StructType:
@@ -110,15 +110,10 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
             staged["order_payments"], staged["shop_orders"], staged["buyers"], stored["dim_customer"]
         ),
     }
-    month = F.trunc(date_key_to_date(F.col("purchase_date_key")), "month").alias(LAYOUT_COLUMN)
     sort_keys = {"fact_order_items": ["purchase_date_key", "product_key"], "fact_payments": ["purchase_date_key"]}
     for name in FACTS:
-        typed = fact_frames[name].to(STAR_SCHEMAS[name]).select("*", month)
-        full_refresh(
-            typed.repartition(LAYOUT_COLUMN),
-            path(name),
-            partition_by=[LAYOUT_COLUMN],
-            sort_within=sort_keys[name],
+        write_fact_layout(
+            fact_frames[name].to(STAR_SCHEMAS[name]), path(name), "purchase_date_key", sort_keys[name], LAYOUT_COLUMN
         )
     return read_star(spark, root)
 
@@ -290,42 +285,20 @@ FOREIGN = (
 )
 
 
-def _primary_violations(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Rows with a NULL key part plus rows beyond the first of each repeated key."""
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(any_null.cast("int")).alias("_null"))
-    return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("_null") == 1, F.col("_n")).otherwise(F.col("_n") - 1)), F.lit(0)).alias("violations")
-    )
-
-
-def _extra_rows(df: DataFrame, col: str) -> DataFrame:
-    """Rows beyond the first of each repeated non-NULL value."""
-    per_value = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return per_value.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("violations"))
-
-
 def contract_report(star: dict[str, DataFrame]) -> DataFrame:
     """Primary, unique, not-null and foreign-key rules of every star table, with violation counts."""
-    parts = [_named(_primary_violations(star[t], keys), f"primary:{t}:{'+'.join(keys)}", "violations", "rule") for t, keys in PRIMARY.items()]
-    parts += [_named(_extra_rows(star[t], c), f"unique:{t}:{c}", "violations", "rule") for t, c in UNIQUE]
-    by_table: dict[str, list[str]] = {}
-    for t, c in NOT_NULL:
-        by_table.setdefault(t, []).append(c)
-    for t, cols in by_table.items():
-        counts = star[t].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
+    parts = []
+    for t in STAR_TABLES:
         parts.append(
-            counts.unpivot([], cols, "_c", "violations").select(
-                F.concat(F.lit(f"not_null:{t}:"), F.col("_c")).alias("rule"), F.col("violations").cast("long")
+            q.check_contract(
+                t,
+                star[t],
+                primary=PRIMARY.get(t, ()),
+                unique=[c for tt, c in UNIQUE if tt == t],
+                not_null=[c for tt, c in NOT_NULL if tt == t],
+                foreign=[(c, star[p], pk) for tt, c, p, pk in FOREIGN if tt == t],
             )
         )
-    for t in FACTS:
-        rels = [(c, star[p], pk) for tt, c, p, pk in FOREIGN if tt == t]
-        names = [f"foreign:{t}:{c}" for tt, c, p, pk in FOREIGN if tt == t]
-        counts = q.missing_references(star[t], rels, names)
-        parts.append(counts.toDF("rule", "violations"))
     return q.stack_counts(parts)
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from emporium.functions import date_key_to_date
+
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create the catalog database if it does not exist."""
@@ -42,6 +45,28 @@ def full_refresh(
         df.sparkSession.catalog.refreshTable(table)
 
 
+def write_fact_layout(
+    df: DataFrame,
+    path: str,
+    date_key: str = "purchase_date_key",
+    sort_by: Sequence[str] = (),
+    layout_col: str = "purchase_month",
+    num_ranges: int | None = None,
+) -> None:
+    """Write a fact partitioned by the month of ``date_key`` and sorted within files.
+
+    Rows are range-partitioned on (month, sort columns) before the write, so
+    each task covers a contiguous slice and a month holding a large share of
+    the rows is split over several tasks instead of one; each month gets few
+    files whose row groups are ordered by ``sort_by``.  Filters on the
+    month prune directories; filters on the sort columns skip row groups.
+    """
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.select("*", F.trunc(date_key_to_date(F.col(date_key)), "month").alias(layout_col))
+    laid_out = laid_out.repartitionByRange(n, layout_col, *sort_by)
+    full_refresh(laid_out, path, partition_by=[layout_col], sort_within=[layout_col, *sort_by])
+
+
 def replace_by_source(df: DataFrame, path: str, source_col: str = "_source_file") -> None:
     """Idempotent append: rows of the files in ``df`` replace earlier rows of
     the same files, and rows of other files stay.
@@ -73,4 +98,4 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = No
     return df.select(*columns) if columns else df
 
 
-__all__ = ["ensure_namespace", "full_refresh", "replace_by_source", "insert_if_absent", "analyze", "read_back"]
+__all__ = ["ensure_namespace", "full_refresh", "write_fact_layout", "replace_by_source", "insert_if_absent", "analyze", "read_back"]
