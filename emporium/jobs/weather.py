@@ -88,6 +88,9 @@ _READINGS = """
              WHERE rn = 1)
 """
 
+# The readings without their load time, which differs from load to load.
+HOURLY_READINGS_WITHOUT_LOAD_TIME_SQL = _READINGS + "SELECT * FROM readings"
+
 HOURLY_READINGS_LATEST_SQL = _READINGS + "SELECT * FROM latest"
 
 WEATHER_DAILY_SUMMARY_SQL = _READINGS + """

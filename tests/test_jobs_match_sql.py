@@ -35,7 +35,7 @@ QUALITY_CASES = [
     (m, name[: -len("_SQL")].lower(), name)
     for m in (quality, weather, ingest)
     for name in sorted(dir(m))
-    if name.endswith("_SQL") and not name.startswith("_")
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[: -len("_SQL")].lower())
 ]
 
 
@@ -45,3 +45,11 @@ def test_check_matches_reference_sql(spark, data_root, folder, module, job, sql)
     src = os.path.join(data_root, folder)
     df = getattr(module, job)(spark, src)
     assert_same(df, duck(src), getattr(module, sql))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_readings_match_sql_apart_from_load_time(spark, data_root, folder):
+    src = os.path.join(data_root, folder)
+    df = weather.hourly_readings(spark, src)
+    assert df.select("_loaded_at").distinct().count() == 1
+    assert_same(df.drop("_loaded_at"), duck(src), weather.HOURLY_READINGS_WITHOUT_LOAD_TIME_SQL)
