@@ -118,3 +118,21 @@ def test_lineage_keeps_the_exact_file_name(spark, scratch):
     assert [(r["table_name"], r["rows"]) for r in got] == [("pedidos (cópia) 1", 1)]
     stored = spark.read.parquet(os.path.join(dest, "pedidos (cópia) 1")).first()
     assert stored["_source_file"] == name
+
+
+def test_fact_layout_splits_a_hot_month_and_prunes_by_month(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from emporium.sources.sinks import write_fact_layout
+
+    hot = spark.range(4000).select((F.lit(20170300) + F.col("id") % 28 + 1).cast("int").alias("purchase_date_key"), F.col("id").alias("product_key"))
+    cold = spark.createDataFrame([(20170405, 1), (20170510, 2)], "purchase_date_key int, product_key long")
+    path = os.path.join(scratch, "fact")
+    write_fact_layout(hot.unionByName(cold), path, "purchase_date_key", ["purchase_date_key", "product_key"], num_ranges=4)
+    march = [f for f in os.listdir(os.path.join(path, "purchase_month=2017-03-01")) if f.endswith(".parquet")]
+    assert len(march) > 1
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4002
+    pruned = stored.where("purchase_month = DATE'2017-04-01'")
+    assert "PartitionFilters: [isnotnull(purchase_month" in pruned._jdf.queryExecution().executedPlan().toString()
+    assert pruned.count() == 1
