@@ -14,6 +14,7 @@ from emporium.plans import weather as w
 from emporium.session import shared_root
 from emporium.sources.exports import read_export
 from emporium.sources.sinks import replace_by_source
+from emporium.sources.snapshots import json_document_scan
 
 log = logging.getLogger(__name__)
 
@@ -112,3 +113,9 @@ SELECT c, n, m FROM (SELECT count(*) n,
 LATERAL (VALUES ('observed_at', a), ('temperature_c', b), ('humidity_pct', c2), ('precipitation_mm', d),
                 ('latitude', e), ('longitude', f2), ('_source_file', g)) v(c, m)
 """
+
+
+def load_latest_landed_documents(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:
+    """Daily batch over landed JSON snapshot files: each site's newest file,
+    flattened and loaded into the readings table as ``load_latest_snapshots`` does."""
+    return load_latest_snapshots(spark, json_document_scan(spark, landing_dir, w.SNAPSHOT_SCHEMA), table_path)

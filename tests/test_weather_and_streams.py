@@ -152,3 +152,14 @@ def test_daily_load_is_idempotent_and_keeps_other_files(spark, scratch):
     assert stored.select("_loaded_at").distinct().count() >= 2
     with pytest.raises(FileNotFoundError):
         load_latest_snapshots(spark, first.limit(0), os.path.join(scratch, "empty"))
+
+
+def test_daily_load_from_landed_documents(spark, scratch):
+    from emporium.jobs.weather import load_latest_landed_documents
+
+    landing = os.path.join(scratch, "landing")
+    _land(landing, "weather_s_20180101T000000Z.json", _doc(["2018-01-01T00:00"], [1.0]), 1_000_000)
+    _land(landing, "weather_s_20180102T000000Z.json", _doc(["2018-01-01T00:00", "2018-01-01T01:00"], [2.0, 3.0]), 2_000_000)
+    rows = load_latest_landed_documents(spark, landing, os.path.join(scratch, "readings")).collect()
+    assert {r["_source_file"] for r in rows} == {"weather_s_20180102T000000Z.json"}
+    assert sorted(r["temperature_c"] for r in rows) == [2.0, 3.0]
