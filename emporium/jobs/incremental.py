@@ -13,13 +13,16 @@ from emporium.session import shared_root
 from emporium.sources import read_exports
 
 
-def customer_dim_incremental(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def customer_dim_incremental(
+    spark: SparkSession, source_dir: str, work_dir: str | None = None, rows_per_range: int = 1_000_000
+) -> DataFrame:
     """Maintain the customer dimension by monthly upserts of new orders.
 
     Orders joined to buyers are laid out once by purchase month; each month
     is then applied in ascending order (orders without a purchase time
     last), and every version of the dimension is written before the next
-    batch reads it.  Existing keys never change.
+    batch reads it.  New people of a batch are numbered over key ranges of
+    about ``rows_per_range`` rows.  Existing keys never change.
     """
     root = work_dir or os.path.join(shared_root(spark), "emporium", "customer_dim_incremental")
     t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
@@ -27,13 +30,16 @@ def customer_dim_incremental(spark: SparkSession, source_dir: str, work_dir: str
     rows = customer_candidates(t["shop_orders"], t["buyers"]).withColumn("_batch", month_start("_purchased_at"))
     rows.repartition("_batch").write.mode("overwrite").partitionBy("_batch").parquet(batches_path)
     staged = spark.read.parquet(batches_path)
-    # One value per purchase month: a short list.
-    months = sorted(r["_batch"] for r in staged.select("_batch").distinct().collect() if r["_batch"] is not None)
-    has_undated = staged.where(F.col("_batch").isNull()).limit(1).count() > 0
-    plan = [F.col("_batch") == F.lit(m) for m in months] + ([F.col("_batch").isNull()] if has_undated else [])
+    # One row per purchase month (and one for undated orders): a short list.
+    sizes = {r["_batch"]: r["count"] for r in staged.groupBy("_batch").count().collect()}
+    months = sorted(m for m in sizes if m is not None)
+    plan = [(F.col("_batch") == F.lit(m), sizes[m]) for m in months]
+    if None in sizes:
+        plan.append((F.col("_batch").isNull(), sizes[None]))
     dim, people = None, 0
-    for i, selector in enumerate(plan):
-        updated = upsert_customers(dim, staged.where(selector).drop("_batch"), people)
+    for i, (selector, rows_in_batch) in enumerate(plan):
+        ranges = max(1, -(-rows_in_batch // rows_per_range))
+        updated = upsert_customers(dim, staged.where(selector).drop("_batch"), people, ranges)
         version = os.path.join(root, "dim", f"v{i:05d}")
         written = Observation(f"customers_{i}")
         updated.observe(written, F.count(F.lit(1)).alias("people")).write.mode("overwrite").parquet(version)

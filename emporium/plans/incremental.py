@@ -31,14 +31,17 @@ def customer_candidates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(dim: DataFrame | None, batch: DataFrame, people: int | None = None) -> DataFrame:
+def upsert_customers(
+    dim: DataFrame | None, batch: DataFrame, people: int | None = None, num_ranges: int | None = None
+) -> DataFrame:
     """The dimension after applying one batch of candidate rows.
 
     ``dim`` is the stored dimension (``DIM_COLUMNS`` plus ``STATE_COLUMNS``)
     or None before the first batch; ``batch`` holds ``customer_candidates``
     rows.  Keys are dense, so the next free key follows the number of people
     in ``dim``; pass it as ``people`` when known to save a pass over the
-    dimension.  Applying the same batch twice gives the same dimension.
+    dimension.  ``num_ranges`` sizes the numbering of new people to the
+    batch.  Applying the same batch twice gives the same dimension.
     """
     cols = ["customer_unique_id", "customer_city", "customer_state", *STATE_COLUMNS]
     pool = batch.select(*cols)
@@ -51,11 +54,11 @@ def upsert_customers(dim: DataFrame | None, batch: DataFrame, people: int | None
         ["customer_city", "customer_state", *STATE_COLUMNS],
     )
     if dim is None:
-        return surrogate_key(chosen, ["customer_unique_id"], "customer_key").select(*DIM_COLUMNS, *STATE_COLUMNS)
+        return surrogate_key(chosen, ["customer_unique_id"], "customer_key", num_ranges).select(*DIM_COLUMNS, *STATE_COLUMNS)
     keyed = chosen.join(dim.select("customer_unique_id", "customer_key"), "customer_unique_id", "left")
     known = keyed.where(F.col("customer_key").isNotNull())
     fresh = keyed.where(F.col("customer_key").isNull()).drop("customer_key")
-    numbered = surrogate_key(fresh, ["customer_unique_id"], "_new")
+    numbered = surrogate_key(fresh, ["customer_unique_id"], "_new", num_ranges)
     if people is None:
         # The largest key so far: one value.
         people = dim.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("_top")).first()["_top"]
