@@ -98,7 +98,7 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     missing words as nothing.
     """
     out = np.zeros(len(hashes), np.uint64)
-    for k, power in enumerate(powers(_WORD_BASE, size)):
+    for k, power in enumerate(powers(_WORD_BASE, min(size, len(hashes)))):
         out[: len(out) - k] += hashes[k:] * power
     return mix(out)
 
