@@ -18,6 +18,8 @@ SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = _SPACE.copy()
+_PUNCTUATION[[b for b in range(0x80) if not chr(b).isalnum()]] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _random = np.random.Generator(np.random.PCG64(20240229))
@@ -71,15 +73,15 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def words(column: pa.Array, fold_case: bool = False) -> Iterator[Words]:
-    """The words of every text; ``fold_case`` treats A-Z as a-z."""
+def words(column: pa.Array, fold_case: bool = False, punctuation: bool = False) -> Iterator[Words]:
+    """The words of every text; ``fold_case`` treats A-Z as a-z, ``punctuation`` all ASCII signs as white space."""
     data, offsets = text_bytes(column)
     up = down = np.zeros(0, np.uint64)
     for i, j in slices(offsets):
         raw, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
         if len(up) < len(raw) + 1:
             up, down = powers(_BASE, len(raw) + 1), powers(_INVERSE, len(raw) + 1)
-        word = ~_SPACE[raw]
+        word = ~(_PUNCTUATION if punctuation else _SPACE)[raw]
         breaks = np.zeros(len(raw) + 1, bool)  # a text starts here, or all end
         breaks[at] = True
         begins, ends = word.copy(), word.copy()
