@@ -124,8 +124,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(c) for c in columns], ["window", "id", "at"])
 
     found = docs.where("id is not null").mapInArrow(maybe, "window long, id long, at int")
-    first = found.groupBy("window").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
-    return found.join(first.drop("last_id"), "window").where("id > first_id").select("id", "at")
+    first = found.groupBy("window").agg(F.min("id").alias("first_id"))
+    return found.join(first, "window").where("id > first_id").select("id", "at")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
