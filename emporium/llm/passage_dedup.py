@@ -10,7 +10,7 @@ shuffle would cost several times its size, so two passes are made.
 2. Only windows with an estimated count over one are grouped exactly, to find
    the first document of each.
 
-The sketch has a fixed size, and only one bit per counter is broadcast.  On a
+The sketch has a fixed size, and one bit per counter is broadcast, 32 MB in all.  On a
 corpus with many more windows than counters it lets more windows pass, which
 costs shuffle volume but changes no result.
 """
@@ -29,19 +29,20 @@ from emporium.llm.words import owners, windows, words
 
 WINDOW = 13
 KEY_WORDS = 5
-#: The sketch has 2 ** COUNTER_BITS counters, in slices of 2 ** 16; broadcast, they take 2 ** (COUNTER_BITS - 3) bytes.
-COUNTER_BITS = 28
+#: The sketch has ROWS rows of 2 ** COUNTER_BITS counters, in slices of 2 ** 16; broadcast, each takes a bit.
+ROWS, COUNTER_BITS = 2, 27
 #: Counts that a task holds before it hands them on.
 HELD = 8_000_000
 
 
 def window_keys(hashes: np.ndarray) -> np.ndarray:
-    """For the window at each word, the counter that counts it."""
+    """For the window at each word, the counter of each row that counts it."""
     grams = windows(hashes, KEY_WORDS)
     least = grams.copy()
     for k in range(1, WINDOW - KEY_WORDS + 1):
         np.minimum(least[:-k], grams[k:], out=least[:-k])
-    return (least >> np.uint64(8) & np.uint64((1 << COUNTER_BITS) - 1)).astype(np.uint32)
+    low = np.uint64((1 << COUNTER_BITS) - 1)
+    return np.array([(least >> np.uint64(row * COUNTER_BITS) & low) + np.uint64(row << COUNTER_BITS) for row in range(ROWS)]).astype(np.uint32)
 
 
 def complete(first: np.ndarray) -> np.ndarray:
@@ -70,11 +71,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in words(batch.column("text")):
             keys = window_keys(some.hashes)
-            fresh = np.ones(len(keys), bool)
+            fresh = np.ones(keys.shape[1], bool)
             text = owners(some.first)
-            fresh[1:] = (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])  # neighbours count once
-            held.append(keys[fresh & complete(some.first)] if len(keys) else keys)
-            # a run's first window may be the only complete one, as windows are complete up to a point
+            fresh[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0) | (text[1:] != text[:-1])  # neighbours count once
+            held.append(keys[:, fresh & complete(some.first)].ravel())
             size += len(held[-1])
             if size >= HELD:
                 yield counted()
@@ -100,7 +100,7 @@ def repeated_counters(docs: DataFrame) -> bytes:
     """A bit for each counter: whether it counted more than one window of ``docs`` (text)."""
     schema = "slice int, part int, counters binary"
     local = docs.select("text").mapInArrow(_sketched, schema).groupBy("slice", "part").applyInArrow(_merge, schema)
-    bits = np.zeros((1 << COUNTER_BITS - 16, 1 << 13), np.uint8)
+    bits = np.zeros((ROWS << COUNTER_BITS - 16, 1 << 13), np.uint8)
     for row in local.groupBy("slice").applyInArrow(_repeated_bits, "slice int, bits binary").toLocalIterator():
         bits[row["slice"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.tobytes()
@@ -118,7 +118,8 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 if not len(some.hashes):
                     continue
                 keys = window_keys(some.hashes)
-                at = np.flatnonzero(complete(some.first) & (bits[keys >> np.uint32(3)] >> (keys & np.uint32(7)).astype(np.uint8) & 1).astype(bool))
+                repeated = (bits[keys >> np.uint32(3)] >> (keys & np.uint32(7)).astype(np.uint8) & 1).all(axis=0)
+                at = np.flatnonzero(repeated & complete(some.first))
                 text = owners(some.first)[at]
                 columns = [windows(some.hashes, WINDOW)[at].view(np.int64), ids[some.row + text].astype(np.int64), (at - some.first[text]).astype(np.int32)]
                 yield pa.record_batch([pa.array(c) for c in columns], ["window", "id", "at"])
