@@ -30,18 +30,27 @@ LEVELS = 32
 BATCH = 2000
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_LETTER = np.isin(np.arange(256), [*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
-_STOP = np.isin(np.arange(256), [ord("."), ord(",")])
+_BYTES = [chr(b) for b in range(0x80)]
+LETTER, DIGIT, SIGN, SPACE = 1, 2, 3, 4
+#: Kinds of bytes.  Apostrophes, which may begin a word, and the signs of special tokens have none, nor have non-ASCII letters.
+_KIND = np.zeros(256, np.uint8)
+_KIND[:0x80] = [0 if c in "'<|>" else LETTER if c.isalpha() else DIGIT if c.isdigit() else SPACE if c in " \t\n\v\f\r" else SIGN if c.isprintable() else 0 for c in _BYTES]
 
 
 def _word_starts(raw: np.ndarray) -> np.ndarray:
-    """The tokenizer drops white space and parts letters from a following stop or comma."""
-    space, out = _SPACE[raw], np.zeros(len(raw), bool)
-    out[1:] = space[1:] & ~space[:-1] | _STOP[raw[1:]] & _LETTER[raw[:-1]]
+    """The tokenizer drops white space, parts letters from signs, and takes digits singly."""
+    kind, out = _KIND[raw], np.zeros(len(raw), bool)
+    before, here = kind[:-1].copy(), kind[1:]
+    before[1:][(raw[:-2] == 0xC3) & (raw[1:-1] | 0x20 != 0xB7)] = LETTER  # accented letters; not the signs for times and divided by
+    out[1:] = (before > 0) & (here > 0) & (before != SPACE) & ((before != here) | (here == DIGIT))
     return out
 
 
+def _lower_case(raw: np.ndarray) -> np.ndarray:
+    """The tokenizer ignores case, but for special tokens, which need their own."""
+    return raw if b"<|" in raw.tobytes() else np.where((raw >= ord("A")) & (raw <= ord("Z")), raw + np.uint8(32), raw)
+
+
 @lru_cache(1)
 def word_tokenizer(path: str) -> UnitEncoder:
     """Ids by a tokenizer file whose words are split at white space; kept by the Python process."""
@@ -60,14 +69,14 @@ def word_tokenizer(path: str) -> UnitEncoder:
         for i in range(0, len(units), 20_000):
             some = units[i : i + 20_000]
             joined = mark.join("" if i + k in odd else u for k, u in enumerate(some))
-            ids = np.array(tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
             at = np.flatnonzero(ids == mark_id)
             out += [ids[a:b].tolist() for a, b in zip(np.append(0, at + 1), np.append(at, len(ids)))]
         for i in odd:
             out[i] = tokenizer.encode(units[i], add_special_tokens=False).ids
         return out
 
-    return UnitEncoder(_word_starts, encode)
+    return UnitEncoder(_word_starts, encode, _lower_case)
 
 
 class Packer:

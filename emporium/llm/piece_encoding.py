@@ -9,7 +9,7 @@ the piece before it gives way to its next shorter prefix.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -38,9 +38,16 @@ class PieceEncoder:
         self.fits: dict[tuple[str, str], bool] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in self.pieces:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
-        self.units = UnitEncoder(_unit_starts, lambda units: [self.unit(u.replace(" ", SPACE)) for u in units])
+        self.joined = _neighbours(self.pieces)
+        self.units = UnitEncoder(self.unit_starts, lambda units: [self.unit(u.replace(" ", SPACE)) for u in units])
+
+    def unit_starts(self, raw: np.ndarray) -> np.ndarray:
+        """Characters before which no piece goes on from the one before."""
+        out = np.zeros(len(raw), bool)
+        out[1:] = ~self.joined[raw[:-1], raw[1:]] & (raw[1:] & 0xC0 != 0x80)
+        return out
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging, best score first, leftmost of equals."""
@@ -74,10 +81,10 @@ class PieceEncoder:
     def unit(self, text: str) -> list[int]:
         """The ids of a text that merges don't cross."""
         longest = [""] * len(text)
-        for end, piece in self.automaton.iter(text):
-            at = end + 1 - len(piece)
-            if len(piece) > len(longest[at]):
-                longest[at] = piece
+        for end, (back, piece) in self.automaton.iter(text):  # by end, so the longest from a place comes last
+            longest[end - back] = piece
+        if "" not in longest:
+            return [self.pieces[p] for p in self.known(longest, 0, len(text))]
         ids: list[int] = []
         at = 0
         while at < len(text):
@@ -124,10 +131,15 @@ class PieceEncoder:
         return self.library.decode(ids, num_threads=1)
 
 
-def _unit_starts(raw: np.ndarray) -> np.ndarray:
-    """No piece holds a line end, or a space behind another character."""
-    space, line, out = raw == 0x20, raw == 0x0A, np.zeros(len(raw), bool)
-    out[1:] = space[1:] & ~space[:-1] | line[1:] | line[:-1]
+def _neighbours(pieces: Iterable[str]) -> np.ndarray:
+    """Which bytes stand next to each other in some piece, where a space may be written in either way."""
+    out = np.zeros((256, 256), bool)
+    for piece in pieces:
+        for form in (piece, piece.replace(SPACE, " ")):
+            raw = np.frombuffer(form.encode(), np.uint8)
+            out[raw[:-1], raw[1:]] = True
+    mark = SPACE.encode()
+    out[0x20, mark[0]] = out[mark[-1], 0x20] = True
     return out
 
 

@@ -28,12 +28,13 @@ class UnitEncoder:
     """Ids of texts by way of their units.
 
     ``cuts`` marks the bytes at which a unit starts; ``encode`` gives the ids
-    of each of many units.  Units are remembered up to ``limit`` of them, then
+    of each of many units, and ``fold`` may make alike, in place, bytes that the
+    ids don't depend on.  Units are remembered up to ``limit`` of them, then
     all are forgotten, so that memory stays bounded.
     """
 
-    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Sequence[Sequence[int]]], limit: int = 1_500_000):
-        self.cuts, self.encode, self.limit = cuts, encode, limit
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Sequence[Sequence[int]]], fold: Callable[[np.ndarray], np.ndarray] = lambda raw: raw, limit: int = 1_000_000):
+        self.cuts, self.encode, self.fold, self.limit = cuts, encode, fold, limit
         self.forget()
 
     def forget(self) -> None:
@@ -54,7 +55,7 @@ class UnitEncoder:
         """The ids (unsigned 32-bit) of each text; a null is an empty text."""
         data, offsets = text_bytes(column)
         for i, j in slices(offsets, SLICE_BYTES):
-            raw, at = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            raw, at = self.fold(data[offsets[i] : offsets[j]]), offsets[i : j + 1] - offsets[i]
             starts = self.cuts(raw)
             starts[at[:-1][np.diff(at) > 0]] = True
             begin = np.flatnonzero(starts)
