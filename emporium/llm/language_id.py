@@ -24,8 +24,8 @@ from emporium.llm.words import slices, text_bytes
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
 #: Labelled texts that the weights are learned on; a fifth of them set the temperature.
-SAMPLE = 4000
-PASSES = 3
+SAMPLE = 2000
+PASSES = 4
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.01
 SCALE = 10.0
 UNKNOWN = "und"
@@ -136,7 +136,7 @@ def train(labelled: DataFrame) -> Model:
     languages = sorted(found["lang"].unique())
     if not languages:
         return Model([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
-    rows = [(np.asarray(b), SCALE * np.asarray(s) * inverse[b]) for b, s in zip(found["buckets"], found["shares"])]
+    rows = [(b, (SCALE * s * inverse[b]).astype(np.float32)) for b, s in zip(found["buckets"], found["shares"])]
     labels = found["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
     order = np.random.default_rng(11).permutation(len(rows))
     fitted, held = order[len(order) // 5 :], order[: len(order) // 5]
