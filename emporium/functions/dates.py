@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.text import MISSING_TOKENS
+from emporium.functions.text import MISSING_TOKENS, stripped
 
 # Shortest date-time text accepted: a full date such as 2017-01-31.
 _MIN_DATE_TIME_LENGTH = 10
@@ -25,12 +25,12 @@ def _col(c: Column | str) -> Column:
 def local_timestamp(c: Column | str) -> Column:
     """Read date-time text as a zone-less timestamp.
 
-    Surrounding spaces are ignored; missing text gives NULL.  Present text is
+    Surrounding white space is ignored; missing text gives NULL.  Present text is
     cast with ANSI rules, so malformed text fails the query; text shorter
     than a full date (a bare year or month, which Spark would accept) fails
     too instead of being guessed at.
     """
-    t = F.trim(_col(c))
+    t = stripped(_col(c))
     return (
         F.when(t.isin("", *MISSING_TOKENS) | t.isNull(), F.lit(None).cast("timestamp_ntz"))
         .when(F.length(t) >= _MIN_DATE_TIME_LENGTH, t.cast("timestamp_ntz"))
@@ -40,12 +40,13 @@ def local_timestamp(c: Column | str) -> Column:
 
 def date_key(c: Column | str) -> Column:
     """Integer YYYYMMDD of the local date of date-time text; NULL when missing."""
-    return F.date_format(local_timestamp(c), "yyyyMMdd").cast("int")
+    return date_key_of(local_timestamp(c))
 
 
 def date_key_of(d: Column | str) -> Column:
-    """Integer YYYYMMDD of a date column."""
-    return F.date_format(_col(d), "yyyyMMdd").cast("int")
+    """Integer YYYYMMDD of a date or zone-less timestamp column."""
+    d = _col(d)
+    return F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)
 
 
 def date_key_to_date(c: Column | str) -> Column:

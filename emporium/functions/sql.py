@@ -7,13 +7,15 @@ from pyspark.sql import SparkSession
 from emporium.functions.text import MISSING_TOKENS
 
 _TOKENS = ", ".join(f"'{t}'" for t in ("", *MISSING_TOKENS))
+_TEXT = r"btrim(t, ' \t\n\r\u000b\f')"
+_TIME = f"CAST({_TEXT} AS TIMESTAMP_NTZ)"
 
 DATE_KEY_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION date_key(t STRING) RETURNS INT
 RETURN CASE
-  WHEN trim(t) IS NULL OR trim(t) IN ({_TOKENS}) THEN NULL
-  WHEN length(trim(t)) >= 10 THEN CAST(date_format(CAST(trim(t) AS TIMESTAMP_NTZ), 'yyyyMMdd') AS INT)
-  ELSE raise_error(concat('not a date-time: ', trim(t)))
+  WHEN {_TEXT} IS NULL OR {_TEXT} IN ({_TOKENS}) THEN NULL
+  WHEN length({_TEXT}) >= 10 THEN year({_TIME}) * 10000 + month({_TIME}) * 100 + day({_TIME})
+  ELSE raise_error(concat('not a date-time: ', {_TEXT}))
 END
 """
 

@@ -53,9 +53,14 @@ def null_csv_tokens(c: Column | str) -> Column:
     return F.when(~((c == "") | c.isin(*CSV_NULL_TOKENS)), c)
 
 
+def stripped(c: Column) -> Column:
+    """The text without white space around it; ``trim`` alone would leave tabs and line ends."""
+    return F.btrim(c, F.lit(" \t\n\r\v\f"))
+
+
 def is_missing(c: Column | str) -> Column:
     """True when text is NULL, empty, only spaces or a missing-value token."""
-    return F.coalesce(F.trim(_col(c)).isin("", *MISSING_TOKENS), F.lit(True))
+    return F.coalesce(stripped(_col(c)).isin("", *MISSING_TOKENS), F.lit(True))
 
 
 def missing_to_null(c: Column | str, trim: bool = True) -> Column:
@@ -64,7 +69,7 @@ def missing_to_null(c: Column | str, trim: bool = True) -> Column:
     ``isin`` on NULL text is NULL, so NULL stays NULL without a separate test.
     """
     c = _col(c)
-    t = F.trim(c)
+    t = stripped(c)
     return F.when(~t.isin("", *MISSING_TOKENS), t if trim else c)
 
 

@@ -30,7 +30,7 @@ def top_categories_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_sellers_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten sellers by sales per purchase year, with ties."""
     t = _t(spark, source_dir)
-    return a.top_sellers_by_year(star.sold(star.item_facts(t)), dims.dim_date(spark))
+    return a.top_sellers_by_year(star.sold(star.item_facts(t, with_sellers=False)), dims.dim_date(spark), t["sellers"])
 
 
 def late_delivery_rate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def seller_to_customer_state_sales(spark: SparkSession, source_dir: str) -> Data
 
 def new_sellers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sellers making their first sale per month."""
-    return a.new_sellers_by_month(star.sold(star.item_facts(_t(spark, source_dir))))
+    t = _t(spark, source_dir)
+    return a.new_sellers_by_month(star.sold(star.item_facts(t, with_sellers=False)), t["sellers"])
 
 
 def reorder_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,7 +143,8 @@ def installments_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def seller_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items, orders, sales and freight per seller and month."""
-    return a.seller_monthly_revenue(star.sold(star.item_facts(_t(spark, source_dir))))
+    t = _t(spark, source_dir)
+    return a.seller_monthly_revenue(star.sold(star.item_facts(t, with_sellers=False)), t["sellers"])
 
 
 def freight_share_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,18 +166,6 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 
 # Reference statements of the results above, in DuckDB SQL over the staged
 # tables registered as views under their own names.
-MONTHLY_SALES_SQL = with_star(f"""
-  WITH months AS (SELECT DISTINCT date_trunc('month', full_date)::DATE AS month FROM calendar
-                  WHERE full_date BETWEEN DATE '2017-01-01' AND DATE '2018-08-31'),
-  totals AS (SELECT date_trunc('month', c.full_date)::DATE AS month, sum(r.price) AS sales
-             FROM item_rows r JOIN calendar c ON r.purchase_date_key = c.date_key
-             WHERE {sold('r')} AND c.full_date BETWEEN DATE '2017-01-01' AND DATE '2018-08-31' GROUP BY 1),
-  filled AS (SELECT m.month, COALESCE(t.sales, 0) AS sales FROM months m LEFT JOIN totals t USING (month)),
-  lagged AS (SELECT month, sales, lag(sales) OVER (ORDER BY month) AS previous_sales FROM filled)
-  SELECT month, CAST(sales AS DECIMAL(38,2)), CAST(previous_sales AS DECIMAL(38,2)),
-         CAST(sales - previous_sales AS DECIMAL(38,2)), {pct('sales - previous_sales', 'previous_sales')}
-  FROM lagged""")
-
 _TOP_BY_YEAR = """
   WITH totals AS (SELECT c.year, r.{col} AS g, CAST(sum(r.price) AS DECIMAL(38,2)) AS sales
                   FROM item_rows r JOIN calendar c ON r.purchase_date_key = c.date_key

@@ -224,10 +224,11 @@ def compare_star_builds(spark: SparkSession, source_dir: str, warehouse_dir: str
     root = warehouse_dir or _star_root(spark, "compare")
     staged = read_exports(spark, source_dir)
     first = wh.build_star(spark, staged, os.path.join(root, "a"))
-    shuffled = {n: df.repartition(3) for n, df in staged.items()}
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    spark.conf.set(key, str(max(1, int(previous) // 2 + 1)))
+    other = int(previous) // 2 + 1
+    shuffled = {n: df.repartition(other) for n, df in staged.items()}
+    spark.conf.set(key, str(other))
     try:
         second = wh.build_star(spark, shuffled, os.path.join(root, "b"))
     finally:

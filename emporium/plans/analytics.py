@@ -60,7 +60,12 @@ def monthly_sales(rows: DataFrame, calendar: DataFrame, start: str = "2017-01-01
     ).orderBy("month")
 
 
-def top_by_year(rows: DataFrame, calendar: DataFrame, group_col: str, out_col: str, n: int) -> DataFrame:
+def of_sellers(df: DataFrame, sellers: DataFrame | None) -> DataFrame:
+    """Rows of ``df`` whose ``seller_id`` is listed in ``sellers``, if that is given."""
+    return df if sellers is None else df.join(sellers.select("seller_id"), "seller_id", "left_semi")
+
+
+def top_by_year(rows: DataFrame, calendar: DataFrame, group_col: str, out_col: str, n: int, sellers: DataFrame | None = None) -> DataFrame:
     """Top ``n`` values of ``group_col`` by sales within each purchase year, keeping ties."""
     years = F.broadcast(calendar.select(F.col("date_key").alias("purchase_date_key"), "year"))
     totals = (
@@ -68,7 +73,7 @@ def top_by_year(rows: DataFrame, calendar: DataFrame, group_col: str, out_col: s
         .groupBy("year", F.col(group_col).alias(out_col))
         .agg(F.sum("price").cast(MONEY).alias("sales"))
     )
-    ranked = top_n_with_ties(totals, ["year"], "sales", n)
+    ranked = top_n_with_ties(of_sellers(totals, sellers), ["year"], "sales", n)
     return ranked.select(
         F.col("year").cast("int").alias("year"), out_col, "sales", F.col("position").cast("int").alias("position")
     ).orderBy("year", "position", out_col)
@@ -79,9 +84,9 @@ def top_categories_by_year(rows: DataFrame, calendar: DataFrame, n: int = 5) ->
     return top_by_year(rows, calendar, "product_category_name_english", "category", n)
 
 
-def top_sellers_by_year(rows: DataFrame, calendar: DataFrame, n: int = 10) -> DataFrame:
+def top_sellers_by_year(rows: DataFrame, calendar: DataFrame, sellers: DataFrame | None = None, n: int = 10) -> DataFrame:
     """Top sellers by sales per purchase year, keeping ties."""
-    return top_by_year(rows, calendar, "seller_id", "seller_id", n)
+    return top_by_year(rows, calendar, "seller_id", "seller_id", n, sellers)
 
 
 def late_delivery_rate(rows: DataFrame) -> DataFrame:
@@ -237,7 +242,7 @@ def approval_lag_by_month(orders: DataFrame) -> DataFrame:
     o = orders.where(_present_time("order_purchase_timestamp") & _present_time("order_approved_at")).select(
         local_timestamp("order_purchase_timestamp").alias("p"), local_timestamp("order_approved_at").alias("a")
     )
-    lag_hours = F.timestamp_diff("MICROSECOND", F.col("p"), F.col("a")).cast("double") / F.lit(3.6e9)
+    lag_hours = (F.col("a") - F.col("p")).cast("interval second").cast("decimal(18,6)").cast("double") / F.lit(3600.0)
     return o.groupBy(month_start("p").alias("month")).agg(
         F.count(F.lit(1)).alias("approved_orders"), F.avg(lag_hours).alias("avg_lag_hours")
     )
@@ -274,12 +279,12 @@ def seller_to_customer_state_sales(rows: DataFrame, customers: DataFrame) -> Dat
     )
 
 
-def new_sellers_by_month(rows: DataFrame) -> DataFrame:
+def new_sellers_by_month(rows: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
     """Sellers making their first sale in each month."""
     first = rows.where(F.col("purchase_date_key").isNotNull()).groupBy("seller_id").agg(
         F.min("purchase_date_key").alias("first_key")
     )
-    return first.groupBy(_purchase_month("first_key").alias("month")).agg(F.count(F.lit(1)).alias("new_sellers"))
+    return of_sellers(first, sellers).groupBy(_purchase_month("first_key").alias("month")).agg(F.count(F.lit(1)).alias("new_sellers"))
 
 
 def order_payment_mismatch(items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -361,14 +366,15 @@ def installments_profile(payments: DataFrame) -> DataFrame:
     return agg.select("payment_installments", "payments", "total_value", rounded_quotient("total_value", "payments").alias("average_value"))
 
 
-def seller_monthly_revenue(rows: DataFrame) -> DataFrame:
+def seller_monthly_revenue(rows: DataFrame, sellers: DataFrame | None = None) -> DataFrame:
     """Items, orders, sales and freight per seller and purchase month."""
-    return rows.where(F.col("purchase_date_key").isNotNull()).groupBy("seller_id", _purchase_month().alias("month")).agg(
+    totals = rows.where(F.col("purchase_date_key").isNotNull()).groupBy("seller_id", _purchase_month().alias("month")).agg(
         F.count(F.lit(1)).alias("items"),
         F.count_distinct("order_id").alias("orders"),
         F.sum("price").cast(MONEY).alias("sales"),
         F.sum("freight_value").cast(MONEY).alias("freight"),
     )
+    return of_sellers(totals, sellers).select("seller_id", "month", "items", "orders", "sales", "freight")
 
 
 def freight_share_by_category(rows: DataFrame) -> DataFrame:

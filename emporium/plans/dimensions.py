@@ -29,8 +29,6 @@ CATEGORY_OVERRIDES = {
 }
 UNKNOWN = "unknown"
 
-_LONG_MAX = 9223372036854775807
-
 
 def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALENDAR_END) -> DataFrame:
     """Calendar: one row per day with its YYYYMMDD key, parts and labels."""
@@ -41,8 +39,8 @@ def dim_date(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
 
 def purchase_order(ts_col: str = "_purchased_at") -> list:
     """Sort order that puts an order's latest purchase time first and a missing time last."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(ts_col))
-    return [F.coalesce(-micros, F.lit(_LONG_MAX))]
+    age = F.lit("2000-01-01 00:00:00").cast("timestamp_ntz") - F.col(ts_col)  # an interval of zone-less times
+    return [F.col(ts_col).isNull(), age]
 
 
 def customer_locations(orders: DataFrame, buyers: DataFrame) -> DataFrame:

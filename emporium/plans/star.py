@@ -19,13 +19,18 @@ from emporium.plans import facts
 EXCLUDED_STATUSES = ("canceled", "unavailable")
 
 
-def item_facts(t: dict[str, DataFrame]) -> DataFrame:
-    """Rows of the item fact with person, product and seller attributes."""
+def item_facts(t: dict[str, DataFrame], with_sellers: bool = True) -> DataFrame:
+    """Rows of the item fact with person, product and seller attributes.
+
+    Analyses grouped by seller leave the sellers out and look them up after
+    the grouping: joined first, all items of a large seller would stay in the
+    task that joined them.
+    """
     return facts.item_rows(
         t["order_items"],
         facts.order_attributes(t["shop_orders"], t["buyers"]),
         dims.product_attributes(t["products"], t["category_translation"]),
-        dims.seller_attributes(t["sellers"]),
+        dims.seller_attributes(t["sellers"]) if with_sellers else None,
     )
 
 

@@ -110,7 +110,7 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
             staged["order_payments"], staged["shop_orders"], staged["buyers"], stored["dim_customer"]
         ),
     }
-    sort_keys = {"fact_order_items": ["purchase_date_key", "product_key"], "fact_payments": ["purchase_date_key"]}
+    sort_keys = {"fact_order_items": ["purchase_date_key", "product_key"], "fact_payments": ["purchase_date_key", "order_id"]}
     for name in FACTS:
         write_fact_layout(
             fact_frames[name].to(STAR_SCHEMAS[name]), path(name), "purchase_date_key", sort_keys[name], LAYOUT_COLUMN
