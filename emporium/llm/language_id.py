@@ -132,12 +132,16 @@ def train(labelled: DataFrame) -> Model:
     frequency[counted["bucket"]] = counted["texts"]
     inverse = np.log((1 + frequency[BUCKETS]) / (1 + frequency[:BUCKETS])) + 1
     sample = labelled.orderBy(F.xxhash64("text", "lang")).limit(SAMPLE).repartition(16)
-    found = sample.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toPandas().sort_values("lang", kind="stable", ignore_index=True)
-    languages = sorted(found["lang"].unique())
+    # Arrow keeps the features as plain numbers, which matters for the driver's memory.
+    found = sample.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toArrow().sort_by("lang").combine_chunks()
+    languages = sorted(found["lang"].unique().to_pylist())
     if not languages:
         return Model([], np.zeros((BUCKETS + 1, 0), np.float32), np.zeros(0))
-    rows = [(b, (SCALE * s * inverse[b]).astype(np.float32)) for b, s in zip(found["buckets"], found["shares"])]
-    labels = found["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
+    buckets, shares = (found[c].combine_chunks() for c in ("buckets", "shares"))
+    edges, at, share = buckets.offsets.to_numpy(), buckets.values.to_numpy(), shares.values.to_numpy()
+    values = (SCALE * share * inverse[at]).astype(np.float32)
+    rows = [(at[i:j], values[i:j]) for i, j in zip(edges[:-1], edges[1:])]
+    labels = np.searchsorted(languages, found["lang"].to_numpy())
     order = np.random.default_rng(11).permutation(len(rows))
     fitted, held = order[len(order) // 5 :], order[: len(order) // 5]
     weights, bias = learn([rows[i] for i in fitted], labels[fitted], len(languages))
