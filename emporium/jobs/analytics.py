@@ -116,6 +116,18 @@ def monthly_sales_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.monthly_sales_by_state(star.sold(star.item_facts(t)), star.customer_states(t))
 
 
+def sales_by_category_and_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per purchase month, English category and the person's current state."""
+    t = _t(spark, source_dir)
+    return a.sales_by_category_and_state(star.sold(star.item_facts(t)), star.customer_states(t))
+
+
+def payment_delay_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from purchase to approval per payment type."""
+    t = read_exports(spark, source_dir, ["order_payments", "shop_orders"])
+    return a.payment_delay_by_type(t["order_payments"], t["shop_orders"])
+
+
 def year_to_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with a year-to-date running total."""
     return a.year_to_date_sales(star.sold(star.item_facts(_t(spark, source_dir))))

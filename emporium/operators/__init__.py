@@ -12,7 +12,6 @@ from emporium.operators.aggregates import (
 )
 from emporium.operators.diff import table_diff
 from emporium.operators.joins import left_lookup, resolve_keys, scalar_summary, star_join
-from emporium.operators.projections import rename_and_cast, typed_projection
 from emporium.operators.sequence import consecutive_pairs
 
 __all__ = [
@@ -34,6 +33,4 @@ __all__ = [
     "consecutive_pairs",
     "resolve_keys",
     "star_join",
-    "typed_projection",
-    "rename_and_cast",
 ]

@@ -237,12 +237,31 @@ def customer_rfm_summary(rows: DataFrame, as_of: str = "2018-10-01") -> DataFram
     )
 
 
+def seconds_between(start: str, end: str) -> Column:
+    """Seconds from one zone-less time to another, whatever the session time zone."""
+    return (F.col(end) - F.col(start)).cast("interval second").cast("decimal(18,6)").cast("double")
+
+
+def payment_delay_by_type(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Orders and their mean and longest days from purchase to approval per payment type.
+
+    An order counts once under each type that it was paid with.
+    """
+    approved = orders.where(_present_time("order_purchase_timestamp") & _present_time("order_approved_at")).select(
+        "order_id", local_timestamp("order_purchase_timestamp").alias("p"), local_timestamp("order_approved_at").alias("a")
+    )
+    days = seconds_between("p", "a") / F.lit(86400.0)
+    return payments.select("order_id", "payment_type").distinct().join(approved, "order_id").groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("orders"), F.avg(days).alias("avg_delay_days"), F.max(days).alias("max_delay_days")
+    )
+
+
 def approval_lag_by_month(orders: DataFrame) -> DataFrame:
     """Approved orders and mean hours from purchase to approval per purchase month."""
     o = orders.where(_present_time("order_purchase_timestamp") & _present_time("order_approved_at")).select(
         local_timestamp("order_purchase_timestamp").alias("p"), local_timestamp("order_approved_at").alias("a")
     )
-    lag_hours = (F.col("a") - F.col("p")).cast("interval second").cast("decimal(18,6)").cast("double") / F.lit(3600.0)
+    lag_hours = seconds_between("p", "a") / F.lit(3600.0)
     return o.groupBy(month_start("p").alias("month")).agg(
         F.count(F.lit(1)).alias("approved_orders"), F.avg(lag_hours).alias("avg_lag_hours")
     )
@@ -317,6 +336,16 @@ def monthly_sales_by_state(rows: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def sales_by_category_and_state(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Items and sales per purchase month, English category and the person's current state."""
+    joined = rows.where(F.col("purchase_date_key").isNotNull()).join(
+        customers.select("customer_unique_id", "customer_state"), "customer_unique_id"
+    )
+    return joined.groupBy(_purchase_month().alias("month"), F.col("product_category_name_english").alias("category"), "customer_state").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("price").cast(MONEY).alias("sales")
+    )
+
+
 def monthly_totals(rows: DataFrame) -> DataFrame:
     """Sales per purchase month for every month from the first to the last one with sales."""
     totals = rows.where(F.col("purchase_date_key").isNotNull()).groupBy(_purchase_month().alias("month")).agg(

@@ -68,22 +68,6 @@ def test_consecutive_pairs_match_a_window_even_with_one_huge_group(spark):
     assert got == want
 
 
-def test_typed_projection_nulls_missing_text_and_rejects_malformed(spark):
-    from decimal import Decimal
-
-    import pytest
-
-    from emporium.operators import rename_and_cast, typed_projection
-
-    df = spark.createDataFrame([("1", "2.505", "x"), ("", "NA", "y"), (" 3 ", None, "z")], "n string, p string, keep string")
-    got = [tuple(r) for r in typed_projection(df, {"n": "int", "p": "decimal(10,2)"}).collect()]
-    assert got == [(1, Decimal("2.51"), "x"), (None, None, "y"), (3, None, "z")]
-    with pytest.raises(Exception):
-        typed_projection(spark.createDataFrame([("abc",)], "n string"), {"n": "int"}).collect()
-    renamed = rename_and_cast(spark.createDataFrame([("7", "a")], "t2m string, s string"), {"temperature_c": "t2m"}, {"temperature_c": "double"})
-    assert renamed.columns == ["temperature_c", "s"] and renamed.first()["temperature_c"] == 7.0
-
-
 def test_resolve_keys_and_star_join(spark):
     from emporium.operators import resolve_keys, star_join
     from emporium.plans.dimensions import dim_date
