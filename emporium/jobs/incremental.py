@@ -1,50 +1,84 @@
-"""Incremental maintenance of the customer dimension from staged exports."""
+"""Maintenance of the customer dimension, with and without history, from staged exports."""
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions import month_start
-from emporium.plans.incremental import DIM_COLUMNS, customer_candidates, upsert_customers
-from emporium.session import shared_root
+from emporium.jobs.sql_fragments import ts
+from emporium.plans.incremental import DIM_COLUMNS, customer_candidates, customer_history, upsert_customers
+from emporium.session import path_exists, scratch_path
 from emporium.sources import read_exports
 
+RUN_SCHEMA = "number int, run string"
+APPLIED_SCHEMA = "customer_id string, _row long, run string"
 
-def customer_dim_incremental(
-    spark: SparkSession, source_dir: str, work_dir: str | None = None, rows_per_range: int = 1_000_000
-) -> DataFrame:
+
+def customer_dim_incremental(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Maintain the customer dimension by monthly upserts of new orders.
 
-    Orders joined to buyers are laid out once by purchase month; each month
-    is then applied in ascending order (orders without a purchase time
-    last), and every version of the dimension is written before the next
-    batch reads it.  New people of a batch are numbered over key ranges of
-    about ``rows_per_range`` rows.  Existing keys never change.
+    ``state_dir`` keeps the dimension and the orders applied so far.  Each
+    run applies only orders that it has not seen, whatever their month, so
+    existing keys never change and a run without new orders changes nothing.
+    A run counts once its line in ``runs`` is written; one that breaks off
+    before leaves no trace in the results.  Without ``state_dir`` the
+    dimension is built from nothing in a new folder.
     """
-    root = work_dir or os.path.join(shared_root(spark), "emporium", "customer_dim_incremental")
+    root = state_dir or scratch_path(spark, "customer-dimension")
+    runs_path, orders_path = os.path.join(root, "runs"), os.path.join(root, "orders")
     t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
-    batches_path = os.path.join(root, "batches")
-    rows = customer_candidates(t["shop_orders"], t["buyers"]).withColumn("_batch", month_start("_purchased_at"))
-    rows.repartition("_batch").write.mode("overwrite").partitionBy("_batch").parquet(batches_path)
-    staged = spark.read.parquet(batches_path)
-    # One row per purchase month (and one for undated orders): a short list.
-    sizes = {r["_batch"]: r["count"] for r in staged.groupBy("_batch").count().collect()}
-    months = sorted(m for m in sizes if m is not None)
-    plan = [(F.col("_batch") == F.lit(m), sizes[m]) for m in months]
-    if None in sizes:
-        plan.append((F.col("_batch").isNull(), sizes[None]))
-    dim, people = None, 0
-    for i, (selector, rows_in_batch) in enumerate(plan):
-        ranges = max(1, -(-rows_in_batch // rows_per_range))
-        updated = upsert_customers(dim, staged.where(selector).drop("_batch"), people, ranges)
-        version = os.path.join(root, "dim", f"v{i:05d}")
-        written = Observation(f"customers_{i}")
-        updated.observe(written, F.count(F.lit(1)).alias("people")).write.mode("overwrite").parquet(version)
-        people = int(written.get["people"])
-        dim = spark.read.parquet(version)
-    if dim is None:
-        return spark.createDataFrame([], "customer_key bigint, customer_unique_id string, customer_city string, customer_state string")
+    rows = customer_candidates(t["shop_orders"], t["buyers"])
+    rows = rows.withColumn("_row", F.xxhash64(*rows.columns))
+    dim, number = None, 0
+    if path_exists(spark, runs_path):
+        runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path)
+        last = runs.orderBy(F.desc("number")).first()
+        if last:
+            dim, number = spark.read.parquet(os.path.join(root, "dim", last["run"])), last["number"]
+            applied = spark.read.schema(APPLIED_SCHEMA).parquet(orders_path).join(runs, "run", "left_semi")
+            rows = rows.join(applied, ["customer_id", "_row"], "left_anti")
+
+    run = uuid.uuid4().hex
+    new_path = os.path.join(orders_path, f"run={run}")
+    rows.write.parquet(new_path)
+    new = spark.read.schema(rows.schema).parquet(new_path)
+    if dim is None or not new.isEmpty():
+        dim_path = os.path.join(root, "dim", run)
+        upsert_customers(dim, new).write.parquet(dim_path)
+        spark.createDataFrame([(number + 1, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
+        dim = spark.read.parquet(dim_path)
     return dim.select(*DIM_COLUMNS)
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer dimension with one row for each stay of a person at a place."""
+    t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
+    return customer_history(t["shop_orders"], t["buyers"])
+
+
+# Reference statements of the results above, in DuckDB SQL over the staged
+# tables registered as views under their own names.
+_VISITS = f"""
+  WITH visits AS (
+    SELECT b.customer_id, b.customer_unique_id, b.customer_city, b.customer_state, {ts('o.order_purchase_timestamp')} AS bought
+    FROM buyers b JOIN shop_orders o ON o.customer_id = b.customer_id)
+"""
+
+CUSTOMER_DIM_INCREMENTAL_SQL = _VISITS + """
+SELECT row_number() OVER (ORDER BY min(date_trunc('month', bought)) NULLS LAST, customer_unique_id), customer_unique_id,
+       first(customer_city ORDER BY bought DESC NULLS LAST, customer_id), first(customer_state ORDER BY bought DESC NULLS LAST, customer_id)
+FROM visits GROUP BY customer_unique_id
+"""
+
+DIM_CUSTOMER_HISTORY_SQL = _VISITS + """,
+  compared AS (
+    SELECT *, row(customer_city, customer_state) IS DISTINCT FROM lag(row(customer_city, customer_state)) OVER person AS moved
+    FROM visits WINDOW person AS (PARTITION BY customer_unique_id ORDER BY bought NULLS FIRST, customer_id DESC)),
+  moves AS (SELECT * FROM compared WHERE moved)
+SELECT customer_unique_id, row_number() OVER person, customer_city, customer_state, bought, lead(bought) OVER person,
+       lead(customer_id) OVER person IS NULL
+FROM moves WINDOW person AS (PARTITION BY customer_unique_id ORDER BY bought NULLS FIRST, customer_id DESC)
+"""

@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from emporium.session import scratch_path
 
 
-def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, num_ranges: int | None = None) -> DataFrame:
+def surrogate_key(
+    df: DataFrame, order_by: Sequence[str], name: str, num_ranges: int | None = None, descending: Sequence[str] = ()
+) -> DataFrame:
     """Add ``name``: 1..N without gaps in ascending order of ``order_by``.
 
+    Columns that are also in ``descending`` sort from the largest down.
+
     A global ``row_number`` would sort every row in one task.  Instead the
     rows are range-partitioned on the ordering columns and sorted within each
     range (remaining columns break ties, so the order is total).  In that
@@ -26,10 +30,11 @@ def surrogate_key(df: DataFrame, order_by: Sequence[str], name: str, num_ranges:
     """
     spark = df.sparkSession
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ties = [c for c in df.columns if c not in order_by]
+    ties = [F.col(c).asc_nulls_first() for c in df.columns if c not in order_by]
+    order = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_first() for c in order_by]
     laid_out = (
-        df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_by])
-        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in [*order_by, *ties]])
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order, *ties)
         .select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_position"))
     )
     path = scratch_path(spark, "surrogate-keys")

@@ -1,13 +1,14 @@
 """Incremental maintenance of the customer dimension.
 
-Orders arrive in batches (for example one per purchase month).  Each batch
-is upserted: a person's location follows the same rule as a full build
-(latest purchase time, a missing time lowest, ties to the smallest
-``customer_id``) over all orders seen so far, existing people keep their
-key, and people first seen in the batch get the next unused keys in
-ascending ``customer_unique_id`` order.  The stored dimension keeps the
-purchase time and ``customer_id`` of each person's chosen order so later
-batches can be compared against it without rereading history.
+New orders are upserted month by month: a person's location follows the same
+rule as a full build (latest purchase time, a missing time lowest, ties to the
+smallest ``customer_id``) over all orders seen so far, existing people keep
+their key, and people first seen in a month get the next unused keys in
+ascending ``customer_unique_id`` order.  Neither rule needs the months to be
+applied one after another: the latest order is the same in any order, and new
+people are numbered by their first month.  So one pass applies any number of
+months.  The stored dimension keeps the purchase time and ``customer_id`` of
+each person's chosen order, so history is never read again.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions import local_timestamp
-from emporium.operators import latest_per_key, surrogate_key
+from emporium.functions import local_timestamp, month_start
+from emporium.operators import surrogate_key
 from emporium.plans.dimensions import purchase_order
 
 DIM_COLUMNS = ("customer_key", "customer_unique_id", "customer_city", "customer_state")
@@ -31,37 +32,59 @@ def customer_candidates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
-def upsert_customers(
-    dim: DataFrame | None, batch: DataFrame, people: int | None = None, num_ranges: int | None = None
-) -> DataFrame:
-    """The dimension after applying one batch of candidate rows.
+def upsert_customers(dim: DataFrame | None, orders: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """The dimension after applying new orders, one purchase month after another.
 
     ``dim`` is the stored dimension (``DIM_COLUMNS`` plus ``STATE_COLUMNS``)
-    or None before the first batch; ``batch`` holds ``customer_candidates``
-    rows.  Keys are dense, so the next free key follows the number of people
-    in ``dim``; pass it as ``people`` when known to save a pass over the
-    dimension.  ``num_ranges`` sizes the numbering of new people to the
-    batch.  Applying the same batch twice gives the same dimension.
+    or None at first; ``orders`` holds ``customer_candidates`` rows, of which
+    those without a purchase time count as the last month.  Keys are dense,
+    so new ones follow the largest so far.  Applying the same orders again
+    gives the same dimension.
     """
-    cols = ["customer_unique_id", "customer_city", "customer_state", *STATE_COLUMNS]
-    pool = batch.select(*cols)
+    values = ["customer_city", "customer_state", *STATE_COLUMNS]
+    month = month_start("_purchased_at")
+    pool = orders.select("customer_unique_id", *values, F.lit(None).cast("long").alias("customer_key"), month.alias("_month"))
+    top = 0
     if dim is not None:
-        pool = pool.unionByName(dim.select(*cols))
-    chosen = latest_per_key(
-        pool,
-        ["customer_unique_id"],
-        [*purchase_order(), F.col("customer_id")],
-        ["customer_city", "customer_state", *STATE_COLUMNS],
+        pool = pool.unionByName(dim.select("customer_unique_id", *values, "customer_key", F.lit(None).cast("date").alias("_month")))
+        top = dim.agg(F.max("customer_key")).first()[0] or 0
+    latest = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate([*purchase_order(), F.col("customer_id")])], *values[:-1])
+    people = pool.groupBy("customer_unique_id").agg(
+        F.max("customer_key").alias("customer_key"), F.min("_month").alias("_month"), F.min(latest).alias("_latest")
+    ).select("customer_unique_id", "customer_key", "_month", *[F.col(f"_latest.{c}").alias(c) for c in values[:-1]], F.col("_latest._o2").alias("customer_id"))
+    known = people.where(F.col("customer_key").isNotNull())
+    fresh = people.where(F.col("customer_key").isNull()).drop("customer_key").withColumn("_undated", F.col("_month").isNull())
+    numbered = surrogate_key(fresh, ["_undated", "_month", "customer_unique_id"], "_new", num_ranges)
+    fresh = numbered.withColumn("customer_key", F.col("_new") + F.lit(top).cast("long"))
+    return known.select(*DIM_COLUMNS, *STATE_COLUMNS).unionByName(fresh.select(*DIM_COLUMNS, *STATE_COLUMNS))
+
+
+def customer_history(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Every place a person has ordered from, one version for each stay (type 2 history).
+
+    Orders go by purchase time, a missing one first, and equal times by
+    descending ``customer_id``.  Neighbouring orders are compared through
+    dense numbers over all people, so one person with very many orders is
+    spread over tasks like any others.
+    """
+    place = ["customer_unique_id", "customer_city", "customer_state"]
+    order = ["customer_unique_id", "_purchased_at", "customer_id"]
+    visits = surrogate_key(customer_candidates(orders, buyers), order, "_at", descending=["customer_id"])
+    before = visits.select((F.col("_at") + 1).alias("_at"), *[F.col(c).alias(f"_last_{c}") for c in place])
+    stayed = F.lit(True)
+    for c in place:
+        stayed = stayed & F.col(c).eqNullSafe(F.col(f"_last_{c}"))
+    moves = visits.join(before, "_at", "left").where(~stayed).select("_at", *place, F.col("_purchased_at").alias("valid_from"))
+    versions = surrogate_key(moves, ["_at"], "_n")
+    first = versions.groupBy("customer_unique_id").agg(F.min("_n").alias("_first"))
+    after = versions.select((F.col("_n") - 1).alias("_n"), F.col("customer_unique_id").alias("_next_person"), F.col("valid_from").alias("_next_from"))
+    followed = F.col("customer_unique_id").eqNullSafe(F.col("_next_person"))
+    return versions.join(after, "_n", "left").join(first, "customer_unique_id").select(
+        "customer_unique_id",
+        (F.col("_n") - F.col("_first") + 1).cast("int").alias("version"),
+        "customer_city",
+        "customer_state",
+        "valid_from",
+        F.when(followed, F.col("_next_from")).alias("valid_to"),
+        (~followed).alias("is_current"),
     )
-    if dim is None:
-        return surrogate_key(chosen, ["customer_unique_id"], "customer_key", num_ranges).select(*DIM_COLUMNS, *STATE_COLUMNS)
-    keyed = chosen.join(dim.select("customer_unique_id", "customer_key"), "customer_unique_id", "left")
-    known = keyed.where(F.col("customer_key").isNotNull())
-    fresh = keyed.where(F.col("customer_key").isNull()).drop("customer_key")
-    numbered = surrogate_key(fresh, ["customer_unique_id"], "_new", num_ranges)
-    if people is None:
-        # The largest key so far: one value.
-        people = dim.agg(F.coalesce(F.max("customer_key"), F.lit(0)).alias("_top")).first()["_top"]
-    offset = people
-    fresh_keyed = numbered.withColumn("customer_key", (F.col("_new") + F.lit(offset)).cast("long")).drop("_new")
-    return known.select(*DIM_COLUMNS, *STATE_COLUMNS).unionByName(fresh_keyed.select(*DIM_COLUMNS, *STATE_COLUMNS))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from emporium.jobs import analytics, ingest, quality, warehouse, weather
+from emporium.jobs import analytics, incremental, ingest, quality, warehouse, weather
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -33,7 +33,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, module, job, sql):
 
 QUALITY_CASES = [
     (m, name[: -len("_SQL")].lower(), name)
-    for m in (quality, weather, ingest)
+    for m in (quality, weather, ingest, incremental)
     for name in sorted(dir(m))
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[: -len("_SQL")].lower())
 ]

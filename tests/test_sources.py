@@ -41,15 +41,15 @@ def test_every_csv_null_token_becomes_null_quoted_or_not(spark, scratch):
 def test_stage_directory_names_counts_and_reruns(spark, scratch):
     src = os.path.join(scratch, "src")
     os.makedirs(src)
-    for name, body in {"olist_orders_dataset.csv": "a,b\n1,2\n3,4\n", "sellers.csv": "s\nx\n"}.items():
+    for name, body in {"shop_orders_dataset.csv": "a,b\n1,2\n3,4\n", "sellers.csv": "s\nx\n"}.items():
         with open(os.path.join(src, name), "w") as f:
             f.write(body)
     dest = os.path.join(scratch, "staging")
-    first = sorted(map(tuple, stage_directory(spark, src, dest, prefix="olist_").collect()))
-    assert first == [("olist_orders", 2), ("olist_sellers", 1)]
-    assert sorted(map(tuple, stage_directory(spark, src, dest, prefix="olist_").collect())) == first
-    staged = spark.read.parquet(os.path.join(dest, "olist_orders"))
-    assert {r["_source_file"] for r in staged.collect()} == {"olist_orders_dataset.csv"}
+    first = sorted(map(tuple, stage_directory(spark, src, dest, prefix="shop_").collect()))
+    assert first == [("shop_orders", 2), ("shop_sellers", 1)]
+    assert sorted(map(tuple, stage_directory(spark, src, dest, prefix="shop_").collect())) == first
+    staged = spark.read.parquet(os.path.join(dest, "shop_orders"))
+    assert {r["_source_file"] for r in staged.collect()} == {"shop_orders_dataset.csv"}
     assert staging_table_name("x_dataset.csv") == "x" and staging_table_name("x_dataset_dataset.csv") == "x_dataset"
 
 
