@@ -128,6 +128,12 @@ def payment_delay_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.payment_delay_by_type(t["order_payments"], t["shop_orders"])
 
 
+def late_deliveries_by_cause(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late orders per purchase month, by seller's handover and transport."""
+    t = read_exports(spark, source_dir, ["shop_orders", "order_items"])
+    return a.late_deliveries_by_cause(t["shop_orders"], t["order_items"])
+
+
 def year_to_date_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with a year-to-date running total."""
     return a.year_to_date_sales(star.sold(star.item_facts(_t(spark, source_dir))))
@@ -358,3 +364,19 @@ def delivery_days_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Least-squares fit of delivery days on estimated lead time and order freight."""
     t = read_exports(spark, source_dir, ["shop_orders", "order_items"])
     return a.delivery_days_regression(t["shop_orders"], t["order_items"])
+
+LATE_DELIVERIES_BY_CAUSE_SQL = f"""
+WITH limits AS (SELECT order_id, max({ts('shipping_limit_date')})::DATE AS handover_limit FROM order_items GROUP BY order_id),
+times AS (
+  SELECT order_id, {ts('order_purchase_timestamp')} AS bought, {ts('order_delivered_carrier_date')}::DATE AS handed_over,
+         {ts('order_delivered_customer_date')}::DATE AS arrived, {ts('order_estimated_delivery_date')}::DATE AS promised
+  FROM shop_orders),
+causes AS (
+  SELECT date_trunc('month', bought)::DATE AS month,
+         CASE WHEN arrived <= promised THEN 'none' WHEN handed_over IS NULL OR handover_limit IS NULL THEN 'unknown'
+              WHEN handed_over > handover_limit THEN 'handover' ELSE 'transport' END AS cause
+  FROM times JOIN limits USING (order_id) WHERE bought IS NOT NULL AND arrived IS NOT NULL AND promised IS NOT NULL)
+SELECT month, count(*), count(*) FILTER (cause <> 'none'), count(*) FILTER (cause = 'handover'),
+       count(*) FILTER (cause = 'transport'), count(*) FILTER (cause = 'unknown')
+FROM causes GROUP BY month
+"""

@@ -8,6 +8,7 @@ and read the stored tables back, as a warehouse run would.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 import os
 import uuid
 
@@ -20,9 +21,12 @@ from emporium.plans import dimensions as dims
 from emporium.plans import quality as q
 from emporium.plans import star
 from emporium.plans import warehouse as wh
+from emporium.plans.answers import business_answers
 from emporium.session import shared_root
 from emporium.sources import read_exports
 
+log = logging.getLogger(__name__)
+
 # Declared keys of the staged exports.
 STAGED_KEYS = {
     "shop_orders": ("order_id",),
@@ -170,12 +174,14 @@ def warehouse_validation_report(spark: SparkSession, source_dir: str) -> DataFra
     return q.stack_counts([q.metric_rows(p, p.columns) for p in parts])
 
 
-def _star_root(spark: SparkSession, name: str) -> str:
-    return os.path.join(shared_root(spark), "emporium", name)
+def _run_folder(spark: SparkSession, name: str, root: str | None) -> str:
+    """A new folder for one run, so that results of earlier runs stay readable."""
+    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return os.path.join(root or os.path.join(shared_root(spark), "emporium", name), "builds", run)
 
 
-def build_star_schema(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build, gate, publish and size the star.
+def gated_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> str:
+    """Build, gate and publish the star; the folder that holds it.
 
     Builds the calendar, customer, product and seller dimensions and both
     facts into a new folder of this run under ``warehouse_dir`` (by default
@@ -183,34 +189,58 @@ def build_star_schema(spark: SparkSession, source_dir: str, warehouse_dir: str |
     ids, unique item grain, item count and exact price total, payment count.
     Any failed check raises with both numbers of every failed check and
     leaves the published tables untouched.  A passing build replaces the six
-    tables of the ``dw`` namespace, and one row per table gives its size.
+    tables of the ``dw`` namespace.
     """
-    root = warehouse_dir or _star_root(spark, "warehouse")
-    run = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    build_root = os.path.join(root, "builds", run)
+    build_root = _run_folder(spark, "warehouse", warehouse_dir)
     staged = read_exports(spark, source_dir)
     built = wh.build_star(spark, staged, build_root)
     q.quality_gate(wh.gate_summary(staged, built))
     wh.publish_star(spark, build_root, "dw")
-    return wh.table_sizes(built)
+    return build_root
+
+
+def build_star_schema(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build, gate and publish the star; one row per table gives its size."""
+    return wh.table_sizes(wh.read_star(spark, gated_build(spark, source_dir, warehouse_dir)))
+
+
+def answer_business_questions(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Build, gate and publish the star, then answer the three business questions from its stored tables.
+
+    One row per figure: monthly sales with their change, the top categories
+    of each year, and how many orders came late.  A failed gate raises, and
+    nothing is answered.
+    """
+    return business_answers(wh.read_star(spark, gated_build(spark, source_dir, warehouse_dir), with_layout=True))
 
 
 def run_model_tests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the declared data tests on the built star; any failure fails the job.
+    """Run the declared data tests on a new build of the star; any failure fails the job.
 
-    All tests are reported (in the error message) before the job fails.
+    The report of all tests is stored beside the build first; the error
+    names its folder.
     """
-    root = warehouse_dir or _star_root(spark, "model-tests")
+    root = _run_folder(spark, "model-tests", warehouse_dir)
     built = wh.build_star(spark, read_exports(spark, source_dir), root)
-    return wh.raise_on_failures(wh.model_tests(built))
+    path = os.path.join(root, "model_test_report")
+    wh.model_tests(built).coalesce(1).write.parquet(path)
+    return wh.raise_on_failures(spark.read.parquet(path), path)
+
+
+def model_test_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """The report that ``run_model_tests`` stores, whether or not its tests pass."""
+    try:
+        return run_model_tests(spark, source_dir, warehouse_dir)
+    except wh.ModelTestError as failed:
+        log.warning("model tests failed: %s", failed)
+        return spark.read.parquet(failed.report_path)
 
 
 def star_contract_report(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Primary, unique, not-null and foreign-key violations of every star table,
     including all five date roles against the calendar."""
-    root = warehouse_dir or _star_root(spark, "contract")
-    built = wh.build_star(spark, read_exports(spark, source_dir), root)
-    return wh.contract_report(built)
+    root = _run_folder(spark, "contract", warehouse_dir)
+    return wh.contract_report(wh.build_star(spark, read_exports(spark, source_dir), root))
 
 
 def compare_star_builds(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -221,7 +251,7 @@ def compare_star_builds(spark: SparkSession, source_dir: str, warehouse_dir: str
     so any dependence of the result on physical layout shows up as rows.
     No rows means the builds agree.
     """
-    root = warehouse_dir or _star_root(spark, "compare")
+    root = _run_folder(spark, "compare", warehouse_dir)
     staged = read_exports(spark, source_dir)
     first = wh.build_star(spark, staged, os.path.join(root, "a"))
     key = "spark.sql.shuffle.partitions"

@@ -49,6 +49,11 @@ def weather_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
     return w.revisions(w.hourly_readings(_snapshots(spark, source_dir)))
 
 
+def forecast_error_by_lead_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean errors of forecasts against later reports, by days ahead."""
+    return w.forecast_errors(w.hourly_readings(_snapshots(spark, source_dir)))
+
+
 def load_latest_snapshots(spark: SparkSession, snapshots: DataFrame, table_path: str) -> DataFrame:
     """Load each site's newest snapshot into the readings table, idempotently.
 
@@ -58,13 +63,13 @@ def load_latest_snapshots(spark: SparkSession, snapshots: DataFrame, table_path:
     logged.  Returns the loaded files' readings as stored.
     """
     newest = w.newest_per_site(snapshots).checkpoint(eager=True)
-    files = [r["file_name"] for r in newest.select("file_name").collect()]
-    if not files:
+    if newest.isEmpty():
         raise FileNotFoundError("no weather snapshot has landed")
     loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     readings = w.flatten_snapshots(newest, loaded_at=loaded_at)
     replace_by_source(readings, table_path)
-    stored = spark.read.parquet(table_path).where(F.col("_source_file").isin(files))
+    # The semi join prunes the table to the loaded files' partitions when it runs.
+    stored = spark.read.parquet(table_path).join(newest.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi")
     for r in q.null_profile(stored, list(w.READING_COLUMNS)).collect():
         log.info("readings %s: %d of %d missing", r["column_name"], r["missing"], r["rows"])
     return stored.select(*w.READING_COLUMNS)
@@ -104,6 +109,14 @@ SELECT latitude, longitude, observed_at, count(DISTINCT _source_file), max(tempe
        min(_source_file), max(_source_file) FROM readings GROUP BY 1, 2, 3 HAVING count(DISTINCT _source_file) >= 2
 """
 
+FORECAST_ERROR_BY_LEAD_DAY_SQL = _READINGS + """,
+  dated AS (SELECT *, date_diff('day', strptime(regexp_extract(_source_file, '_([0-9]{8})[^_]*$', 1), '%Y%m%d')::DATE, observed_at::DATE) AS lead_days FROM readings),
+  reported AS (SELECT latitude, longitude, observed_at, last(temperature_c ORDER BY _source_file) AS t, last(precipitation_mm ORDER BY _source_file) AS p
+               FROM dated WHERE lead_days < 0 GROUP BY ALL)
+SELECT lead_days, count(*), avg(temperature_c - t), avg(abs(temperature_c - t)), avg(abs(precipitation_mm - p))
+FROM dated JOIN reported USING (latitude, longitude, observed_at) WHERE lead_days >= 0 GROUP BY lead_days
+"""
+
 WEATHER_NULL_PROFILE_SQL = _READINGS + """
 SELECT c, n, m FROM (SELECT count(*) n,
   count(*) FILTER (WHERE observed_at IS NULL) a, count(*) FILTER (WHERE temperature_c IS NULL OR isnan(temperature_c)) b,

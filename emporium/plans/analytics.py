@@ -256,6 +256,28 @@ def payment_delay_by_type(payments: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries_by_cause(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Late orders per purchase month by what made them late.
+
+    An order that reached the carrier after the day by which its last item had
+    to be handed over was held up by a seller, any other by the transport.
+    Without one of these times, the cause is unknown.  Items are reduced to
+    one row per order before the join.
+    """
+    limits = items.groupBy("order_id").agg(F.to_date(F.max(local_timestamp("shipping_limit_date"))).alias("limit"))
+    days = {"purchased": "order_purchase_timestamp", "handed_over": "order_delivered_carrier_date", "delivered": "order_delivered_customer_date", "estimated": "order_estimated_delivery_date"}
+    dated = orders.select("order_id", *[F.to_date(local_timestamp(c)).alias(name) for name, c in days.items()]).dropna(subset=["purchased", "delivered", "estimated"])
+    late = F.col("delivered") > F.col("estimated")
+    held_up = F.col("handed_over") > F.col("limit")
+    return dated.join(limits, "order_id").groupBy(month_start("purchased").alias("month")).agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(late).alias("late_orders"),
+        F.count_if(late & held_up).alias("late_handover"),
+        F.count_if(late & ~held_up).alias("late_transport"),
+        F.count_if(late & held_up.isNull()).alias("late_unknown"),
+    )
+
+
 def approval_lag_by_month(orders: DataFrame) -> DataFrame:
     """Approved orders and mean hours from purchase to approval per purchase month."""
     o = orders.where(_present_time("order_purchase_timestamp") & _present_time("order_approved_at")).select(

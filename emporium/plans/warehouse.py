@@ -253,13 +253,16 @@ def model_tests(star: dict[str, DataFrame]) -> DataFrame:
 class ModelTestError(RuntimeError):
     """Raised when any declared data test fails; the message lists the failures."""
 
+    def __init__(self, failures: str, report_path: str):
+        super().__init__(f"{failures} (all tests: {report_path})")
+        self.report_path = report_path
 
-def raise_on_failures(report: DataFrame, name_col: str = "test", count_col: str = "failures") -> DataFrame:
-    """Collect the small report, raise if any count is positive, else return it."""
-    rows = report.collect()
-    failed = [r for r in rows if r[count_col] and r[count_col] > 0]
+
+def raise_on_failures(report: DataFrame, path: str) -> DataFrame:
+    """The report stored at ``path``, one row per declared test, unless any test failed."""
+    failed = report.where("failures > 0").orderBy("test").collect()
     if failed:
-        raise ModelTestError("; ".join(f"{r[name_col]}={r[count_col]}" for r in failed))
+        raise ModelTestError("; ".join(f"{r['test']}={r['failures']}" for r in failed), path)
     return report
 
 

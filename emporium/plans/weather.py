@@ -119,6 +119,27 @@ def revisions(readings: DataFrame) -> DataFrame:
     return agg.where(F.col("versions") >= 2)
 
 
+def forecast_errors(readings: DataFrame) -> DataFrame:
+    """How far forecasts miss what was later reported, by the days they look ahead.
+
+    A file's readings from its issue day on are forecasts, earlier ones are
+    reports.  Of several reports of an hour, the latest file's counts.
+    """
+    issued = F.regexp_replace("_source_file", r"^.*_(\d{4})(\d{2})(\d{2})[^_]*$", "$1-$2-$3").try_cast("date")
+    dated = readings.withColumn("lead_days", F.datediff(F.to_date("observed_at"), issued))
+    reported = latest_readings(dated.where(~F.coalesce(F.col("lead_days") >= 0, F.lit(False)))).select(
+        *SITE_KEY, "observed_at", F.col("temperature_c").alias("_temperature"), F.col("precipitation_mm").alias("_precipitation")
+    )
+    compared = dated.where("lead_days >= 0").join(reported, [*SITE_KEY, "observed_at"])
+    warmer = F.col("temperature_c") - F.col("_temperature")
+    return compared.groupBy("lead_days").agg(
+        F.count(F.lit(1)).alias("forecasts"),
+        F.avg(warmer).alias("temperature_bias"),
+        F.avg(F.abs(warmer)).alias("temperature_error"),
+        F.avg(F.abs(F.col("precipitation_mm") - F.col("_precipitation"))).alias("precipitation_error"),
+    )
+
+
 def site_of(file_col: str = "file_name"):
     """The site part of a snapshot file name: text between ``weather_`` and the last ``_``."""
     return F.regexp_extract(F.col(file_col), r"^weather_(.*)_[^_]*$", 1)

@@ -7,7 +7,11 @@ from collections import Counter
 
 import pytest
 
+from emporium.jobs import analytics
+from emporium.jobs.quality import answer_business_questions, model_test_report, run_model_tests
+from emporium.plans import analytics as analyses
 from emporium.plans import warehouse as wh
+from emporium.plans.star import sold
 from emporium.sources import read_exports
 
 
@@ -16,7 +20,7 @@ def built(spark, data_root, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("star"))
     star = wh.build_star(spark, read_exports(spark, os.path.join(data_root, "odd")), root)
     rows = {n: [r.asDict() for r in df.collect()] for n, df in star.items()}
-    return star, rows
+    return wh.read_star(spark, root, with_layout=True), rows
 
 
 def _foreign(rows, t, c, p, pk):
@@ -63,5 +67,31 @@ def test_model_tests_match_brute_force(built):
     )
     assert got == want
     assert got["grain:fact_payments"] > 0  # the odd tables repeat payment rows
-    with pytest.raises(wh.ModelTestError):
-        wh.raise_on_failures(wh.model_tests(star))
+
+
+def test_a_failing_model_test_leaves_the_whole_report(spark, data_root, scratch):
+    src = os.path.join(data_root, "odd")
+    with pytest.raises(wh.ModelTestError, match="grain:fact_payments") as failed:
+        run_model_tests(spark, src, scratch)
+    stored = {tuple(r) for r in spark.read.parquet(failed.value.report_path).collect()}
+    assert ("unique:dim_date.date_key", 0) in stored
+    assert stored == {tuple(r) for r in model_test_report(spark, src, scratch).collect()}
+
+
+def test_stored_answers_equal_those_from_the_exports(spark, small_dir, scratch):
+    got = {(r["question"], r["period"], r["category"], r["measure"]): r["value"] for r in answer_business_questions(spark, small_dir, scratch).collect()}
+    want = {}
+    for r in analytics.monthly_sales(spark, small_dir).collect():
+        want |= {("monthly_sales", r["month"].strftime("%Y-%m"), "all", m): r[m] for m in ("sales", "previous_sales", "change", "change_pct")}
+    for r in analytics.top_categories_by_year(spark, small_dir).collect():
+        want |= {("top_categories", str(r["year"]), r["category"], m): r[m] for m in ("sales", "position")}
+    (late,) = analytics.late_delivery_rate(spark, small_dir).collect()
+    want |= {("late_deliveries", "all", "all", m): late[m] for m in late.asDict()}
+    assert got == want
+
+
+def test_stored_monthly_sales_read_one_fact_and_the_months_in_range(spark, built):
+    star, _ = built
+    plan = analyses.monthly_sales(sold(star["fact_order_items"]), star["dim_date"])._jdf.queryExecution().executedPlan().toString()
+    assert "fact_order_items" in plan and "dim_product" not in plan and "dim_seller" not in plan
+    assert "purchase_month" in plan.split("PartitionFilters:")[1]
