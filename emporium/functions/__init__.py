@@ -3,7 +3,6 @@
 from emporium.functions.text import (
     CSV_NULL_TOKENS,
     MISSING_TOKENS,
-    blank_to_null,
     is_missing,
     missing_to_null,
     null_csv_tokens,
@@ -30,7 +29,6 @@ from emporium.functions.labels import label_with_fallback
 __all__ = [
     "CSV_NULL_TOKENS",
     "MISSING_TOKENS",
-    "blank_to_null",
     "is_missing",
     "missing_to_null",
     "null_csv_tokens",

@@ -71,10 +71,3 @@ def missing_to_null(c: Column | str, trim: bool = True) -> Column:
     c = _col(c)
     t = stripped(c)
     return F.when(~t.isin("", *MISSING_TOKENS), t if trim else c)
-
-
-def blank_to_null(c: Column | str, trim: bool = False) -> Column:
-    """NULL for the empty string (optionally after trimming spaces); else the text."""
-    c = _col(c)
-    v = F.trim(c) if trim else c
-    return F.when(v != "", v)

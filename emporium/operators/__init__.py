@@ -4,14 +4,11 @@ from emporium.operators.keys import latest_per_key, surrogate_key
 from emporium.operators.ranking import dense_rank_in_group, top_n_with_ties
 from emporium.operators.series import fill_gaps, period_spine, previous_period
 from emporium.operators.aggregates import (
-    control_totals,
     distinct_key_count,
-    filtered_counts,
-    groups_having,
     reduce_grain,
 )
 from emporium.operators.diff import table_diff
-from emporium.operators.joins import left_lookup, resolve_keys, scalar_summary, star_join
+from emporium.operators.joins import resolve_keys, scalar_summary, star_join
 from emporium.operators.sequence import consecutive_pairs
 
 __all__ = [
@@ -22,13 +19,9 @@ __all__ = [
     "fill_gaps",
     "period_spine",
     "previous_period",
-    "control_totals",
     "distinct_key_count",
-    "filtered_counts",
-    "groups_having",
     "reduce_grain",
     "table_diff",
-    "left_lookup",
     "scalar_summary",
     "consecutive_pairs",
     "resolve_keys",

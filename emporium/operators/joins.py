@@ -8,16 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, bounded: bool = False) -> DataFrame:
-    """Add lookup columns, keeping unmatched rows.
-
-    ``bounded`` marks a lookup whose size is fixed (a code list), which is
-    then broadcast; otherwise the join strategy is left to adaptive
-    execution, which broadcasts at run time only when the side is small.
-    """
-    return df.join(F.broadcast(lookup) if bounded else lookup, on, "left")
-
-
 def scalar_summary(*metrics: DataFrame) -> DataFrame:
     """Put one-row aggregates with distinct column names side by side in one row.
 

@@ -58,12 +58,6 @@ def stored_item_facts(star: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def stored_payment_facts(star: dict[str, DataFrame]) -> DataFrame:
-    """Rows of a stored payment fact with the person's business key."""
-    people = star["dim_customer"].select("customer_key", "customer_unique_id")
-    return star["fact_payments"].join(people, "customer_key").drop("customer_key")
-
-
 def sold(rows: DataFrame, excluded: tuple[str, ...] = EXCLUDED_STATUSES) -> DataFrame:
     """Rows whose status counts as a sale; a NULL status does not."""
     return rows.where(~F.col("order_status").isin(*excluded))

@@ -5,13 +5,12 @@ from __future__ import annotations
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions import null_csv_tokens
-from emporium.session import path_exists
+from emporium.session import matching_paths
 from emporium.sources.lineage import with_lineage
 
 _BOM = "﻿"
@@ -48,12 +47,6 @@ def staging_table_name(file_name: str, prefix: str = "") -> str:
     return stem if stem.startswith(prefix) else f"{prefix}{stem}"
 
 
-def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """Paths of the files in ``folder`` matching ``glob`` (metadata only, contents not read)."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
-    return sorted(r["path"] for r in listing.collect())
-
-
 def stage_directory(
     spark: SparkSession, src: str, dest: str, prefix: str = "", multi_line: bool = True, max_parallel: int = 8
 ) -> DataFrame:
@@ -63,11 +56,17 @@ def stage_directory(
     count is observed while it is written.  The files are independent, so
     their jobs are submitted together and run side by side (a multi-line
     file is parsed by one task).  Returns one row per file: ``table_name``
-    and ``rows``.  A folder without CSV files is an error.
+    and ``rows``, which is 0 for an empty file.  A folder without CSV files
+    is an error, and so are two files that would make the same table.
     """
-    paths = list_files(spark, src, "*.csv") if path_exists(spark, src) else []
+    paths = matching_paths(spark, os.path.join(src, "*.csv"))
     if not paths:
         raise FileNotFoundError(f"no CSV file in {src}")
+    owners: dict[str, str] = {}
+    for path in paths:
+        first = owners.setdefault(staging_table_name(os.path.basename(path), prefix), path)
+        if first != path:
+            raise ValueError(f"{first} and {path} would make the same table")
 
     def stage(i: int, path: str) -> tuple[str, int]:
         name = staging_table_name(os.path.basename(path), prefix)
@@ -79,8 +78,3 @@ def stage_directory(
     with ThreadPoolExecutor(max_workers=min(len(paths), max_parallel)) as pool:
         results = list(pool.map(stage, range(len(paths)), paths))
     return spark.createDataFrame(results, "table_name string, rows bigint")
-
-
-def read_staged(spark: SparkSession, dest: str, names: Sequence[str]) -> dict[str, DataFrame]:
-    """Staged tables by name from ``dest``."""
-    return {n: spark.read.parquet(os.path.join(dest, n)) for n in names}

@@ -88,14 +88,4 @@ def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) ->
     return rows.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
 
 
-def analyze(spark: SparkSession, table: str) -> None:
-    """Refresh table statistics for the optimizer."""
-    spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
-
-
-def read_back(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
-
-
-__all__ = ["ensure_namespace", "full_refresh", "write_fact_layout", "replace_by_source", "insert_if_absent", "analyze", "read_back"]
+__all__ = ["ensure_namespace", "full_refresh", "write_fact_layout", "replace_by_source", "insert_if_absent"]

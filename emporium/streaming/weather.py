@@ -76,11 +76,13 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_path: str, firs
     latest = w.latest_readings(incoming)
     if not first:
         days = latest.select(F.to_date("observed_at").alias(DAY_COLUMN)).distinct()
-        stored = spark.read.parquet(table_path).join(days, DAY_COLUMN, "left_semi").drop(DAY_COLUMN)
+        # The declared columns also fit a folder that a broken-off first write left empty.
+        table = spark.read.schema(latest.withColumn(DAY_COLUMN, F.to_date("observed_at")).schema).parquet(table_path)
+        stored = table.join(days, DAY_COLUMN, "left_semi").drop(DAY_COLUMN)
         latest = w.latest_readings(latest.unionByName(stored))
     merged = latest.withColumn(DAY_COLUMN, F.to_date("observed_at")).checkpoint(eager=True)
     (
-        merged.repartition(DAY_COLUMN)
+        merged.repartitionByRange(DAY_COLUMN, *w.SITE_KEY, "observed_at")  # a busy day is split over tasks
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DAY_COLUMN)

@@ -136,3 +136,16 @@ def test_fact_layout_splits_a_hot_month_and_prunes_by_month(spark, scratch):
     pruned = stored.where("purchase_month = DATE'2017-04-01'")
     assert "PartitionFilters: [isnotnull(purchase_month" in pruned._jdf.queryExecution().executedPlan().toString()
     assert pruned.count() == 1
+
+
+def test_staging_counts_empty_files_and_refuses_clashing_names(spark, scratch):
+    src = os.path.join(scratch, "exports")
+    os.makedirs(src)
+    for name, body in {"a.csv": "x\n1\n", "nothing.csv": ""}.items():
+        with open(os.path.join(src, name), "w") as f:
+            f.write(body)
+    assert sorted(map(tuple, stage_directory(spark, src, os.path.join(scratch, "staged")).collect())) == [("a", 1), ("nothing", 0)]
+    with open(os.path.join(src, "a_dataset.csv"), "w") as f:
+        f.write("x\n2\n")
+    with pytest.raises(ValueError, match="a.csv and .*a_dataset.csv"):
+        stage_directory(spark, src, os.path.join(scratch, "again"))
