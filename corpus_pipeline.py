@@ -16,10 +16,13 @@ from emporium.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Label documents with their language; those without any letter go."""
+    """Label documents with their language; those without any letter go.
+
+    If no document is labelled, all others stay, as of unknown language.
+    """
     model = language_id.train(docs)
     found = language_id.predict(docs, model, F.col("text"), *[F.col(c) for c in docs.columns])
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

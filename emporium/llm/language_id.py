@@ -2,8 +2,8 @@
 
 The features are TF-IDF values of character n-grams, hashed to a fixed number
 of buckets.  Their document frequencies are counted over all labelled texts;
-the weights are learned on a bounded sample of them by follow-the-regularised-
-leader with elastic-net penalties, which leaves most weights at zero.  A
+the weights are learned on a bounded sample of the distinct ones, in which every
+language has a share, by follow-the-regularised-leader with elastic-net penalties, which leaves most weights at zero.  A
 temperature, fitted on part of the sample that the weights have not seen,
 turns scores into probabilities that can be trusted.
 """
@@ -23,8 +23,9 @@ from emporium.llm.words import slices, text_bytes
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
-#: Labelled texts that the weights are learned on; a fifth of them set the temperature.
-SAMPLE = 2000
+#: About so many distinct labelled texts are learned from, and so many of each language
+#: (or all that it has) at least; a fifth of them set the temperature.
+SAMPLE, OF_EACH = 2000, 50
 PASSES = 4
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.05, 0.01
 SCALE = 10.0
@@ -124,6 +125,18 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def sampled(labelled: DataFrame) -> DataFrame:
+    """Distinct texts of every language in ``labelled`` (text, lang), chosen by their hash."""
+    key = F.xxhash64("text")
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct(key).alias("texts")).collect()
+    total = sum(r["texts"] for r in counts)
+    # Counts are estimates, so a language with few texts gives them all.
+    shares = [(r["lang"], 1.0 if r["texts"] <= 2 * OF_EACH else max(SAMPLE / total, OF_EACH / r["texts"])) for r in counts]
+    known = labelled.sparkSession.createDataFrame(shares, "lang string, share double")
+    chosen = labelled.withColumn("key", key).join(F.broadcast(known), "lang").where(F.shiftrightunsigned("key", 11) / F.lit(2.0**53) < F.col("share"))
+    return chosen.dropDuplicates(["key", "lang"]).select("text", "lang")
+
+
 def train(labelled: DataFrame) -> Model:
     """A model from ``labelled`` (text, lang).  Without any labels it knows no language."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -131,7 +144,7 @@ def train(labelled: DataFrame) -> Model:
     frequency = np.zeros(BUCKETS + 1)
     frequency[counted["bucket"]] = counted["texts"]
     inverse = np.log((1 + frequency[BUCKETS]) / (1 + frequency[:BUCKETS])) + 1
-    sample = labelled.orderBy(F.xxhash64("text", "lang")).limit(SAMPLE).repartition(16)
+    sample = sampled(labelled).repartition(16)
     # Arrow keeps the features as plain numbers, which matters for the driver's memory.
     found = sample.mapInArrow(_features, "lang string, buckets array<int>, shares array<float>").toArrow().sort_by("lang").combine_chunks()
     languages = sorted(found["lang"].unique().to_pylist())
@@ -143,7 +156,9 @@ def train(labelled: DataFrame) -> Model:
     rows = [(at[i:j], values[i:j]) for i, j in zip(edges[:-1], edges[1:])]
     labels = np.searchsorted(languages, found["lang"].to_numpy())
     order = np.random.default_rng(11).permutation(len(rows))
-    fitted, held = order[len(order) // 5 :], order[: len(order) // 5]
+    # A fifth of each language is held back, so that even one with a single text is learned.
+    held = np.concatenate([order[labels[order] == k][4::5] for k in range(len(languages))])
+    fitted = order[~np.isin(order, held)]
     weights, bias = learn([rows[i] for i in fitted], labels[fitted], len(languages))
     scores = np.array([x @ weights[b] + bias for b, x in (rows[i] for i in held)]).reshape(-1, len(languages))
     divisor = temperature(scores, labels[held])

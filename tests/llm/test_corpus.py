@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from emporium.llm import exact_dedup, graph, html_text, language_id, license_scan, ngram_join, packing, passage_dedup, pii, piece_encoding, vector_search
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -165,6 +166,23 @@ def test_languages_on_held_out_texts(spark, small_dir, none):
     assert language_id.identify(none.withColumn("lang", F.lit("en")), held_out).count() == 0
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "SAMPLE", 100)
+    rows = [(f"the cat and the dog number {i}", "en") for i in range(3000)] + [("the same old words", "en")] * 3000
+    rows += [(f"žluťoučký kůň úpěl ďábelské ódy {i}", "cs") for i in range(4)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(docs)
+    assert model.languages == ["cs", "en"]
+    found = language_id.predict(docs.distinct(), model, F.col("text"), F.col("lang"))
+    assert found.where("lang != lang_pred").count() == 0
+
+
+def test_unlabelled_corpus_keeps_texts_with_letters(spark, small_dir):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, small_dir).collect()
+    assert [tuple(r) for r in kept] == [(1, "some words", "und")]
+
+
 def test_page_text():
     page = (
         '<head><title>T</title></head><div id="cookie-notice">We use cookies.</div><nav><a href="/">Home</a></nav><script>var a = "<p>no</p>";</script>'
