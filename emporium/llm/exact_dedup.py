@@ -26,6 +26,10 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
+def text_digest(text: Column) -> Column:
+    return F.sha2(F.encode(normalised(text), "UTF-8"), 256)
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = SHARE) -> DataFrame:
     """One row per row of ``docs``: id, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
@@ -38,7 +42,7 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     spark = docs.sparkSession
     path = scratch_path(spark, "digests")
     docs.select(
-        F.col(id_col).alias("id"), F.sha2(F.encode(normalised(F.col(text_col)), "UTF-8"), 256).alias("digest")
+        F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest")
     ).write.parquet(path)
     digests = spark.read.parquet(path)
 
@@ -73,5 +77,5 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Of rows that repeat both id and text, all stay: they cannot be told apart.
     """
     groups = exact_groups(docs, id_col, text_col)
-    gone = groups.where(~F.col("kept")).select(F.col(id_col).alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]), "left_anti")
+    gone = groups.where(~F.col("kept")).select(F.col(id_col).alias("_gone_id"), F.col("text_sha256").alias("_gone_text")).distinct()
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone_id"]) & (text_digest(docs[text_col]) == gone["_gone_text"]), "left_anti")

@@ -67,8 +67,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append(signature(found))
             sketches.append(found[:SKETCH].view(np.int64))
         yield pa.record_batch(
-            [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
-            ["id", "n", "key", "sketch"],
+            [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
+            ["id", "text_hash", "n", "key", "sketch"],
         )
 
 
@@ -197,8 +197,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     that repeat an id are each judged by their own text.  Null ids get the
     group's smallest id, or null.  Empty tables give an empty result.
     """
+    return _grouped(docs, id_col, text_col).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The same with ``text_hash``, which tells rows that repeat an id apart."""
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = _stored(plain.mapInArrow(_sketches, "id long, n long, key long, sketch array<long>"), "sketches")
+    hashed = plain.withColumn("text_hash", F.xxhash64("text"))
+    sketches = _stored(hashed.mapInArrow(_sketches, "id long, text_hash long, n long, key long, sketch array<long>"), "sketches")
     classes = sketches.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
     postings = classes.select("key", "n", F.explode("sketch").alias("value"))
     for _ in range(2):  # what the first round drops may leave others without partners
@@ -218,14 +224,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named = grouped.join(smallest, "component").select("key", "component_id")
     return (
         sketches.join(named, "key", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        .select("id", "text_hash", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
     )
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without near duplicates: of each linked group the row with the smallest id stays.
 
-    Rows with a null id stay, as they cannot be told apart.
+    Rows with a null id stay, as they cannot be told apart.  Of rows that
+    repeat an id, only those whose own text is a near duplicate go.
     """
-    gone = near_duplicates(docs, id_col, text_col).where(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias("_gone_id")).distinct()
-    return docs.join(gone, docs[id_col] == gone["_gone_id"], "left_anti")
+    gone = _grouped(docs, id_col, text_col).where(F.col("id") > F.col("component_id")).select(F.col("id").alias("_gone_id"), F.col("text_hash").alias("_gone_text")).distinct()
+    return docs.join(gone, (docs[id_col] == gone["_gone_id"]) & (F.xxhash64(docs[text_col]) == gone["_gone_text"]), "left_anti")

@@ -89,6 +89,16 @@ def test_exact_groups(docs, texts, none, share):
     assert exact_dedup.without_copies(docs).count() == len(groups)
 
 
+def test_only_copies_go_where_ids_are_null_or_repeated(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "copy"), (9, "copy"), (None, "unique"), (3, "twice"), (4, "twice"), (3, "other")]
+    kept = exact_dedup.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(9, "copy"), (None, "unique"), (4, "twice"), (3, "other")}
+    rows = [(1, long), (2, long + " end"), (2, "another text")]
+    kept = ngram_join.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(1, long), (2, "another text")}
+
+
 def test_repeated_passages(docs, texts, none):
     first: dict[tuple, int] = {}
     found = {r["doc_id"]: r for r in passage_dedup.without_repeated_passages(docs).collect()}
