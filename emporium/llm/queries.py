@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import exact_dedup, html_text, language_id, license_scan, ngram_join, packing, passage_dedup, pii, piece_encoding, vector_search
+from emporium.llm import exact_dedup, html_text, language_id, license_scan, line_dedup, ngram_join, packing, passage_dedup, pii, piece_encoding, vector_search
+from emporium.llm.words import bound_batches
+from emporium.session import scratch_path
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
@@ -85,3 +88,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one, among all."""
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
     return vector_search.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of every document many others have too, and a digest of what stays."""
+    kept = line_dedup.without_repeated_lines(documents(spark, folder), scratch_path(spark, "line-index"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

@@ -13,8 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
+#: Text that Spark hands to Python at once.
+BATCH_BYTES = 16 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -29,6 +32,14 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _WORD_BASE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Let Arrow batches end by size and not only by rows, for the rest of the session.
+
+    Else the memory of a Python worker would grow with the length of the texts.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 class Words(NamedTuple):
     """The words of ``len(first) - 1`` texts: text i has words first[i] to first[i + 1]."""
 
