@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import exact_dedup, html_text, language_id, license_scan, line_dedup, ngram_join, packing, passage_dedup, pii, piece_encoding, vector_search
+from emporium.llm import exact_dedup, html_text, language_id, license_scan, line_dedup, ngram_join, packing, passage_dedup, pii, piece_encoding, ranked_search, vector_search
 from emporium.llm.words import bound_batches
 from emporium.session import scratch_path
 
@@ -94,3 +94,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of every document many others have too, and a digest of what stays."""
     kept = line_dedup.without_repeated_lines(documents(spark, folder), scratch_path(spark, "line-index"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def item_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
