@@ -5,13 +5,13 @@ for calling it content and one for calling it boilerplate; these are its edges
 to the two terminals.  Neighbouring blocks are joined by edges that are
 stronger the closer they lie in the document tree, so that a short paragraph
 follows the long ones around it.  The minimum cut, found as a maximum flow,
-is the cheapest labelling of all blocks together.
+is the cheapest labelling of all blocks together.  As the blocks stand in a row,
+one pass over them finds the flow, whatever the length of the page.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,12 +19,15 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from emporium.llm.words import bound_batches
+
 SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "title", "iframe", "select", "textarea", "button", "object"}
 BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = {"hr"}
+TITLED = {"section", "h1", "h2", "h3", "h4", "h5", "h6"}
 #: Words in class, id and role values that mark what isn't the article.
 ASIDE = re.compile(
     r"^(ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|"
@@ -85,8 +88,10 @@ class Page(HTMLParser):
 
     def evidence(self, tag: str, attrs: list) -> float:
         value = self.open[-1][2] if self.open else 0.0
-        named = re.split(r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()) if attrs else []
         in_article = any(t in ("article", "main") for t, _, _ in self.open)
+        # In an article, sections and headings have ids made from their titles, and only a whole name tells what a part is.
+        telling = ("class", "role") if in_article and tag in TITLED else ("class", "id", "role")
+        named = re.split(r"\s+" if in_article else r"[^a-z]+", " ".join(v or "" for k, v in attrs if k in telling).lower()) if attrs else []
         if tag in ("nav", "aside", "footer", "form", "dialog") or tag == "header" and not in_article or tag not in ("html", "body", "article", "main") and any(map(ASIDE.match, named)):
             return min(value, 0.0) + IN_ASIDE
         if tag in ("article", "main") and not in_article:
@@ -142,43 +147,18 @@ def kinship(a: Block, b: Block) -> float:
 def content_side(evidence: list[float], joined: list[float]) -> list[bool]:
     """The labels of a minimum cut; ``joined`` holds the edges between neighbours.
 
-    Flow is pushed along shortest paths from blocks with evidence left for
-    content to those with evidence left against it, until none gets through.
-    What the former still reach is content.
+    A block passes what flow it has left, or still needs, to the next one, as far
+    as the edge carries.  The last block shows what remains; going back from
+    there, labels change only across edges that are full.
     """
-    n, rest = len(evidence), list(evidence)
-    right, left = list(joined), list(joined)  # what each edge still carries, either way
-    for source in range(n):
-        while rest[source] > 0:
-            came: dict[int, int] = {source: source}
-            queue, sink = deque([source]), -1
-            while queue and sink < 0:
-                i = queue.popleft()
-                for j, room in ((i + 1, right[i] if i + 1 < n else 0), (i - 1, left[i - 1] if i else 0)):
-                    if room > 1e-9 and j not in came:
-                        came[j] = i
-                        queue.append(j)
-                        if rest[j] < 0:
-                            sink = j
-                            break
-            if sink < 0:
-                break
-            path, j = [], sink
-            while j != source:
-                path.append((came[j], j))
-                j = came[j]
-            flow = min(rest[source], -rest[sink], *(right[i] if j > i else left[j] for i, j in path))
-            rest[source] -= flow
-            rest[sink] += flow
-            for i, j in path:
-                k, sign = min(i, j), flow if j > i else -flow
-                right[k] -= sign
-                left[k] += sign
-    out = [x > 0 for x in rest]
-    for i in range(1, n):
-        out[i] |= out[i - 1] and right[i - 1] > 1e-9
-    for i in range(n - 2, -1, -1):
-        out[i] |= out[i + 1] and left[i] > 1e-9
+    left, carried = [], 0.0
+    for own, edge in zip(evidence, [*joined, 0.0]):
+        left.append(carried + own)
+        carried = max(-edge, min(edge, left[-1]))
+    out = [False] * len(left)
+    for i in range(len(left) - 1, -1, -1):
+        full = i == len(left) - 1 or abs(left[i]) > joined[i]
+        out[i] = left[i] > 0 if full else out[i + 1]
     return out
 
 
@@ -203,6 +183,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     White space inside a block becomes one space, and character references
     are decoded.  Null pages count as empty ones.  Each row is read on its own.
     """
+    bound_batches(pages.sparkSession)
     plain = pages.selectExpr(f"`{id_col}`", f"`{url_col}`", f"`{html_col}` as _html")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields[:2])
     return plain.mapInArrow(_extracted, f"{schema}, text string")

@@ -18,8 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from emporium.llm.words import slices, text_bytes
+from emporium.llm.words import bound_batches, slices, text_bytes
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
@@ -139,6 +140,7 @@ def sampled(labelled: DataFrame) -> DataFrame:
 
 def train(labelled: DataFrame) -> Model:
     """A model from ``labelled`` (text, lang).  Without any labels it knows no language."""
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
     counted = labelled.mapInArrow(_document_frequencies, "bucket int, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts")).toPandas()
     frequency = np.zeros(BUCKETS + 1)
@@ -165,17 +167,22 @@ def train(labelled: DataFrame) -> Model:
     return Model(languages, np.vstack([weights * inverse[:, None] * SCALE, np.zeros((1, len(languages)))]) / divisor, bias / divisor)
 
 
-def predict(docs: DataFrame, model: Model, text: Column, *keep: Column) -> DataFrame:
-    """``keep`` with ``lang_pred`` and ``score`` for every row of ``docs``."""
-    plain = docs.select(*keep, text.alias("_text"))
+def predict(docs: DataFrame, model: Model, text_col: str = "text", lang_col: str = "lang_pred", score_col: str | None = "score") -> DataFrame:
+    """``docs`` with the language of each row and how sure it is, in place of columns of these names if it has any."""
+    bound_batches(docs.sparkSession)
+    names_in = docs.columns
+    place = names_in.index(text_col)
+    kept = [k for k, c in enumerate(names_in) if c not in (lang_col, score_col)]
+    added = [lang_col, score_col] if score_col else [lang_col]
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
         columns = [np.ascontiguousarray(c) for c in model.weights.T]
         for batch in batches:
+            text = batch.column(place)
             best, score = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-            lettered = pc.match_substring_regex(batch.column("_text").cast(pa.large_string()).fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
-            for row, first, orders in ngrams(batch.column("_text")) if columns else ():
+            lettered = pc.match_substring_regex(text.cast(pa.large_string()).fill_null(""), r"\pL").to_numpy(zero_copy_only=False)
+            for row, first, orders in ngrams(text) if columns else ():
                 full = np.flatnonzero(np.diff(first))
                 if not len(full):
                     continue
@@ -184,10 +191,11 @@ def predict(docs: DataFrame, model: Model, text: Column, *keep: Column) -> DataF
                 chance = _softmax(np.array(sums).T + model.bias)
                 best[row + full], score[row + full] = chance.argmax(axis=1), chance.max(axis=1)
             best[~lettered], score[~lettered] = len(names) - 1, 0.0
-            yield pa.record_batch([*batch.columns[:-1], pa.array(names[best], pa.string()), pa.array(score)], [*batch.schema.names[:-1], "lang_pred", "score"])
+            found = [pa.array(names[best], pa.string()), pa.array(score)][: len(added)]
+            yield pa.record_batch([*(batch.column(k) for k in kept), *found], [*(names_in[k] for k in kept), *added])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields[:-1])
-    return plain.mapInArrow(predicted, f"{schema}, lang_pred string, score double")
+    schema = T.StructType([docs.schema[k] for k in kept]).add(lang_col, "string")
+    return docs.mapInArrow(predicted, schema.add(score_col, "double") if score_col else schema)
 
 
 def identify(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -199,4 +207,5 @@ def identify(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col
     """
     held_out = F.coalesce(held_out, F.lit(False))
     model = train(docs.where(~held_out).select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")))
-    return predict(docs, model, F.col(text_col), F.col(id_col), held_out.alias("held_out"))
+    found = predict(docs.select(F.col(id_col).alias("id"), held_out.alias("held_out"), F.col(text_col).alias("text")), model)
+    return found.select(F.col("id").alias(id_col), "held_out", "lang_pred", "score")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.graph import connected_components
-from emporium.llm.words import mix, windows, words
+from emporium.llm.words import bound_batches, mix, windows, words
 from emporium.session import scratch_path
 
 SHINGLE_WORDS = 5
@@ -202,10 +202,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The same with ``text_hash``, which tells rows that repeat an id apart."""
+    bound_batches(docs.sparkSession)
     plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     hashed = plain.withColumn("text_hash", F.xxhash64("text"))
     sketches = _stored(hashed.mapInArrow(_sketches, "id long, text_hash long, n long, key long, sketch array<long>"), "sketches")
-    classes = sketches.where("n > 0").groupBy("key", "n").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"))
+    classes = sketches.where("n > 0").groupBy("key", "n").agg(F.min(F.struct("id", "text_hash")).alias("row"), F.first("sketch").alias("sketch"))
     postings = classes.select("key", "n", F.explode("sketch").alias("value"))
     for _ in range(2):  # what the first round drops may leave others without partners
         postings = _stored(_sharing(postings), "shared-postings")
@@ -213,8 +214,8 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     members = postings.select("key", "n").distinct().join(clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")), "key")
     members = _stored(members, "clusters")
 
-    wanted = classes.select("key", "id").join(members.select("key"), "key", "left_semi")
-    sets = plain.join(wanted, plain["id"].eqNullSafe(wanted["id"])).select("key", "text").mapInArrow(_full_sets, "key long, shingles array<long>")
+    wanted = classes.select("key", F.col("row.id").alias("row_id"), F.col("row.text_hash").alias("row_hash")).join(members.select("key"), "key", "left_semi")
+    sets = hashed.join(wanted, F.col("id").eqNullSafe(F.col("row_id")) & (F.col("text_hash") == F.col("row_hash"))).select("key", "text").mapInArrow(_full_sets, "key long, shingles array<long>")
     links = sets.join(_tasks(members), "key").groupBy("task").applyInArrow(_search, "a long, b long")
     joined = connected_components(_stored(links, "links"))
 

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from emporium.llm.units import UnitEncoder
+from emporium.llm.words import bound_batches
 
 LENGTH = 2048
 END_ID = 1
@@ -200,5 +201,6 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
     that id.  Rows that repeat an id are packed as documents of their own, and
     null ids stay null.  An empty table gives no pieces.
     """
+    bound_batches(docs.sparkSession)
     plain = docs.selectExpr(f"cast(`{id_col}` as long) as doc_id", f"`{text_col}` as text")
     return plain.mapInArrow(lambda batches: packed(batches, tokenizer, length, end_id), SCHEMA)

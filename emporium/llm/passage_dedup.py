@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.words import owners, windows, words
+from emporium.llm.words import bound_batches, owners, windows, words
 
 WINDOW = 13
 KEY_WORDS = 5
@@ -107,13 +107,13 @@ def repeated_counters(docs: DataFrame) -> bytes:
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``id`` and ``at``: the windows (by their first word) that a document with a smaller id has too."""
+    """``id``, ``mark`` and ``at``: the windows (by their first word) of ``docs`` (id, mark, text) that a document with a smaller id has too."""
     known = docs.sparkSession.sparkContext.broadcast(repeated_counters(docs))
 
     def maybe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(known.value, np.uint8)
         for batch in batches:
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("id", "mark"))
             for some in words(batch.column("text")):
                 if not len(some.hashes):
                     continue
@@ -121,12 +121,12 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
                 repeated = (bits[keys >> np.uint32(3)] >> (keys & np.uint32(7)).astype(np.uint8) & 1).all(axis=0)
                 at = np.flatnonzero(repeated & complete(some.first))
                 text = owners(some.first)[at]
-                columns = [windows(some.hashes, WINDOW)[at].view(np.int64), ids[some.row + text].astype(np.int64), (at - some.first[text]).astype(np.int32)]
-                yield pa.record_batch([pa.array(c) for c in columns], ["window", "id", "at"])
+                columns = [windows(some.hashes, WINDOW)[at].view(np.int64), ids[some.row + text], (marks[some.row + text] << 32) + at - some.first[text]]
+                yield pa.record_batch([pa.array(c) for c in columns], ["window", "id", "place"])
 
-    found = docs.where("id is not null").mapInArrow(maybe, "window long, id long, at int")
+    found = docs.where("id is not null").mapInArrow(maybe, "window long, id long, place long")
     first = found.groupBy("window").agg(F.min("id").alias("first_id"))
-    return found.join(first, "window").where("id > first_id").select("id", "at")
+    return found.join(first, "window").where("id > first_id").selectExpr("id", "cast(shiftright(place, 32) as int) mark", "cast(place & 4294967295 as int) at")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +170,11 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     A word goes if a window that covers it also starts in a document with a
     smaller id.  Windows are judged on the input, not on what is left.  A null
     text has no words.  Rows with a null id keep all words and take none from
-    others.  Rows that repeat an id count as one document: what is a repeat at
-    a place in one of them is removed at that place in all.
+    others.  Rows that repeat an id are one document to others, but each
+    loses only what its own text repeats.
     """
-    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    places = repeated_windows(plain).groupBy("id").agg(F.collect_set("at").alias("at"))
-    cut = plain.join(places, "id", "left").select("id", "text", "at").mapInArrow(_cut, "id long, n_words long, n_removed long, text string")
+    bound_batches(docs.sparkSession)
+    plain = docs.select(F.col(id_col).cast("long").alias("id"), F.hash(text_col).alias("mark"), F.col(text_col).alias("text"))
+    places = repeated_windows(plain).groupBy("id", "mark").agg(F.collect_set("at").alias("at"))
+    cut = plain.join(places, ["id", "mark"], "left").select("id", "text", "at").mapInArrow(_cut, "id long, n_words long, n_removed long, text string")
     return cut.withColumnRenamed("id", id_col).withColumnRenamed("text", text_col)

@@ -113,6 +113,23 @@ def test_repeated_passages(docs, texts, none):
     assert passage_dedup.without_repeated_passages(none).count() == 0
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, words), (2, "x " * 80 + words), (2, "short text"), (None, words)]
+    found = passage_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], r["n_removed"]) for r in found) == [(0, 60, 0), (1, 60, 0), (2, 2, 0), (2, 140, 60)]
+
+
+def test_all_stages_on_few_and_on_no_documents(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet").limit(60)
+    for few in (docs, docs.limit(0)):
+        for _, stage in corpus_pipeline.STAGES:
+            before = few.columns
+            few = stage(spark, few, tiny_dir)
+            assert stage is corpus_pipeline.pack_sequences or few.columns == before
+        assert {"sequence_id", "ids"} <= set(few.columns)
+
+
 def test_packing_round_trip(docs, texts, none):
     from tokenizers import Tokenizer
 
@@ -183,7 +200,7 @@ def test_rare_languages_are_learned_beside_many_copies(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "text string, lang string")
     model = language_id.train(docs)
     assert model.languages == ["cs", "en"]
-    found = language_id.predict(docs.distinct(), model, F.col("text"), F.col("lang"))
+    found = language_id.predict(docs.distinct(), model)
     assert found.where("lang != lang_pred").count() == 0
 
 
@@ -204,6 +221,21 @@ def test_page_text():
     assert html_text.main_text(None) == html_text.main_text("<p") == ""
 
 
+def test_parts_of_an_article_stay():
+    long = "A long text with many words in it, and so on, for a whole sentence that is content."
+    parts = [
+        ('<section id="related-work"><h2>Related work</h2><p>{}</p></section>', "Related work"),
+        ('<section id="search-trees"><p>{}</p></section>', long),
+        ('<h2 id="comments">On comments</h2><p>{}</p>', "On comments"),
+        ('<div class="entry-header"><h1>The title</h1></div><p>{}</p>', "The title"),
+    ]
+    for html, kept in parts:
+        assert kept in html_text.main_text(f"<article><p>{long}</p>{html.format(long)}</article><footer>End</footer>").split("\n")
+    gone = html_text.main_text(f'<article><p>{long}</p><div class="comments"><p>{long} Nice!</p></div></article>')
+    assert gone == long
+    assert html_text.main_text(f"<article>{f'<p>{long}</p>' * 50_000}</article>").count("\n") == 49_999
+
+
 def test_minimum_cut_equals_trying_all_labels():
     random = np.random.default_rng(5)
     for _ in range(60):
@@ -217,12 +249,30 @@ def test_minimum_cut_equals_trying_all_labels():
 
 
 def test_licenses(spark, none):
-    texts = ["a b. Released under the\nMIT License. c", "Released today under the MIT License", "the license of the MIT", None, license_scan.TEMPLATES["ISC"][0] + " x" * 50 + " Licensed under CC BY-NC 4.0"]
+    texts = ["a b. Released under the\nMIT License. c", "Released today under the MIT License", "the license of the MIT", None, license_scan.TEMPLATES["ISC"][1] + " x" * 50 + " Licensed under CC BY-NC 4.0"]
     found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {(r["doc_id"], r["license"]) for r in found} == {(0, "MIT"), (1, "MIT"), (4, "ISC"), (4, "CC-BY-NC-4.0")}
     assert license_scan.find_licenses(none).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("Released under the BSD License", "BSD"),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Licensed under the Mozilla Public License, Version 2.0", "MPL-2.0"),
+        ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        ("This was released under the new License.", None),
+        ("Licensed under the Other License, Version 2.0", None),
+    ],
+)
+def test_each_notice_has_its_own_name(notice, name):
+    batch = pa.record_batch([pa.array([1]), pa.array([f"Some text. {notice} More text."])], ["doc_id", "text"])
+    (found,) = license_scan._scanned([batch])
+    assert found.column("license").to_pylist() == [name] * (name is not None)
+
+
 def test_nearest_vectors_recall(spark):
     random = np.random.default_rng(9)
     vectors = random.normal(size=(3000, 16)).round(3)
