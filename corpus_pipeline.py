@@ -21,8 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     If no document is labelled, all others stay, as of unknown language.
     """
     model = language_id.train(docs)
-    found = language_id.predict(docs, model, F.col("text"), *[F.col(c) for c in docs.columns])
-    return found.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    return language_id.predict(docs.where(F.col("text").rlike(r"\p{L}")), model, lang_col="lang", score_col=None).select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
