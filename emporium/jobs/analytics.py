@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.plans import analytics as a
 from emporium.plans import dimensions as dims
 from emporium.plans import star
-from emporium.jobs.sql_fragments import key_date, percent as pct, present, quotient, sold, ts, with_star
+from emporium.jobs.sql_fragments import key_date, percent as pct, present, quotient, sold, ts, with_categories, with_star
 from emporium.sources import read_exports
 
 
@@ -186,13 +186,13 @@ def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
 # tables registered as views under their own names.
 _TOP_BY_YEAR = """
   WITH totals AS (SELECT c.year, r.{col} AS g, CAST(sum(r.price) AS DECIMAL(38,2)) AS sales
-                  FROM item_rows r JOIN calendar c ON r.purchase_date_key = c.date_key
+                  FROM {rows} r JOIN calendar c ON r.purchase_date_key = c.date_key
                   WHERE {cond} GROUP BY 1, 2),
   ranked AS (SELECT *, dense_rank() OVER (PARTITION BY year ORDER BY sales DESC NULLS FIRST) AS position FROM totals)
   SELECT CAST(year AS INTEGER), g, sales, CAST(position AS INTEGER) FROM ranked WHERE position <= {n}"""
 
-TOP_CATEGORIES_BY_YEAR_SQL = with_star(_TOP_BY_YEAR.format(col="product_category_name_english", cond=sold("r"), n=5))
-TOP_SELLERS_BY_YEAR_SQL = with_star(_TOP_BY_YEAR.format(col="seller_id", cond=sold("r"), n=10))
+TOP_CATEGORIES_BY_YEAR_SQL = with_categories(_TOP_BY_YEAR.format(rows="named_items", col="product_category_name_english", cond=sold("r"), n=5))
+TOP_SELLERS_BY_YEAR_SQL = with_star(_TOP_BY_YEAR.format(rows="item_rows", col="seller_id", cond=sold("r"), n=10))
 
 LATE_DELIVERY_RATE_SQL = with_star(f"""
   WITH o AS (SELECT order_id, max(delivered_date_key) d, max(estimated_delivery_date_key) e FROM item_rows GROUP BY 1),
@@ -236,10 +236,10 @@ SELECT b.customer_state, count(*), CAST(avg(d - p) AS DOUBLE), CAST(max(d - p) A
 FROM dl JOIN buyers b USING (customer_id) GROUP BY 1
 """
 
-CATEGORY_MONTHLY_SALES_SQL = with_star(f"""
+CATEGORY_MONTHLY_SALES_SQL = with_categories(f"""
   WITH t AS (SELECT product_category_name_english AS category, date_trunc('month', {key_date('purchase_date_key')})::DATE AS month,
                     sum(price) AS sales
-             FROM item_rows WHERE {sold()} AND purchase_date_key IS NOT NULL GROUP BY 1, 2),
+             FROM named_items WHERE {sold()} AND purchase_date_key IS NOT NULL GROUP BY 1, 2),
   b AS (SELECT min(month) lo, max(month) hi FROM t),
   spine AS (SELECT DISTINCT t.category, g.m::DATE AS month FROM t, b, generate_series(b.lo, b.hi, INTERVAL 1 MONTH) g(m)),
   f AS (SELECT s.category, s.month, COALESCE(t.sales, 0) AS sales FROM spine s LEFT JOIN t USING (category, month)),
@@ -257,8 +257,8 @@ SELECT date_trunc('month', {ts('order_purchase_timestamp')})::DATE, count(*),
 FROM shop_orders WHERE {present('order_purchase_timestamp')} AND {present('order_approved_at')} GROUP BY 1
 """
 
-CATEGORY_PAIR_COUNTS_SQL = with_star(f"""
-  WITH oc AS (SELECT DISTINCT order_id, product_category_name_english AS c FROM item_rows WHERE {sold()})
+CATEGORY_PAIR_COUNTS_SQL = with_categories(f"""
+  WITH oc AS (SELECT DISTINCT order_id, product_category_name_english AS c FROM named_items WHERE {sold()})
   SELECT a.c, b.c, count(*) FROM oc a JOIN oc b ON a.order_id = b.order_id AND a.c < b.c GROUP BY 1, 2""")
 
 SELLER_TO_CUSTOMER_STATE_SALES_SQL = with_star(f"""
@@ -323,9 +323,9 @@ SELLER_MONTHLY_REVENUE_SQL = with_star(f"""
          CAST(sum(price) AS DECIMAL(38,2)), CAST(sum(freight_value) AS DECIMAL(38,2))
   FROM item_rows WHERE {sold()} AND purchase_date_key IS NOT NULL GROUP BY 1, 2""")
 
-FREIGHT_SHARE_BY_CATEGORY_SQL = with_star(f"""
+FREIGHT_SHARE_BY_CATEGORY_SQL = with_categories(f"""
   WITH a AS (SELECT product_category_name_english c, CAST(COALESCE(sum(price), 0) AS DECIMAL(38,2)) s,
-                    CAST(COALESCE(sum(freight_value), 0) AS DECIMAL(38,2)) f FROM item_rows WHERE {sold()} GROUP BY 1)
+                    CAST(COALESCE(sum(freight_value), 0) AS DECIMAL(38,2)) f FROM named_items WHERE {sold()} GROUP BY 1)
   SELECT c, s, f, {pct('f', 's + f')} FROM a""")
 
 REPEAT_CUSTOMER_RATE_SQL = f"""

@@ -330,7 +330,8 @@ ORPHAN_KEY_REPORT_SQL = " UNION ALL ".join(
     for c, fk, p, pk in STAGED_REFERENCES
 )
 
-UNTRANSLATED_CATEGORIES_SQL = with_star(
-    "SELECT product_id, product_category_name FROM product_attrs "
-    "WHERE product_category_name <> 'unknown' AND product_category_name_english = 'unknown'"
-)
+# Over the finished product dimension, ``dim_product``.
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT product_id, product_category_name FROM dim_product
+WHERE product_category_name <> 'unknown' AND product_category_name_english = 'unknown'
+"""

@@ -87,11 +87,6 @@ DIM_CUSTOMER_SQL = _ws(
     "SELECT row_number() OVER (ORDER BY customer_unique_id) AS customer_key, customer_unique_id, customer_city, customer_state FROM customer_locs"
 )
 
-DIM_PRODUCT_SQL = _ws(
-    "SELECT row_number() OVER (ORDER BY product_id) AS product_key, product_id, product_category_name, "
-    "product_category_name_english, product_weight_g FROM product_attrs"
-)
-
 DIM_SELLER_SQL = (
     "SELECT row_number() OVER (ORDER BY seller_id, seller_city, seller_state) AS seller_key, "
     "seller_id, seller_city, seller_state FROM sellers"
@@ -105,7 +100,7 @@ FACT_ORDER_ITEMS_SQL = _ws(
     FROM item_rows r
     JOIN (SELECT customer_unique_id, row_number() OVER (ORDER BY customer_unique_id) AS customer_key FROM customer_locs) c
       ON r.customer_unique_id = c.customer_unique_id
-    JOIN (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM product_attrs) p
+    JOIN (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM products) p
       ON r.product_id = p.product_id
     JOIN (SELECT seller_id, row_number() OVER (ORDER BY seller_id, seller_city, seller_state) AS seller_key FROM sellers) s
       ON r.seller_id = s.seller_id

@@ -14,7 +14,7 @@ from emporium.plans import weather as w
 from emporium.session import shared_root
 from emporium.sources.exports import read_export
 from emporium.sources.sinks import replace_by_source
-from emporium.sources.snapshots import json_document_scan
+from emporium.sources.snapshots import json_document_scan, landed_documents, landed_names
 
 log = logging.getLogger(__name__)
 
@@ -128,6 +128,27 @@ LATERAL (VALUES ('observed_at', a), ('temperature_c', b), ('humidity_pct', c2),
 """
 
 
+def load_landed_documents(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:
+    """Replay the daily load over all landed JSON documents, and return the readings table.
+
+    The load at the end of a day takes each site's newest document of those that
+    had landed by then, so one that a newer document overtook on the day it
+    landed is never loaded.  A day on which nothing landed would load the same
+    documents again and is passed over.  Only the chosen documents are read.
+    """
+    names = landed_names(spark, landing_dir).checkpoint()
+    days = sorted(r["landed_on"] for r in names.select("landed_on").distinct().collect())
+    if not days:
+        raise FileNotFoundError(f"no weather document in {landing_dir}")
+    documents = landed_documents(spark, landing_dir, w.SNAPSHOT_SCHEMA)
+    for day in days:
+        newest = names.where(F.col("landed_on") <= F.lit(day)).groupBy(w.site_of().alias("site")).agg(F.max("file_name").alias("file_name"))
+        chosen = documents.join(newest.select("file_name"), "file_name", "left_semi")
+        loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        replace_by_source(w.flatten_snapshots(w.distinct_files(chosen), loaded_at=loaded_at), table_path)
+    return spark.read.parquet(table_path).select(*w.READING_COLUMNS)
+
+
 def load_latest_landed_documents(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:
     """Daily batch over landed JSON snapshot files: each site's newest file,
     flattened and loaded into the readings table as ``load_latest_snapshots`` does."""

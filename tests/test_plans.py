@@ -11,7 +11,7 @@ from emporium.jobs import analytics, ingest, quality, warehouse, weather
 # Jobs that write tables or files are exercised elsewhere; these only read.
 WRITERS = {
     "build_star_schema", "gated_build", "answer_business_questions", "run_model_tests", "model_test_report", "star_contract_report", "compare_star_builds",
-    "load_latest_weather_snapshot", "load_latest_snapshots", "load_latest_landed_documents", "star_dimensions",
+    "load_latest_weather_snapshot", "load_latest_snapshots", "load_latest_landed_documents", "load_landed_documents", "star_dimensions",
 }
 
 # Windows without a partition key that run over small aggregated inputs: the

@@ -163,3 +163,21 @@ def test_daily_load_from_landed_documents(spark, scratch):
     rows = load_latest_landed_documents(spark, landing, os.path.join(scratch, "readings")).collect()
     assert {r["_source_file"] for r in rows} == {"weather_s_20180102T000000Z.json"}
     assert sorted(r["temperature_c"] for r in rows) == [2.0, 3.0]
+
+
+def test_documents_overtaken_on_the_day_they_landed_are_never_loaded(spark, scratch):
+    from emporium.jobs.weather import load_landed_documents
+
+    # Sites, names and readings are made up for the test.
+    hourly = '{"time": ["2018-01-01T00:00", "2018-01-01T01:00"], "temperature_2m": [1.5, null], "relative_humidity_2m": [50, 51], "precipitation": [0, 0]}'
+    landed = [("2018-01-01", "weather_a_20180101T00Z.json"), ("2018-01-01", "weather_a_20180101T06Z.json"), ("2018-01-03", "weather_a_20180103T00Z.json"),
+              ("2018-01-04", "weather_a_20180102T00Z.json"), ("2018-01-04", "weather_b_1_20180101T00Z.json")]
+    folder = os.path.join(scratch, "landed")
+    rows = [(f'{{"latitude": 1.0, "longitude": 2.0,\n "timezone": "UTC", "hourly": {hourly}}}', *x) for x in landed]
+    spark.createDataFrame(rows, "value string, landed_on string, file_name string").write.partitionBy("landed_on", "file_name").text(folder)
+    for _ in range(2):
+        found = load_landed_documents(spark, folder, os.path.join(scratch, "readings")).collect()
+        assert sorted((r["_source_file"], r["temperature_c"] is None) for r in found) == [(landed[k][1], x) for k in (1, 2, 4) for x in (False, True)]
+    spark.createDataFrame([('{"latitude": "north"', "2018-01-05", "weather_c_1.json")], "value string, landed_on string, file_name string").write.mode("append").partitionBy("landed_on", "file_name").text(folder)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_landed_documents(spark, folder, os.path.join(scratch, "readings"))
