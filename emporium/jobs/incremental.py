@@ -18,41 +18,51 @@ APPLIED_SCHEMA = "customer_id string, _row long, run string"
 
 
 def customer_dim_incremental(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Maintain the customer dimension by monthly upserts of new orders.
-
-    ``state_dir`` keeps the dimension and the orders applied so far.  Each
-    run applies only orders that it has not seen, whatever their month, so
-    existing keys never change and a run without new orders changes nothing.
-    A run counts once its line in ``runs`` is written; one that breaks off
-    before leaves no trace in the results.  Without ``state_dir`` the
-    dimension is built from nothing in a new folder.
+    """Maintain the customer dimension by upserts of new orders, one purchase month after another.
+
+    ``state_dir`` keeps the dimension and the orders applied so far.  Only
+    orders that it has not seen are applied, whatever their month, so existing
+    keys never change and a run without new orders changes nothing.  An upsert
+    counts once its line in ``runs`` is written; one that breaks off before
+    leaves no trace in the results.  Without ``state_dir`` the dimension is
+    built in a new folder.
     """
     root = state_dir or scratch_path(spark, "customer-dimension")
-    runs_path, orders_path = os.path.join(root, "runs"), os.path.join(root, "orders")
     t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
     rows = customer_candidates(t["shop_orders"], t["buyers"])
     rows = rows.withColumn("_row", F.xxhash64(*rows.columns))
     dim, number = None, 0
+    runs_path = os.path.join(root, "runs")
     if path_exists(spark, runs_path):
         runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path)
         last = runs.orderBy(F.desc("number")).first()
         if last:
             dim, number = spark.read.parquet(os.path.join(root, "dim", last["run"])), last["number"]
-            applied = spark.read.schema(APPLIED_SCHEMA).parquet(orders_path).join(runs, "run", "left_semi")
+            applied = spark.read.schema(APPLIED_SCHEMA).parquet(os.path.join(root, "orders")).join(runs, "run", "left_semi")
             rows = rows.join(applied, ["customer_id", "_row"], "left_anti")
 
-    run = uuid.uuid4().hex
-    new_path = os.path.join(orders_path, f"run={run}")
-    rows.write.parquet(new_path)
-    new = spark.read.schema(rows.schema).parquet(new_path)
-    if dim is None or not new.isEmpty():
-        dim_path = os.path.join(root, "dim", run)
-        upsert_customers(dim, new).write.parquet(dim_path)
-        spark.createDataFrame([(number + 1, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(runs_path)
-        dim = spark.read.parquet(dim_path)
+    arrived_path = scratch_path(spark, "monthly-orders")
+    month = F.coalesce(F.date_format("_purchased_at", "yyyy-MM"), F.lit("undated"))  # sorts last
+    rows.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(arrived_path)
+    arrived = spark.read.schema(f"{rows.schema.simpleString()[7:-1].replace(':', ' ')}, month string").parquet(arrived_path)
+    for batch in sorted(r["month"] for r in arrived.select("month").distinct().collect()):
+        number += 1
+        dim = _upserted(spark, root, dim, arrived.where(F.col("month") == batch).drop("month"), number)
+    if dim is None:
+        dim = upsert_customers(None, rows)
     return dim.select(*DIM_COLUMNS)
 
 
+def _upserted(spark: SparkSession, root: str, dim: DataFrame | None, orders: DataFrame, number: int) -> DataFrame:
+    """The stored dimension after one batch of new orders."""
+    run = uuid.uuid4().hex
+    orders.write.parquet(os.path.join(root, "orders", f"run={run}"))
+    path = os.path.join(root, "dim", run)
+    upsert_customers(dim, orders).write.parquet(path)
+    spark.createDataFrame([(number, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "runs"))
+    return spark.read.parquet(path)
+
+
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer dimension with one row for each stay of a person at a place."""
     t = read_exports(spark, source_dir, ["shop_orders", "buyers"])

@@ -28,7 +28,7 @@ def test_late_orders_leave_keys_alone_and_reruns_change_nothing(spark, scratch):
     assert _run(spark, scratch, state, orders) == first
     runs = spark.read.parquet(os.path.join(state, "runs")).count()
     assert _run(spark, scratch, state, orders) == first
-    assert spark.read.parquet(os.path.join(state, "runs")).count() == runs == 1
+    assert spark.read.parquet(os.path.join(state, "runs")).count() == runs == 2  # one for each month
 
     orders += [(3, "abe", "west", "2017-01-05 10:00:00"), (4, "amy", "old", "2017-01-01 10:00:00"), (5, "zed", "east", "2017-04-01 10:00:00")]
     assert _run(spark, scratch, state, orders) == {"zed": (1, "east"), "amy": (2, "south"), "abe": (3, "west")}
