@@ -341,11 +341,11 @@ def compare_builds(a: dict[str, DataFrame], b: dict[str, DataFrame]) -> DataFram
     means the builds agree.
     """
     ka, kb = with_business_keys(a), with_business_keys(b)
-    parts = []
-    for name in STAR_TABLES:
+
+    def differences(name: str) -> DataFrame:
         cols = sorted(ka[name].columns)
         diff = table_diff(ka[name].select(*cols), kb[name].select(*cols), keep_duplicates=True)
-        parts.append(
-            diff.select(F.lit(name).alias("table_name"), "side", F.to_json(F.struct(*cols)).alias("row"))
-        )
-    return q.stack_counts(parts)
+        return diff.select(F.lit(name).alias("table_name"), "side", F.to_json(F.struct(*cols)).alias("row"))
+
+    found = run_together({name: (lambda name=name: differences(name)) for name in STAR_TABLES})
+    return q.stack_counts([found[name] for name in STAR_TABLES])

@@ -6,38 +6,86 @@ import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions import null_csv_tokens
 from emporium.session import matching_paths
-from emporium.sources.lineage import with_lineage
+from emporium.sources.lineage import source_file_name
 
 _BOM = "﻿"
 
 
-def csv_raw_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read UTF-8 CSV with a header, keeping every column as text.
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of UTF-8 CSV files as written: ``file``, ``is_header`` and ``record``.
 
-    Quoted fields may hold commas, doubled quotes and newlines, so records
-    are parsed in multi-line mode (a multi-line file is read by one task;
-    pass ``multi_line=False`` for files known to be single-line, which Spark
-    can split).  Leading zeros and spaces are kept; an empty field or a
-    standard CSV null token becomes NULL.  A byte-order mark before the
-    header is dropped.
+    A newline ends a record unless it stands inside quotes, so where a record
+    starts depends on all quotes before it in the file.  The files are still
+    read in blocks by many tasks: each block finds out how its lines stand to
+    its own start, the number of quotes of all earlier blocks (one row for
+    each block) tells whether it starts inside quotes, and only the lines of
+    records that span several lines are brought together.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("mode", "FAILFAST")
-        .csv(path)
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
+    )
+    in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lines = lines.withColumn("quoted", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+
+    place = F.struct("block", "line")
+    blocks = lines.groupBy("file", "block").agg(
+        (F.sum("quotes") % 2).alias("odd"),
+        F.max(F.when(F.col("quoted") == 0, place)).alias("last_if_outside"),
+        F.max(F.when(F.col("quoted") == 1, place)).alias("last_if_inside"),
+        F.min(F.when(~_blank("value"), place)).alias("header"),
     )
-    names = [c.lstrip(_BOM) for c in df.columns]
-    return df.select(*[null_csv_tokens(F.col(f"`{old}`")).alias(new) for old, new in zip(df.columns, names)])
+    by_file = Window.partitionBy("file").orderBy("block")
+    earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("inside", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    last_start = F.when(F.col("inside") == 0, F.col("last_if_outside")).otherwise(F.col("last_if_inside"))
+    blocks = blocks.withColumn("last_start", last_start).select(
+        "file", "block", "inside",
+        F.last("last_start", ignorenulls=True).over(earlier).alias("open_record"),
+        F.min("header").over(Window.partitionBy("file")).alias("header"),
+    )
+
+    starts = F.col("quoted") == F.col("inside")
+    placed = lines.join(blocks, ["file", "block"]).withColumn("starts", starts)
+    single = F.col("starts") & (F.col("quotes") % 2 == 0)
+    whole = placed.where(single & ~_blank("value")).select("file", (place == F.col("header")).alias("is_header"), F.col("value").alias("record"))
+    start = F.coalesce(F.last(F.when(F.col("starts"), place), ignorenulls=True).over(in_block), F.col("open_record"))
+    parts = placed.withColumn("start", start).where(~single).groupBy("file", "start", "header").agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
+    joined = parts.select("file", (F.col("start") == F.col("header")).alias("is_header"), F.array_join("parts.value", "\n").alias("record"))
+    return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
+
+
+def _blank(line: str) -> Column:
+    return F.col(line).isin("", "\r")
+
+
+def csv_raw_scan(spark: SparkSession, path: str, file_col: str | None = None) -> DataFrame:
+    """Read UTF-8 CSV with a header, keeping every column as text.
+
+    Quoted fields may hold commas, doubled quotes and newlines; large files
+    are split over tasks all the same.  Leading zeros and spaces are kept; an
+    empty field or a standard CSV null token becomes NULL.  A byte-order mark
+    before the header is dropped, and so are empty lines between records.  A
+    record with more or fewer fields than the header fails the read.
+    ``file_col`` names a column for the base name of each record's file.
+    """
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "mode": "FAILFAST", "maxCharsPerColumn": "-1"}
+    header = spark.read.options(**options, header=True, inferSchema=False, encoding="UTF-8").csv(path).columns
+    names = [c.lstrip(_BOM) for c in header]
+    if not names:
+        return spark.createDataFrame([], f"`{file_col}` string" if file_col else "")
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    parsed = csv_records(spark, path).where(~F.col("is_header")).select("file", F.from_csv("record", fields, options).alias("r"))
+    columns = [null_csv_tokens(F.col(f"r.c{i}")).alias(name) for i, name in enumerate(names)]
+    return parsed.select(*columns, *([source_file_name("file").alias(file_col)] if file_col else []))
 
 
 def staging_table_name(file_name: str, prefix: str = "") -> str:
@@ -48,14 +96,14 @@ def staging_table_name(file_name: str, prefix: str = "") -> str:
 
 
 def stage_directory(
-    spark: SparkSession, src: str, dest: str, prefix: str = "", multi_line: bool = True, max_parallel: int = 8
+    spark: SparkSession, src: str, dest: str, prefix: str = "", max_parallel: int = 8
 ) -> DataFrame:
     """Stage every CSV file of ``src`` as an all-text Parquet table under ``dest``.
 
     Each table is replaced in full and carries ``_source_file``; its row
     count is observed while it is written.  The files are independent, so
-    their jobs are submitted together and run side by side (a multi-line
-    file is parsed by one task).  Returns one row per file: ``table_name``
+    their jobs are submitted together and run side by side, and a large file
+    is split over many tasks.  Returns one row per file: ``table_name``
     and ``rows``, which is 0 for an empty file.  A folder without CSV files
     is an error, and so are two files that would make the same table.
     """
@@ -71,7 +119,7 @@ def stage_directory(
     def stage(i: int, path: str) -> tuple[str, int]:
         name = staging_table_name(os.path.basename(path), prefix)
         counted = Observation(f"rows_{i}")
-        table = with_lineage(csv_raw_scan(spark, path, multi_line)).observe(counted, F.count(F.lit(1)).alias("rows"))
+        table = csv_raw_scan(spark, path, "_source_file").observe(counted, F.count(F.lit(1)).alias("rows"))
         table.write.mode("overwrite").parquet(os.path.join(dest, name))
         return name, int(counted.get["rows"])
 

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def source_file_name() -> Column:
-    """Base name of the file a row was read from (decoded from the file URI).
+def source_file_name(path: str = "_metadata.file_path") -> Column:
+    """Base name of the file a row was read from (decoded from the file URI in ``path``).
 
     A plus sign stands for itself there, though decoding would make it a space.
     """
-    return F.regexp_extract(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), r"([^/]+)$", 1)
+    return F.regexp_extract(F.url_decode(F.replace(F.col(path), F.lit("+"), F.lit("%2B"))), r"([^/]+)$", 1)
 
 
 def with_lineage(df: DataFrame, loaded_at: _dt.datetime | None = None, file_col: str = "_source_file") -> DataFrame:

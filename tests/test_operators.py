@@ -78,3 +78,15 @@ def test_resolve_keys_and_star_join(spark):
     assert [tuple(r) for r in keyed.select("order_id", "product_key").collect()] == [("o1", 10)]
     joined = star_join(keyed, [(products, "product_key", ["category"])], dim_date(spark, "2017-01-01", "2017-01-31"), calendar_columns=["day_name"])
     assert [tuple(r) for r in joined.select("order_id", "category", "day_name").collect()] == [("o1", "toys", "Monday")]
+
+
+def test_table_diff_finds_planted_differences_and_multiplicities(spark):
+    from emporium.operators.diff import differing_buckets
+
+    a = spark.range(5000).selectExpr("id", "if(id % 7 = 0, null, cast(id as string)) AS v", "id / 3 AS x")
+    b = a.where("id <> 17").repartition(5).unionByName(a.where("id = 20")).unionByName(a.where("id = 21").withColumn("v", F.lit("new")))
+    assert differing_buckets(a, a.repartition(3)) == []
+    assert table_diff(a, a.repartition(3), keep_duplicates=True).count() == 0
+    assert sorted((r["id"], r["v"], r["side"]) for r in table_diff(a, b, keep_duplicates=True).collect()) == [(17, "17", "left_only"), (20, "20", "right_only"), (21, "new", "right_only")]
+    assert sorted((r["id"], r["side"]) for r in table_diff(a, b).collect()) == [(17, "left_only"), (21, "right_only")]
+    assert table_diff(a, a.limit(0)).count() == 5000

@@ -149,3 +149,40 @@ def test_staging_counts_empty_files_and_refuses_clashing_names(spark, scratch):
         f.write("x\n2\n")
     with pytest.raises(ValueError, match="a.csv and .*a_dataset.csv"):
         stage_directory(spark, src, os.path.join(scratch, "again"))
+
+
+def test_one_quoted_file_is_split_over_many_tasks(spark, scratch):
+    import csv
+    import random
+
+    from emporium.sources.csv import csv_records
+
+    rng = random.Random(7)
+    words = ["plain", 'say "hi"', "two\nlines", "\n", '"', "a,b", "cr\r\nlf", " 007 ", "\n\n\nx", "é" * 50]
+    want = [(str(i), "".join(rng.choices(words, k=rng.randint(1, 6)))) for i in range(800)]
+    path = os.path.join(scratch, "big.csv")
+    with open(path, "w", encoding="utf-8-sig", newline="") as f:
+        out = csv.writer(f, lineterminator="\r\n")
+        out.writerow(["id", "two\nline name"])
+        out.writerows(want)
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    try:
+        for size in ("97", "1000", before):
+            spark.conf.set(key, size)
+            got = csv_raw_scan(spark, path, "source")
+            assert got.columns == ["id", "two\nline name", "source"]
+            assert sorted((int(r[0]), r[1]) for r in got.collect()) == sorted((int(i), v) for i, v in want)
+        spark.conf.set(key, "1000")
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+        assert csv_records(spark, path).where("is_header").count() == 1
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_a_record_with_too_few_fields_fails_the_read(spark, scratch):
+    path = os.path.join(scratch, "short.csv")
+    with open(path, "w") as f:
+        f.write("a,b\n1,2\n3\n")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        csv_raw_scan(spark, path).collect()
