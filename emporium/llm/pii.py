@@ -9,8 +9,8 @@ the value's information it discloses, as counted over the whole corpus:
     log(P(value | term) / P(value)) / log(1 / P(value))
 
 which is 1 if the term occurs only with the value and 0 if it says nothing
-about it.  Terms over a threshold are marked as well, in the texts that hold
-the value.  All steps are DataFrame operations on built-in functions.
+about it.  Terms over a threshold are marked as well, in every text that holds
+them: one that keeps such a term in clear would still give the value away.  All steps are DataFrame operations on built-in functions.
 """
 
 from __future__ import annotations
@@ -86,7 +86,7 @@ def base_spans(text: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.lower(text), NOT_WORD), lambda w: (F.length(w) > 2) & ~w.rlike("^[0-9]+$")))
+    return F.array_distinct(F.filter(F.split(F.lower(text), NOT_WORD), lambda w: F.length(w) > 2))
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """``id``, ``mark`` and ``terms``: the words of a text (id, mark, text) that reveal a value in it."""
+    """``term``: each word, or number, of the texts (id, mark, text) that reveals a value."""
     text = F.col("text")
     spans = docs.select("id", "mark", "text", F.explode(base_spans(text)).alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
@@ -113,8 +113,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     counts = docs.select(F.explode(terms(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("term_texts"))
     total = F.lit(float(docs.count()))
     disclosed = F.log(F.col("both") * total / (F.col("term_texts") * F.col("value_texts"))) / F.log((total + 1) / F.col("value_texts"))
-    telling = weighed.join(counts, "term").where(disclosed >= DISCLOSED).select("value", "term")
-    return pairs.select("id", "mark", "value").distinct().join(telling, "value").groupBy("id", "mark").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    return weighed.join(counts, "term").where(disclosed >= DISCLOSED).select("term").distinct()
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -122,17 +121,20 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Places are code points from 0, ends exclusive.  Spans of different kinds
     may overlap.  Besides the kinds of ``PATTERNS`` there is ``term``, for
-    words that disclose a value of the same text.  A null text has no spans.
-    Rows that repeat an id are each judged by their own text.
+    words that disclose a value of this or another text.  A null text has no
+    spans.  Rows that repeat an id are each judged by their own text.  A column
+    of ``docs`` that is named ``pii_spans`` already is replaced.
     """
-    id_, text = F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))
-    keyed = docs.withColumns({"_pii_mark": F.xxhash64(id_, text)})
-    # A small table, which Spark broadcasts if it is under its threshold, and shuffles otherwise.
-    telling = _stored(disclosing_terms(keyed.select(F.xxhash64(id_).alias("id"), F.col("_pii_mark").alias("mark"), text.alias("text"))), "disclosing-terms")
-    joined = keyed.join(telling.select(F.col("mark").alias("_pii_mark"), F.col("terms").alias("_pii_terms")), "_pii_mark", "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("_pii_terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    added = F.when(F.col("_pii_terms").isNotNull(), matches(text, pattern, TERM, len(PATTERNS))).otherwise(F.array().cast(f"array<{SPAN}>"))
-    return joined.select(*[docs[c] for c in docs.columns], F.array_sort(F.concat(base_spans(text), added)).alias("pii_spans"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    keyed = docs.drop("pii_spans").select(F.struct("*").alias("row"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("mark"))
+    texts = docs.select(F.xxhash64(F.col(id_col)).alias("id"), F.xxhash64(F.col(id_col), text).alias("mark"), text.alias("text"))
+    # Small tables, which Spark broadcasts if they are under its threshold, and shuffles otherwise.
+    telling = _stored(disclosing_terms(texts), "disclosing-terms")
+    held = texts.select("mark", F.explode(terms(F.col("text"))).alias("term")).join(telling, "term").groupBy("mark").agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    joined = keyed.join(_stored(held, "texts-with-terms"), "mark", "left")
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    added = F.when(F.col("terms").isNotNull(), matches(F.col("text"), pattern, TERM, len(PATTERNS))).otherwise(F.array().cast(f"array<{SPAN}>"))
+    return joined.select("row.*", F.array_sort(F.concat(base_spans(F.col("text")), added)).alias("pii_spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -167,7 +167,8 @@ def test_piece_ids_decode(docs, texts, none):
 
 
 def test_personal_data(spark, none):
-    texts = ["a@b.c_d@e.f 😀 x@y.z", "1.2.3.4.5.6.7.8 256.1.1.1", "+1 (555) 123-4567. +12", None, "", "a.b" * 20_000 + "@", "1 " * 20_000, "4111 1111-1111 1111 4111111111111112"]
+    texts = ["a@b.c_d@e.f 😀 x@y.z", "1.2.3.4.5.6.7.8 256.1.1.1", "+1 (555) 123-4567. +12", None, "", "a.b" * 20_000 + "@", "1 " * 20_000, "4111 1111-1111 1111, 4111111111111112 4111111111111111"]
+    texts[7] += ", 4111111111111112"  # a wrong check digit; two numbers with only a space between them are one match
     texts += [f"t{i} zanzibar x{i} mail joe@corp.example thing{i} q{i}" for i in range(5)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"]) for s in r["pii_spans"]] for r in pii.find_personal_data(rows).collect()}
@@ -175,7 +176,7 @@ def test_personal_data(spark, none):
     assert spans[1] == [("ip", 0, 7), ("ip", 8, 15)]
     assert spans[2] == [("phone", 0, 17)]
     assert not any(spans[i] for i in (3, 4, 5, 6))
-    assert spans[7] == [("card", 0, 19)] or not spans[7]
+    assert spans[7] == [("card", 0, 19)]  # not the 32 digits in a row, nor the wrong check digit
     assert ("term", 3, 11) in spans[9]  # it stands by one address only
     clean = pii.find_personal_data(rows.where("doc_id in (0, 4)")).select(pii.redacted(F.col("text"), F.col("pii_spans")).alias("text"), "doc_id")
     assert {r["doc_id"]: r["text"] for r in clean.collect()} == {0: "[EMAIL][EMAIL] 😀 [EMAIL]", 4: ""}
