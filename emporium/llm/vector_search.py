@@ -86,8 +86,13 @@ def nearest_leaves(trees: list[Tree], vector: np.ndarray, visited: int = VISITED
 
 
 def _matrix(column: pa.Array | pd.Series) -> np.ndarray:
+    """The vectors in rows, each scaled by a power of two so that no square leaves the range of doubles.
+
+    Such a factor changes neither a cosine nor its rounding.
+    """
     rows = column.to_numpy(zero_copy_only=False) if isinstance(column, pa.Array) else column.to_numpy()
-    return np.stack(rows).astype(np.float64)
+    vectors = np.stack(rows).astype(np.float64)
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
