@@ -157,7 +157,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, id_col: str
         if len(asked) and len(held):
             vectors, first = _matrix(held["vector"]), np.array([ids[0] for ids in held["ids"]])
             norms = np.linalg.norm(vectors, axis=1)
-            for query, vector in zip(asked["query_id"], asked["vector"]):
+            for query, vector in zip(asked["query_id"], _matrix(asked["vector"])):
                 scores = (vectors * vector).sum(axis=1) / (norms * np.linalg.norm(vector))
                 for i in np.lexsort((first, -scores))[: count + 1]:
                     out += [(query, vec, scores[i]) for vec in held["ids"].iloc[i] if vec != query]
