@@ -22,6 +22,7 @@ from emporium.plans import quality as q
 from emporium.plans import star
 from emporium.plans import warehouse as wh
 from emporium.plans.answers import business_answers
+from emporium.plans.publishing import PublishedStar, table_paths
 from emporium.session import shared_root
 from emporium.sources import read_exports
 
@@ -188,13 +189,13 @@ def gated_build(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     under the shared checkpoint location), then runs the gate: unique order
     ids, unique item grain, item count and exact price total, payment count.
     Any failed check raises with both numbers of every failed check and
-    leaves the published tables untouched.  A passing build replaces the six
-    tables of the ``dw`` namespace.
+    leaves the published star untouched.  A passing build becomes the one that
+    ``PublishedStar`` and the ``dw`` namespace show.
     """
     build_root = _run_folder(spark, "warehouse", warehouse_dir)
     staged = read_exports(spark, source_dir)
-    built = wh.build_star(spark, staged, build_root)
-    q.quality_gate(wh.gate_summary(staged, built))
+    wh.build_star(spark, staged, build_root)
+    PublishedStar(spark, os.path.dirname(os.path.dirname(build_root))).publish(staged, table_paths(build_root))
     wh.publish_star(spark, build_root, "dw")
     return build_root
 

@@ -10,6 +10,7 @@ rule violations over the built tables.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,23 +120,29 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
 
 
 def publish_star(spark: SparkSession, root: str, namespace: str = "dw") -> None:
-    """Point the catalog's star tables at the build stored under ``root``.
+    """Point the catalog's star at the build stored under ``root``.
 
-    Called only after a build passed its gate, so readers of the catalog
-    tables never see an unchecked build.  Creates the namespace if missing,
-    registers each table with its declared columns (facts with their month
-    partitions) and refreshes statistics for the optimizer.
+    Called only after a build passed its gate.  The build's tables are
+    registered under names of their own, with declared columns, month
+    partitions and statistics for the optimizer; then each view of the star
+    is replaced, so that readers of the catalog always find every table.
+    Creates the namespace if missing.
     """
     ensure_namespace(spark, namespace)
+    run = re.sub(r"\W", "_", os.path.basename(os.path.normpath(root)))
+
+    def table(name: str) -> str:
+        return f"`{namespace}`.`{name}__{run}`"
+
     for name in STAR_TABLES:
-        table = f"`{namespace}`.`{name}`"
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored_schema(name).fields)
         partitioned = f" PARTITIONED BY ({LAYOUT_COLUMN})" if name in FACTS else ""
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet{partitioned} LOCATION '{os.path.join(root, name)}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table(name)} ({columns}) USING parquet{partitioned} LOCATION '{os.path.join(root, name)}'")
         if name in FACTS:
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        spark.sql(f"ANALYZE TABLE {table} COMPUTE STATISTICS")
+            spark.sql(f"ALTER TABLE {table(name)} RECOVER PARTITIONS")
+        spark.sql(f"ANALYZE TABLE {table(name)} COMPUTE STATISTICS")
+    for name in STAR_TABLES:
+        spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS SELECT * FROM {table(name)}")
 
 
 def stored_schema(name: str) -> StructType:
@@ -151,13 +158,13 @@ def read_star(spark: SparkSession, root: str, with_layout: bool = False) -> dict
     column, so filters on it prune whole months.  Reading with the declared
     schema also works for a fact with no rows, whose folder holds no files.
     """
-    def columns(name: str) -> list[str]:
-        return stored_schema(name).fieldNames() if with_layout else STAR_SCHEMAS[name].fieldNames()
+    return {name: read_table(spark, name, os.path.join(root, name), with_layout) for name in STAR_TABLES}
 
-    return {
-        name: spark.read.schema(stored_schema(name)).parquet(os.path.join(root, name)).select(*columns(name))
-        for name in STAR_TABLES
-    }
+
+def read_table(spark: SparkSession, name: str, path: str, with_layout: bool = False) -> DataFrame:
+    """One star table stored at ``path``, with its declared columns."""
+    columns = stored_schema(name) if with_layout else STAR_SCHEMAS[name]
+    return spark.read.schema(stored_schema(name)).parquet(path).select(*columns.fieldNames())
 
 
 def gate_summary(staged: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
