@@ -13,7 +13,7 @@ from emporium.plans import quality as q
 from emporium.plans import weather as w
 from emporium.session import shared_root
 from emporium.sources.exports import read_export
-from emporium.sources.sinks import replace_by_source
+from emporium.sources.source_table import SourceTable
 from emporium.sources.snapshots import json_document_scan, landed_documents, landed_names
 
 log = logging.getLogger(__name__)
@@ -57,8 +57,7 @@ def forecast_error_by_lead_day(spark: SparkSession, source_dir: str) -> DataFram
 def load_latest_snapshots(spark: SparkSession, snapshots: DataFrame, table_path: str) -> DataFrame:
     """Load each site's newest snapshot into the readings table, idempotently.
 
-    The readings table is partitioned by source file; loading a file again
-    replaces only that file's rows.  ``_loaded_at`` is stamped once for the
+    Loading a file again replaces only that file's rows.  ``_loaded_at`` is stamped once for the
     load.  No snapshot at all is an error.  Null counts per column are
     logged.  Returns the loaded files' readings as stored.
     """
@@ -67,9 +66,9 @@ def load_latest_snapshots(spark: SparkSession, snapshots: DataFrame, table_path:
         raise FileNotFoundError("no weather snapshot has landed")
     loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     readings = w.flatten_snapshots(newest, loaded_at=loaded_at)
-    replace_by_source(readings, table_path)
-    # The semi join prunes the table to the loaded files' partitions when it runs.
-    stored = spark.read.parquet(table_path).join(newest.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi")
+    table = SourceTable(spark, table_path)
+    table.replace(readings)
+    stored = table.read().join(newest.select(F.col("file_name").alias("_source_file")), "_source_file", "left_semi")
     for r in q.null_profile(stored, list(w.READING_COLUMNS)).collect():
         log.info("readings %s: %d of %d missing", r["column_name"], r["missing"], r["rows"])
     return stored.select(*w.READING_COLUMNS)
@@ -140,13 +139,14 @@ def load_landed_documents(spark: SparkSession, landing_dir: str, table_path: str
     days = sorted(r["landed_on"] for r in names.select("landed_on").distinct().collect())
     if not days:
         raise FileNotFoundError(f"no weather document in {landing_dir}")
+    table = SourceTable(spark, table_path)
     documents = landed_documents(spark, landing_dir, w.SNAPSHOT_SCHEMA)
     for day in days:
         newest = names.where(F.col("landed_on") <= F.lit(day)).groupBy(w.site_of().alias("site")).agg(F.max("file_name").alias("file_name"))
         chosen = documents.join(newest.select("file_name"), "file_name", "left_semi")
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        replace_by_source(w.flatten_snapshots(w.distinct_files(chosen), loaded_at=loaded_at), table_path)
-    return spark.read.parquet(table_path).select(*w.READING_COLUMNS)
+        table.replace(w.flatten_snapshots(w.distinct_files(chosen), loaded_at=loaded_at))
+    return table.read().select(*w.READING_COLUMNS)
 
 
 def load_latest_landed_documents(spark: SparkSession, landing_dir: str, table_path: str) -> DataFrame:

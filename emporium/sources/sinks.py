@@ -1,4 +1,4 @@
-"""Table writes: full refreshes, idempotent replacement by source file, inserts."""
+"""Table writes: full refreshes, the layout of facts, inserts."""
 
 from __future__ import annotations
 
@@ -67,25 +67,9 @@ def write_fact_layout(
     full_refresh(laid_out, path, partition_by=[layout_col], sort_within=[layout_col, *sort_by])
 
 
-def replace_by_source(df: DataFrame, path: str, source_col: str = "_source_file") -> None:
-    """Idempotent append: rows of the files in ``df`` replace earlier rows of
-    the same files, and rows of other files stay.
-
-    The table is partitioned by source file and written with dynamic
-    partition overwrite, so only the partitions present in ``df`` are
-    replaced.  The table is created on first use.
-    """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(source_col)
-        .parquet(path)
-    )
-
-
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose keys are not yet in ``target`` (one per key), ready to append."""
     return rows.dropDuplicates(list(keys)).join(target.select(*keys), list(keys), "left_anti")
 
 
-__all__ = ["ensure_namespace", "full_refresh", "write_fact_layout", "replace_by_source", "insert_if_absent"]
+__all__ = ["ensure_namespace", "full_refresh", "write_fact_layout", "insert_if_absent"]

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emporium.plans import weather as w
 from emporium.session import path_exists
 from emporium.sources.lineage import source_file_name
-from emporium.sources.sinks import replace_by_source
+from emporium.sources.source_table import SourceTable
 
 DAY_COLUMN = "observed_day"
 
@@ -53,13 +53,13 @@ def ingest_snapshots(
     """Flatten every newly landed snapshot into the readings table.
 
     Late files are loaded like any other.  Each batch is stamped with one
-    ``_loaded_at`` and replaces the rows of its own files only (the table is
-    partitioned by source file), so reprocessing a file never duplicates it.
+    ``_loaded_at`` and replaces the rows of its own files only, so
+    reprocessing a file never duplicates it.  Read the table with ``SourceTable``.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         stamp = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        replace_by_source(w.flatten_snapshots(w.distinct_files(batch), loaded_at=stamp), table_path)
+        SourceTable(spark, table_path).replace(w.flatten_snapshots(w.distinct_files(batch), loaded_at=stamp))
 
     return _start(snapshot_stream(spark, landing_dir, max_files_per_trigger), load, checkpoint_dir, available_now)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from emporium.plans import weather as w
 from emporium.plans.incremental import customer_candidates, upsert_customers
 from emporium.plans import dimensions as dims
+from emporium.sources.source_table import SourceTable
 from emporium.streaming import daily_sales_stream, ingest_snapshots, upsert_latest
 from emporium.streaming.sales import daily_totals
 from tests.staged import order, staged
@@ -79,7 +80,7 @@ def test_streams_resume_and_late_older_files_do_not_overwrite(spark, scratch):
     _land(landing, "weather_s_20180101T000000Z.json", _doc(hours + ["2018-01-01T02:00"], [10.0, 11.0, 12.0]), 2_000_000)
     ingest_snapshots(spark, landing, table_all, ckpt_a, max_files_per_trigger=1).awaitTermination()
     upsert_latest(spark, landing, table_latest, ckpt_b, max_files_per_trigger=1).awaitTermination()
-    stored = spark.read.parquet(table_all)
+    stored = SourceTable(spark, table_all).read()
     assert stored.count() == 5
     assert stored.select("_source_file").distinct().count() == 2
     latest = {r["observed_at"].hour: (r["temperature_c"], r["_source_file"]) for r in spark.read.parquet(table_latest).collect()}
@@ -141,13 +142,13 @@ def test_daily_load_is_idempotent_and_keeps_other_files(spark, scratch):
     got = load_latest_snapshots(spark, first, table).count()
     again = load_latest_snapshots(spark, first.unionByName(first), table).count()
     assert got == again == 3
-    assert spark.read.parquet(table).count() == 3
+    assert SourceTable(spark, table).read().count() == 3
     newer = first.unionByName(_snap(spark, [
         ("weather_a_20180102T000000Z.json", 1.0, 2.0, _hourly(["2018-01-01T01:00", "2018-01-01T02:00"], [2.5, 3.0])),
     ]))
     loaded = {r["_source_file"] for r in load_latest_snapshots(spark, newer, table).collect()}
     assert loaded == {"weather_a_20180102T000000Z.json", "weather_b_20180101T000000Z.json"}
-    stored = spark.read.parquet(table)
+    stored = SourceTable(spark, table).read()
     assert stored.count() == 5
     assert stored.select("_loaded_at").distinct().count() >= 2
     with pytest.raises(FileNotFoundError):
