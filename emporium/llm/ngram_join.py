@@ -6,14 +6,17 @@ search: a linked text must occur in a minimum number of another's inverted
 lists.  It runs in three steps.
 
 1. Texts with equal sets form a class; only one member of each goes on.
-2. Each class is sketched by its 32 smallest shingle hashes, an even sample
-   of its set.  Of a linked pair's sketches at least 8 values are shared, but
-   for a chance of about 2e-12.  Classes that share fewer with all others
+2. Each class is sketched by its 64 smallest shingle hashes, an even sample
+   of its set.  Of a linked pair's sketches at least 26 values are shared, but
+   for a chance of about 1e-12.  Classes that share fewer with all others
    together have no partner; that is nearly the whole of a corpus.  The rest
-   fall into clusters that share sketch values.
+   fall into clusters.  As linked classes share 26 values, they still share one
+   when each leaves out its 25 most common ones, so a cluster is joined by rare
+   values only, and passages that many texts have join nothing.
 3. Within a cluster the full sets are indexed and searched with DivideSkip:
    short lists are merged and counted, long ones are only probed, by binary
-   search, for texts that the short ones brought up.
+   search, for texts that the short ones brought up.  Near copies that are found
+   beforehand stand in the lists as one, so they are not compared with each other.
 
 A cluster's texts go to one task only up to a fixed number of shingles; larger
 clusters are cut by set size, then into parts, of which each pair is a task.
@@ -25,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.graph import connected_components
@@ -35,12 +38,16 @@ from emporium.session import scratch_path
 SHINGLE_WORDS = 5
 #: Similarity as a percentage, so that the comparison is exact in integers.
 PERCENT = 80
-SKETCH = 32
-SHARED = 8
+SKETCH = 64
+SHARED = 26
 #: Shingles that one search task holds at once, as 64-bit values.
 TASK_SHINGLES = 4_000_000
 #: Weighs the short lists' merging against the long ones' probing.
 PROBE_WEIGHT = 0.0085
+#: A binary search takes about as long as merging so many entries of a list.
+PROBE_COST = 30
+#: Hashes under which near copies are looked for among neighbours.
+NEIGHBOURS = 4
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -88,59 +95,102 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) + np.repeat(start - before, length)
 
 
+class _Groups:
+    """Sets of positions that links have joined."""
+
+    def __init__(self, n: int):
+        self.root = list(range(n))
+
+    def find(self, i: int) -> int:
+        root = self.root
+        while root[i] != i:
+            root[i] = root[root[i]]
+            i = root[i]
+        return i
+
+    def join(self, i: int, j: int) -> None:
+        self.root[self.find(i)] = self.find(j)
+
+
+def _close_copies(values: np.ndarray, first: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Some of the links, found in linear time, and a number for each set's group.
+
+    Near copies mostly have the same smallest value under a new hash, so sets
+    are compared with their neighbour when sorted by it.
+    """
+    groups, links = _Groups(len(sizes)), []
+    for seed in range(1, 1 + NEIGHBOURS):
+        least = np.minimum.reduceat(mix(values.view(np.uint64) + np.uint64(seed)), first)
+        by_least = np.argsort(least, kind="stable")
+        same = np.flatnonzero(np.diff(least[by_least]) == 0)
+        for y, x in zip(by_least[same].tolist(), by_least[same + 1].tolist()):
+            if 100 * sizes[y] < percent * sizes[x] or groups.find(x) == groups.find(y):
+                continue
+            both = len(np.intersect1d(values[first[x] : first[x] + sizes[x]], values[first[y] : first[y] + sizes[y]], assume_unique=True))
+            if 100 * both >= percent * int(sizes[x] + sizes[y] - both):
+                groups.join(x, y)
+                links.append((x, y))
+    return links, np.unique([groups.find(i) for i in range(len(sizes))], return_inverse=True)[1]
+
+
 def linked(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that join all sets of at least ``percent`` similarity, as pairs of positions.
 
     A set is not compared with others that it is already joined to, so a
     group of n alike sets gives about n links and not n squared.
     """
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+    order = [i for i in sorted(range(len(sets)), key=lambda i: len(sets[i])) if len(sets[i])]
+    if not order:
+        return []
     sizes = np.array([len(sets[i]) for i in order])
-    total = len(order)
-    owner = np.repeat(np.arange(total), sizes)
-    values = np.concatenate([sets[i] for i in order]) if total else np.zeros(0, np.int64)
-    by_value = np.argsort(values, kind="stable")
-    fresh = np.diff(values[by_value], prepend=~values[by_value[:1]]) != 0
-    lists = np.cumsum(fresh) - 1  # inverted lists, each with its sets from small to large
-    starts = np.flatnonzero(fresh)
-    lengths = np.diff(starts, append=len(values))
-    members = owner[by_value]
-    postings = lists * total + members  # ascending, for binary search
-    list_of = np.empty(len(values), np.int64)
-    list_of[by_value] = lists
     first = np.cumsum(sizes) - sizes
-
-    root = list(range(total))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    links = []
-    for x in range(1, total):
-        own = list_of[first[x] : first[x] + sizes[x]]
-        own = own[lengths[own] > 1]
+    values = np.concatenate([sets[i] for i in order])
+    links, group = _close_copies(values, first, sizes, percent)
+
+    total = int(group.max()) + 1
+    list_of = np.unique(values, return_inverse=True)[1]
+    postings = np.unique(list_of * total + np.repeat(group, sizes))  # ascending, for binary search
+    lists, members = np.divmod(postings, total)  # inverted lists, each with the groups that have its value
+    lengths = np.bincount(lists)
+    starts = np.cumsum(lengths) - lengths
+    of_group = np.split(np.argsort(group, kind="stable"), np.cumsum(np.bincount(group))[:-1])  # each from small to large
+    own_value = np.zeros(len(lengths), bool)
+
+    joined = _Groups(total)
+    for x in range(1, len(order)):
+        whole = list_of[first[x] : first[x] + sizes[x]]
+        own = whole[lengths[whole] > 1]
         needed = -(-percent * int(sizes[x]) // 100)  # the union is no smaller than this set
-        if not needed or len(own) < needed:
+        if len(own) < needed:
             continue
         own = own[np.argsort(lengths[own], kind="stable")]
         skipped = min(needed - 1, int(needed / (PROBE_WEIGHT * np.log(lengths[own[-1]]) + 1)))
         short, long = own[: len(own) - skipped], own[len(own) - skipped :]
-        seen = members[ranges(starts[short], lengths[short])]
-        counts = np.bincount(seen[seen < x], minlength=1)
+        counts = np.bincount(members[ranges(starts[short], lengths[short])], minlength=total)
         found = np.flatnonzero(counts >= needed - skipped)
-        for y in found[np.argsort(-counts[found], kind="stable")].tolist():
-            if find(x) == find(y):
+        if lengths[long].sum() < PROBE_COST * len(long) * len(found):  # too many to probe for: merge the long lists as well
+            counts += np.bincount(members[ranges(starts[long], lengths[long])], minlength=total)
+            found, long = found[counts[found] >= needed], long[:0]
+        for other in found[np.argsort(-counts[found], kind="stable")].tolist():
+            if joined.find(other) == joined.find(int(group[x])):
                 continue
-            probes = long * total + y
+            probes = long * total + other
             at = np.minimum(np.searchsorted(postings, probes), len(postings) - 1)
-            both = int(counts[y]) + int((postings[at] == probes).sum())
-            if 100 * both >= percent * int(sizes[x] + sizes[y] - both):
-                root[find(x)] = find(y)
-                links.append((order[x], order[y]))
-    return links
+            if int(counts[other]) + int((postings[at] == probes).sum()) < needed:
+                continue  # not even the whole group has enough of the set's values
+            smaller = of_group[other][: np.searchsorted(of_group[other], x)]
+            smaller = smaller[100 * sizes[smaller] >= percent * sizes[x]]
+            if not len(smaller):
+                continue
+            own_value[whole] = True
+            has = own_value[list_of[ranges(first[smaller], sizes[smaller])]]
+            own_value[whole] = False
+            both = np.add.reduceat(has, np.cumsum(sizes[smaller]) - sizes[smaller], dtype=np.int64)
+            alike = smaller[100 * both >= percent * (sizes[x] + sizes[smaller] - both)]
+            if len(alike):
+                joined.join(int(group[x]), other)
+                links.append((x, int(alike[0])))
+    return [(order[x], order[y]) for x, y in links]
 
 
 def _search(table: pa.Table) -> pa.Table:
@@ -161,14 +211,29 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
 def _sharing(postings: DataFrame) -> DataFrame:
     """Postings of classes that share enough sketch values with others to have a partner.
 
-    Up to 25 shingles, partners' sketches hold the whole sets, and so at least
-    80 % of the values.
+    Small sets are in their sketches as a whole, so partners share at least
+    80 % of the values.  ``lists`` is the number of classes that have a value.
+    """
+    shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1")
+    common = postings.select("key", "n", "value").join(shared, "value")
+    return common.join(common.groupBy("key", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= _needed()).select("key"), "key", "left_semi")
+
+
+def _needed() -> Column:
+    """How many sketch values a class of ``n`` shingles shares with each partner."""
+    return F.least(F.lit(SHARED), F.ceil(F.col("n") * PERCENT / 100)).cast("int")
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """Edges (a, b) that join classes which share one of their rarer values.
+
+    All classes rank values alike, the most common last.  Of two classes that
+    share k values, neither loses the rarest of these by leaving out its own
+    k - 1 most common ones.
     """
-    shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("lists"), F.min("key").alias("hub")).where("lists > 1")
-    common = postings.drop("hub").join(shared.drop("lists"), "value")
-    needed = F.least(F.lit(SHARED), F.ceil(F.col("n") * PERCENT / 100))
-    enough = common.groupBy("key", "n").agg(F.count(F.lit(1)).alias("common")).where(F.col("common") >= needed)
-    return common.join(enough.select("key"), "key", "left_semi")
+    ranked = postings.groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("lists", "value"))).alias("values"))
+    rare = ranked.select("key", F.explode(F.slice("values", 1, F.size("values") - _needed() + 1)).alias("v")).select("key", "v.value")
+    return rare.join(rare.groupBy("value").agg(F.min("key").alias("hub")), "value").select(F.col("key").alias("a"), F.col("hub").alias("b"))
 
 
 def _tasks(clusters: DataFrame) -> DataFrame:
@@ -210,7 +275,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     postings = classes.select("key", "n", F.explode("sketch").alias("value"))
     for _ in range(2):  # what the first round drops may leave others without partners
         postings = _stored(_sharing(postings), "shared-postings")
-    clusters = connected_components(postings.select(F.col("key").alias("a"), F.col("hub").alias("b")))
+    clusters = connected_components(_meetings(postings))
     members = postings.select("key", "n").distinct().join(clusters.select(F.col("node").alias("key"), F.col("component").alias("cluster")), "key")
     members = _stored(members, "clusters")
 

@@ -1,7 +1,7 @@
 """Hashes of words and word windows, computed over whole Arrow columns.
 
 Texts are cut at ASCII white space.  The hashing works on the column's byte
-buffer with array operations, a few megabytes at a time, so the cost per text
+buffer with array operations, half a megabyte at a time, so the cost per text
 is small and memory stays bounded however many rows a batch holds (one text
 is never split, so a slice is at least as large as its longest text).
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
 #: Text that Spark hands to Python at once.
 BATCH_BYTES = 16 << 20
 

@@ -72,6 +72,37 @@ def test_large_clusters_are_cut_without_losing_links(docs, monkeypatch):
     assert {tuple(r) for r in ngram_join.near_duplicates(docs).collect()} == whole
 
 
+def test_a_common_passage_does_not_join_texts_to_a_cluster(spark, monkeypatch):
+    passage = [f"p{i}" for i in range(40)]
+    texts = [" ".join([*passage, *(f"t{i}.{k}" for k in range(80))]) for i in range(12)]
+    texts += [f"{text} end" for text in texts]
+    clusters = []
+    monkeypatch.setattr(ngram_join, "connected_components", lambda edges: clusters.append(graph.connected_components(edges)) or clusters[-1])
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {i: i % 12 for i in range(24)}
+    assert [r["count"] for r in clusters[0].groupBy("component").count().collect()] == [2] * 12
+
+
+def test_links_join_the_same_sets_as_all_pairs():
+    random = np.random.default_rng(5)
+    common = random.integers(0, 1 << 62, 60)
+    sets = [np.zeros(0, np.int64)]
+    for _ in range(30):
+        first = np.concatenate([common, random.integers(0, 1 << 62, 30)])
+        sets += [np.unique(np.concatenate([random.permutation(first)[: 90 - cut], random.integers(0, 1 << 62, cut)])) for cut in (0, 4, 8, 12)]
+
+    def joined(links):
+        group = list(range(len(sets)))
+        for i, j in links:
+            group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+        return group
+
+    alike = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a) and 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))]
+    found = ngram_join.linked(sets)
+    assert set(map(frozenset, found)) <= set(map(frozenset, alike))
+    assert joined(found) == joined(alike)
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in graph.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
