@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.jobs.sql_fragments import ts
-from emporium.plans.incremental import DIM_COLUMNS, customer_candidates, customer_history, upsert_customers
+from emporium.plans.incremental import DIM_COLUMNS, changed_customers, current_customers, customer_candidates, customer_history
 from emporium.session import path_exists, scratch_path
 from emporium.sources import read_exports
 
 RUN_SCHEMA = "number int, run string"
+VERSION_SCHEMA = "customer_key long, customer_unique_id string, customer_city string, customer_state string, _purchased_at timestamp_ntz, customer_id string"
 APPLIED_SCHEMA = "customer_id string, _row long, run string"
 
 
@@ -31,13 +32,12 @@ def customer_dim_incremental(spark: SparkSession, source_dir: str, state_dir: st
     t = read_exports(spark, source_dir, ["shop_orders", "buyers"])
     rows = customer_candidates(t["shop_orders"], t["buyers"])
     rows = rows.withColumn("_row", F.xxhash64(*rows.columns))
-    dim, number = None, 0
+    entered: list[str] = []
     runs_path = os.path.join(root, "runs")
     if path_exists(spark, runs_path):
         runs = spark.read.schema(RUN_SCHEMA).parquet(runs_path)
-        last = runs.orderBy(F.desc("number")).first()
-        if last:
-            dim, number = spark.read.parquet(os.path.join(root, "dim", last["run"])), last["number"]
+        entered = [r["run"] for r in runs.orderBy("number").collect()]  # one row for each upsert
+        if entered:
             applied = spark.read.schema(APPLIED_SCHEMA).parquet(os.path.join(root, "orders")).join(runs, "run", "left_semi")
             rows = rows.join(applied, ["customer_id", "_row"], "left_anti")
 
@@ -46,21 +46,24 @@ def customer_dim_incremental(spark: SparkSession, source_dir: str, state_dir: st
     rows.withColumn("month", month).hint("rebalance", "month").write.partitionBy("month").parquet(arrived_path)
     arrived = spark.read.schema(f"{rows.schema.simpleString()[7:-1].replace(':', ' ')}, month string").parquet(arrived_path)
     for batch in sorted(r["month"] for r in arrived.select("month").distinct().collect()):
-        number += 1
-        dim = _upserted(spark, root, dim, arrived.where(F.col("month") == batch).drop("month"), number)
-    if dim is None:
-        dim = upsert_customers(None, rows)
+        entered.append(_upsert(spark, root, entered, arrived.where(F.col("month") == batch).drop("month")))
+    stored = _stored(spark, root, entered)
+    dim = changed_customers(None, rows) if stored is None else current_customers(stored)
     return dim.select(*DIM_COLUMNS)
 
 
-def _upserted(spark: SparkSession, root: str, dim: DataFrame | None, orders: DataFrame, number: int) -> DataFrame:
-    """The stored dimension after one batch of new orders."""
+def _stored(spark: SparkSession, root: str, runs: list[str]) -> DataFrame | None:
+    """All rows that upserts have stored: a person has one from each that brought orders of theirs."""
+    return spark.read.schema(VERSION_SCHEMA).parquet(*[os.path.join(root, "dim", run) for run in runs]) if runs else None
+
+
+def _upsert(spark: SparkSession, root: str, entered: list[str], orders: DataFrame) -> str:
+    """Store one batch of new orders and the people who placed them."""
     run = uuid.uuid4().hex
-    orders.write.parquet(os.path.join(root, "orders", f"run={run}"))
-    path = os.path.join(root, "dim", run)
-    upsert_customers(dim, orders).write.parquet(path)
-    spark.createDataFrame([(number, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "runs"))
-    return spark.read.parquet(path)
+    orders.select("customer_id", "_row").write.parquet(os.path.join(root, "orders", f"run={run}"))
+    changed_customers(_stored(spark, root, entered), orders).write.parquet(os.path.join(root, "dim", run))
+    spark.createDataFrame([(len(entered) + 1, run)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(os.path.join(root, "runs"))
+    return run
 
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

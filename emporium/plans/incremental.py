@@ -13,12 +13,13 @@ each person's chosen order, so history is never read again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import local_timestamp, month_start
 from emporium.operators import surrogate_key
 from emporium.plans.dimensions import purchase_order
+from emporium.session import scratch_path
 
 DIM_COLUMNS = ("customer_key", "customer_unique_id", "customer_city", "customer_state")
 STATE_COLUMNS = ("_purchased_at", "customer_id")
@@ -32,6 +33,42 @@ def customer_candidates(orders: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def current_customers(versions: DataFrame) -> DataFrame:
+    """The dimension from all rows that were ever stored for it: each person's key and latest order."""
+    return _by_person(versions, F.max("customer_key").alias("customer_key")).select(*DIM_COLUMNS, *STATE_COLUMNS)
+
+
+def _by_person(rows: DataFrame, *more: Column) -> DataFrame:
+    place = ["customer_city", "customer_state", "_purchased_at"]
+    latest = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate([*purchase_order(), F.col("customer_id")])], *place)
+    people = rows.groupBy("customer_unique_id").agg(F.min(latest).alias("_latest"), *more)
+    return people.select("*", *[F.col(f"_latest.{c}").alias(c) for c in place], F.col("_latest._o2").alias("customer_id")).drop("_latest")
+
+
+def changed_customers(dim: DataFrame | None, orders: DataFrame, num_ranges: int | None = None) -> DataFrame:
+    """The rows that new orders add to ``dim``: one for each person who ordered, with their key.
+
+    Of ``dim`` only ids and keys are read, so an upsert costs little more
+    than its own orders.  ``current_customers`` tells from the old rows and
+    these where each person lives now.
+    """
+    people, top = _by_person(orders, F.min(month_start("_purchased_at")).alias("_month")), 0
+    if dim is None:
+        people = people.withColumn("customer_key", F.lit(None).cast("long"))
+    else:
+        keys = dim.groupBy(F.col("customer_unique_id").alias("_known")).agg(F.max("customer_key").alias("customer_key"))
+        people = people.join(keys, F.col("customer_unique_id").eqNullSafe(F.col("_known")), "left").drop("_known")
+        path = scratch_path(orders.sparkSession, "people-who-ordered")  # both parts below read it
+        people.write.parquet(path)
+        people = orders.sparkSession.read.parquet(path)
+        top = dim.agg(F.max("customer_key")).first()[0] or 0
+    known = people.where(F.col("customer_key").isNotNull())
+    fresh = people.where(F.col("customer_key").isNull()).drop("customer_key").withColumn("_undated", F.col("_month").isNull())
+    numbered = surrogate_key(fresh, ["_undated", "_month", "customer_unique_id"], "_new", num_ranges)
+    fresh = numbered.withColumn("customer_key", F.col("_new") + F.lit(top).cast("long"))
+    return known.select(*DIM_COLUMNS, *STATE_COLUMNS).unionByName(fresh.select(*DIM_COLUMNS, *STATE_COLUMNS))
+
+
 def upsert_customers(dim: DataFrame | None, orders: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """The dimension after applying new orders, one purchase month after another.
 
@@ -41,22 +78,8 @@ def upsert_customers(dim: DataFrame | None, orders: DataFrame, num_ranges: int |
     so new ones follow the largest so far.  Applying the same orders again
     gives the same dimension.
     """
-    values = ["customer_city", "customer_state", *STATE_COLUMNS]
-    month = month_start("_purchased_at")
-    pool = orders.select("customer_unique_id", *values, F.lit(None).cast("long").alias("customer_key"), month.alias("_month"))
-    top = 0
-    if dim is not None:
-        pool = pool.unionByName(dim.select("customer_unique_id", *values, "customer_key", F.lit(None).cast("date").alias("_month")))
-        top = dim.agg(F.max("customer_key")).first()[0] or 0
-    latest = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate([*purchase_order(), F.col("customer_id")])], *values[:-1])
-    people = pool.groupBy("customer_unique_id").agg(
-        F.max("customer_key").alias("customer_key"), F.min("_month").alias("_month"), F.min(latest).alias("_latest")
-    ).select("customer_unique_id", "customer_key", "_month", *[F.col(f"_latest.{c}").alias(c) for c in values[:-1]], F.col("_latest._o2").alias("customer_id"))
-    known = people.where(F.col("customer_key").isNotNull())
-    fresh = people.where(F.col("customer_key").isNull()).drop("customer_key").withColumn("_undated", F.col("_month").isNull())
-    numbered = surrogate_key(fresh, ["_undated", "_month", "customer_unique_id"], "_new", num_ranges)
-    fresh = numbered.withColumn("customer_key", F.col("_new") + F.lit(top).cast("long"))
-    return known.select(*DIM_COLUMNS, *STATE_COLUMNS).unionByName(fresh.select(*DIM_COLUMNS, *STATE_COLUMNS))
+    changed = changed_customers(dim, orders, num_ranges)
+    return changed if dim is None else current_customers(dim.select(*changed.columns).unionByName(changed))
 
 
 def customer_history(orders: DataFrame, buyers: DataFrame) -> DataFrame:

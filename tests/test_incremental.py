@@ -32,3 +32,12 @@ def test_late_orders_leave_keys_alone_and_reruns_change_nothing(spark, scratch):
 
     orders += [(3, "abe", "west", "2017-01-05 10:00:00"), (4, "amy", "old", "2017-01-01 10:00:00"), (5, "zed", "east", "2017-04-01 10:00:00")]
     assert _run(spark, scratch, state, orders) == {"zed": (1, "east"), "amy": (2, "south"), "abe": (3, "west")}
+
+
+def test_an_upsert_stores_only_the_people_who_ordered(spark, scratch):
+    state = os.path.join(scratch, "state")
+    orders = [(i, f"person {i}", "north", f"2017-0{1 + i // 10}-01 10:00:00") for i in range(30)] + [(30, "person 0", "south", "2017-04-01 10:00:00")]
+    found = _run(spark, scratch, state, orders)
+    assert found["person 0"] == (1, "south") and sorted(key for key, _ in found.values()) == list(range(1, 31))
+    stored = spark.read.option("recursiveFileLookup", True).parquet(os.path.join(state, "dim"))
+    assert stored.count() == 31  # one row for each person and month of theirs
