@@ -132,8 +132,9 @@ def load_landed_documents(spark: SparkSession, landing_dir: str, table_path: str
 
     The load at the end of a day takes each site's newest document of those that
     had landed by then, so one that a newer document overtook on the day it
-    landed is never loaded.  A day on which nothing landed would load the same
-    documents again and is passed over.  Only the chosen documents are read.
+    landed is never loaded.  Where nothing landed for a site on a day, the load
+    would only replace its rows by the same ones, so that site is passed over.
+    Only the chosen documents are read.
     """
     names = landed_names(spark, landing_dir).checkpoint()
     days = sorted(r["landed_on"] for r in names.select("landed_on").distinct().collect())
@@ -142,7 +143,8 @@ def load_landed_documents(spark: SparkSession, landing_dir: str, table_path: str
     table = SourceTable(spark, table_path)
     documents = landed_documents(spark, landing_dir, w.SNAPSHOT_SCHEMA)
     for day in days:
-        newest = names.where(F.col("landed_on") <= F.lit(day)).groupBy(w.site_of().alias("site")).agg(F.max("file_name").alias("file_name"))
+        known = names.where(F.col("landed_on") <= F.lit(day)).groupBy(w.site_of().alias("site"))
+        newest = known.agg(F.max("file_name").alias("file_name"), F.max("landed_on").alias("last_landed")).where(F.col("last_landed") == F.lit(day))
         chosen = documents.join(newest.select("file_name"), "file_name", "left_semi")
         loaded_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         table.replace(w.flatten_snapshots(w.distinct_files(chosen), loaded_at=loaded_at))

@@ -182,3 +182,15 @@ def test_documents_overtaken_on_the_day_they_landed_are_never_loaded(spark, scra
     spark.createDataFrame([('{"latitude": "north"', "2018-01-05", "weather_c_1.json")], "value string, landed_on string, file_name string").write.mode("append").partitionBy("landed_on", "file_name").text(folder)
     with pytest.raises(Exception, match="(?i)malformed"):
         load_landed_documents(spark, folder, os.path.join(scratch, "readings"))
+
+
+def test_a_site_is_loaded_only_on_days_on_which_something_landed_for_it(spark, scratch):
+    from emporium.jobs.weather import load_landed_documents
+
+    # Sites and readings are made up for the test.
+    document = '{"latitude": 1.0, "longitude": 2.0, "timezone": "UTC", "hourly": {"time": ["2018-01-01T00:00"], "temperature_2m": [1.5], "relative_humidity_2m": [50], "precipitation": [0]}}'
+    landed = [("2018-01-01", "weather_a_20180101.json"), ("2018-01-01", "weather_b_20180101.json"), ("2018-01-02", "weather_a_20180102.json"), ("2018-01-03", "weather_a_20180103.json")]
+    folder, table = os.path.join(scratch, "landed"), os.path.join(scratch, "readings")
+    spark.createDataFrame([(document, *x) for x in landed], "value string, landed_on string, file_name string").write.partitionBy("landed_on", "file_name").text(folder)
+    assert sorted(r["_source_file"] for r in load_landed_documents(spark, folder, table).collect()) == sorted(name for _, name in landed)
+    assert spark.read.parquet(os.path.join(table, "rows")).count() == 4
