@@ -72,7 +72,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in shingle_sets(batch.column("text")):
             sizes.append(len(found))
             keys.append(signature(found))
-            sketches.append(found[:SKETCH].view(np.int64))
+            sketches.append(found[:SKETCH].view(np.int64).copy())  # a view would keep the whole set in memory
         yield pa.record_batch(
             [batch.column("id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))],
             ["id", "text_hash", "n", "key", "sketch"],

@@ -183,6 +183,7 @@ def packed(batches: Iterator[pa.RecordBatch], path: str, length: int, end_id: in
                     done(window)
             if len(rows) >= BATCH:
                 yield table()
+    tokenize.keep_recurring()  # the process may go on with tasks that need the memory
     for window in packer.close():
         done(window)
         if len(rows) >= BATCH:

@@ -30,7 +30,8 @@ class UnitEncoder:
     ``cuts`` marks the bytes at which a unit starts; ``encode`` gives the ids
     of each of many units, and ``fold`` may make alike, in place, bytes that the
     ids don't depend on.  Units are remembered up to ``limit`` of them, then
-    all are forgotten, so that memory stays bounded.
+    all are forgotten, so that memory stays bounded.  A process that outlives
+    its task gives most of that back by ``keep_recurring``.
     """
 
     def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], Sequence[Sequence[int]]], fold: Callable[[np.ndarray], np.ndarray] = lambda raw: raw, limit: int = 1_000_000):
@@ -40,16 +41,30 @@ class UnitEncoder:
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
+        self.recurs = bytearray()
+
+    def keep_recurring(self) -> None:
+        """Forget the units that were met in one slice only; in most corpora that is nearly all."""
+        kept = [(unit, self.ids[self.ends[k] : self.ends[k + 1]]) for unit, k in self.known.items() if self.recurs[k]]
+        self.forget()
+        for unit, ids in kept:
+            self.add(unit, ids)
+
+    def add(self, unit: str, ids: Sequence[int]) -> None:
+        self.known[unit] = len(self.known)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+        self.recurs.append(False)
 
     def codes(self, units: list[str]) -> np.ndarray:
         if len(self.known) > self.limit:
             self.forget()
-        new = [u for u in units if u not in self.known]
+        new, before = [u for u in units if u not in self.known], len(self.known)
         for unit, ids in zip(new, self.encode(new) if new else []):
-            self.known[unit] = len(self.known)
-            self.ids.extend(ids)
-            self.ends.append(len(self.ids))
-        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+            self.add(unit, ids)
+        found = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+        np.frombuffer(self.recurs, np.uint8)[found[found < before]] = True
+        return found
 
     def __call__(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids (unsigned 32-bit) of each text; a null is an empty text."""

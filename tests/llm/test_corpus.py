@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +191,24 @@ def test_units_give_the_ids_of_whole_texts():
     assert [x.tolist() for x in pieces.encode(pa.array(odd))] == pieces.library.encode([t or "" for t in odd])
 
 
+def test_only_recurring_units_stay_in_memory_after_a_task():
+    tokenize = packing.word_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    tokenize.forget()
+
+    class Context:
+        partitionId = staticmethod(lambda: 0)
+
+    texts = [[f"again word{i}x{k}" for k in range(50)] for i in range(3)]
+    batches = [pa.record_batch([pa.array(range(50)), pa.array(t)], ["doc_id", "text"]) for t in texts]
+    with mock.patch.object(packing.TaskContext, "get", Context):
+        assert sum(b.num_rows for b in packing.packed(iter(batches), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2048, 1)) >= 150
+    assert "again" in {u.strip() for u in tokenize.known} and len(tokenize.known) < 60
+    again = pa.array(["word0x1 again"])
+    known = [x.tolist() for x in tokenize(again)]
+    tokenize.forget()
+    assert known == [x.tolist() for x in tokenize(again)]
+
+
 def test_piece_ids_decode(docs, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = {r["doc_id"]: r for r in piece_encoding.encode_pieces(docs, path).collect()}
