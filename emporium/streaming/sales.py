@@ -26,6 +26,15 @@ def daily_totals(items: DataFrame, orders: DataFrame) -> DataFrame:
     return joined.groupBy("day").agg(F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(38,2)").alias("sales"))
 
 
+def write_totals(totals: DataFrame, table_path: str) -> None:
+    """Replace the table by ``totals``, one row per day, as one file.
+
+    The totals are shuffled to the writing task; were they only coalesced, that
+    task would also do the work of all others that compute them.
+    """
+    totals.repartition(1).write.mode("overwrite").parquet(table_path)
+
+
 def daily_sales_stream(
     spark: SparkSession,
     items_dir: str,
@@ -60,8 +69,7 @@ def daily_sales_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # One row per day: a single task writes the table.
-        batch.coalesce(1).write.mode("overwrite").parquet(table_path)
+        write_totals(batch, table_path)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -10,7 +10,9 @@ import json
 import os
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from emporium.plans import weather as w
@@ -18,7 +20,7 @@ from emporium.plans.incremental import customer_candidates, upsert_customers
 from emporium.plans import dimensions as dims
 from emporium.sources.source_table import SourceTable
 from emporium.streaming import daily_sales_stream, ingest_snapshots, upsert_latest
-from emporium.streaming.sales import daily_totals
+from emporium.streaming.sales import daily_totals, write_totals
 from tests.staged import order, staged
 
 
@@ -107,6 +109,17 @@ def test_daily_sales_stream_equals_batch_after_restart(spark, scratch):
     assert got == want == [(dt.date(2017, 1, 1), 2, Decimal("3.30")), (dt.date(2017, 1, 2), 2, Decimal("3.30"))]
 
 
+def test_totals_are_computed_by_many_tasks_and_written_by_one(spark, scratch):
+    def task(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([TaskContext.get().partitionId()] * batch.num_rows)], ["task"])
+
+    table = os.path.join(scratch, "totals")
+    write_totals(spark.range(0, 40, 1, 4).mapInArrow(task, "task long"), table)
+    assert {r["task"] for r in spark.read.parquet(table).collect()} == {0, 1, 2, 3}
+    assert len([f for f in os.listdir(table) if f.endswith(".parquet")]) == 1
+
+
 def test_incremental_customers_keep_keys_and_match_full_build(spark):
     t = staged(
         spark,
