@@ -33,36 +33,45 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
         "value",
         (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lines = lines.withColumn("quoted", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
-
-    place = F.struct("block", "line")
-    blocks = lines.groupBy("file", "block").agg(
+    # In a block whose lines all have their quotes in pairs, the order of lines tells nothing, so they are not sorted.
+    key = ["file", "block"]
+    blocks = lines.groupBy(*key).agg(
+        (F.max(F.col("quotes") % 2) == 1).alias("mixed"), F.max("line").alias("last"), F.min(F.when(~_blank("value"), F.col("line"))).alias("first")
+    )
+    in_block = Window.partitionBy(*key).orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sorted_lines = lines.join(F.broadcast(blocks.where("mixed").select(*key)), key).withColumn("quoted", (F.sum("quotes").over(in_block) - F.col("quotes")) % 2)
+    ends = sorted_lines.groupBy(*key).agg(
         (F.sum("quotes") % 2).alias("odd"),
-        F.max(F.when(F.col("quoted") == 0, place)).alias("last_if_outside"),
-        F.max(F.when(F.col("quoted") == 1, place)).alias("last_if_inside"),
-        F.min(F.when(~_blank("value"), place)).alias("header"),
+        F.max(F.when(F.col("quoted") == 0, F.col("line"))).alias("last_if_outside"),
+        F.max(F.when(F.col("quoted") == 1, F.col("line"))).alias("last_if_inside"),
     )
+
+    place = F.struct("block", "line")
     by_file = Window.partitionBy("file").orderBy("block")
     earlier = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("inside", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
-    last_start = F.when(F.col("inside") == 0, F.col("last_if_outside")).otherwise(F.col("last_if_inside"))
-    blocks = blocks.withColumn("last_start", last_start).select(
-        "file", "block", "inside",
+    blocks = blocks.join(ends, key, "left").withColumn("inside", F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2)
+    last_start = F.when(F.col("inside") == 1, F.col("last_if_inside")).when(F.col("mixed"), F.col("last_if_outside")).otherwise(F.col("last"))
+    blocks = blocks.withColumn("last_start", _placed(last_start)).select(
+        *key, "mixed", "inside",
         F.last("last_start", ignorenulls=True).over(earlier).alias("open_record"),
-        F.min("header").over(Window.partitionBy("file")).alias("header"),
+        F.min(_placed(F.col("first"))).over(Window.partitionBy("file")).alias("header"),
     )
 
     starts = F.col("quoted") == F.col("inside")
-    placed = lines.join(blocks, ["file", "block"]).withColumn("starts", starts)
-    single = F.col("starts") & (F.col("quotes") % 2 == 0)
+    start = F.coalesce(F.last(F.when(starts, place), ignorenulls=True).over(in_block), F.col("open_record"))
+    plain = lines.withColumn("quoted", F.lit(0).cast("long")).join(F.broadcast(blocks.where("not mixed")), key).withColumn("start", F.col("open_record"))
+    placed = plain.unionByName(sorted_lines.join(F.broadcast(blocks.where("mixed")), key).withColumn("start", start))
+    single = starts & (F.col("quotes") % 2 == 0)
     whole = placed.where(single & ~_blank("value")).select("file", (place == F.col("header")).alias("is_header"), F.col("value").alias("record"))
-    start = F.coalesce(F.last(F.when(F.col("starts"), place), ignorenulls=True).over(in_block), F.col("open_record"))
-    parts = placed.withColumn("start", start).where(~single).groupBy("file", "start", "header").agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
+    parts = placed.where(~single).groupBy("file", "start", "header").agg(F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("parts"))
     joined = parts.select("file", (F.col("start") == F.col("header")).alias("is_header"), F.array_join("parts.value", "\n").alias("record"))
     return whole.unionByName(joined).withColumn("record", F.regexp_replace("record", r"\r\z", ""))
 
 
+def _placed(line: Column) -> Column:
+    return F.when(line.isNotNull(), F.struct("block", line.alias("line")))
+
+
 def _blank(line: str) -> Column:
     return F.col(line).isin("", "\r")
 

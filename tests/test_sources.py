@@ -180,6 +180,19 @@ def test_one_quoted_file_is_split_over_many_tasks(spark, scratch):
         spark.conf.set(key, before)
 
 
+def test_only_blocks_with_open_quotes_are_sorted(spark, scratch):
+    from emporium.sources.csv import csv_records
+
+    path = os.path.join(scratch, "t.csv")
+    with open(path, "w") as f:
+        f.write('a,b\n1,"x"\n')
+    plan = csv_records(spark, path)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    windows = [i for i, step in enumerate(plan) if "Window [sum(quotes" in step]
+    assert windows
+    for i in windows:  # the next step that isn't a projection picks the blocks
+        assert "Join" in next(step for step in plan[i + 1 :] if "Project" not in step)
+
+
 def test_a_record_with_too_few_fields_fails_the_read(spark, scratch):
     path = os.path.join(scratch, "short.csv")
     with open(path, "w") as f:
