@@ -9,37 +9,26 @@ from pyspark.sql import functions as F
 
 from emporium.functions import local_timestamp
 from emporium.jobs.sql_fragments import with_star
-from emporium.plans.star_loads import StoredStar
+from emporium.plans.star_loads import BATCH, StoredStar, store_batches
 from emporium.session import run_together, scratch_path
 from emporium.sources import read_exports
 
 UNDATED = "undated"
 
 
-def monthly_batches(spark: SparkSession, tables: dict[str, DataFrame], path: str) -> tuple[list[str], dict[str, DataFrame]]:
-    """Cut orders, and what belongs to them, by purchase month under ``path``.
+def monthly_batches(star: StoredStar, tables: dict[str, DataFrame], path: str) -> tuple[list[str], dict[str, DataFrame]]:
+    """Prepare all orders, and what belongs to them, and cut the rows by purchase month under ``path``.
 
-    Returns the months in order, orders without a time last, and the tables with
+    Returns the months in order, orders without a time last, and the rows with
     their ``batch``, by which they are stored, so that a month reads only its own files.
     """
     month = F.coalesce(F.date_format(local_timestamp("order_purchase_timestamp"), "yyyy-MM"), F.lit(UNDATED))
-    orders = tables["shop_orders"].withColumn("batch", month)
-    of_order, of_buyer = orders.select("order_id", "batch"), orders.select("customer_id", "batch").distinct()
-    cut = {
-        "shop_orders": orders,
-        "buyers": tables["buyers"].join(of_buyer, "customer_id"),
-        "order_items": tables["order_items"].join(of_order, "order_id"),
-        "order_payments": tables["order_payments"].join(of_order, "order_id"),
-    }
-
-    def write(name: str):
-        # A busy month is split over several tasks.
-        return lambda: cut[name].hint("rebalance", "batch").write.partitionBy("batch").parquet(os.path.join(path, name))
-
-    run_together({name: write(name) for name in cut})
-    stored = {name: spark.read.schema(df.schema).parquet(os.path.join(path, name)) for name, df in cut.items()}
-    months = sorted(r["batch"] for r in stored["shop_orders"].select("batch").distinct().collect())
-    return months, stored
+    orders = tables["shop_orders"].withColumn(BATCH, month)
+    rows = star.prepare(orders, tables["buyers"], tables["order_items"], tables["order_payments"], os.path.join(path, "orders"))
+    facts = {name: df for name, df in rows.items() if name != "orders"}
+    run_together({name: (lambda name=name: store_batches(facts[name], os.path.join(path, name))) for name in facts})
+    stored = {name: star.spark.read.schema(df.schema).parquet(os.path.join(path, name)) for name, df in rows.items()}
+    return sorted(r[BATCH] for r in stored["orders"].select(BATCH).distinct().collect()), stored
 
 
 def load_star_incrementally(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -51,10 +40,9 @@ def load_star_incrementally(spark: SparkSession, source_dir: str, root: str | No
     t = read_exports(spark, source_dir)
     star = StoredStar(spark, root or scratch_path(spark, "stored-star"))
     star.load_catalogue(t["products"], t["category_translation"], t["sellers"])
-    months, stored = monthly_batches(spark, t, scratch_path(spark, "monthly-batches"))
+    months, stored = monthly_batches(star, t, scratch_path(spark, "monthly-batches"))
     for month in months:
-        batch = {name: df.where(F.col("batch") == month).drop("batch") for name, df in stored.items()}
-        star.load_orders(batch["shop_orders"], batch["buyers"], batch["order_items"], batch["order_payments"])
+        star.load_prepared({name: df.where(F.col(BATCH) == month).drop(BATCH) for name, df in stored.items()})
     return star.sold_items()
 
 

@@ -76,3 +76,33 @@ def test_a_load_that_broke_off_leaves_no_trace(spark, scratch, monkeypatch):
     assert rows_of_spark(star.sold_items()) == before
     assert _load(star, april)
     assert star.sold_items().count() == len(before) + 1
+
+
+def test_a_batch_with_stored_and_repeated_orders_adds_each_new_order_once(spark, scratch):
+    march, april = _batches(spark)
+    star = StoredStar(spark, os.path.join(scratch, "star"))
+    star.load_catalogue(march["products"], march["category_translation"], march["sellers"])
+    _load(star, march)
+    both = {name: march[name].unionByName(april[name]) for name in march}
+    both["shop_orders"] = both["shop_orders"].unionByName(april["shop_orders"])
+    assert _load(star, both)
+    assert sorted(r["order_id"] for r in star.read("orders").collect()) == ["o1", "o2", "o3"]
+    assert star.sold_items().count() == 3 and star.read("fact_payments").count() == 2
+
+
+def test_an_order_of_two_months_belongs_to_the_first_that_has_its_buyer(spark, scratch):
+    _, april = _batches(spark)
+    again = [order("o3", "c3", status="late", purchase="2017-05-01 10:00:00"), order("o3", "lost", purchase="2017-02-01 10:00:00")]
+    april["shop_orders"] = april["shop_orders"].unionByName(staged(spark, orders=again)["shop_orders"])
+    star = StoredStar(spark, os.path.join(scratch, "star"))
+    months, rows = star_loads.monthly_batches(star, april, os.path.join(scratch, "months"))
+    assert months == ["2017-04"] and [(r["order_id"], r["order_status"]) for r in rows["orders"].collect()] == [("o3", "delivered")]
+
+
+def test_sold_items_move_the_fact_only_to_find_where_people_live(spark, scratch):
+    march, _ = _batches(spark)
+    star = StoredStar(spark, os.path.join(scratch, "star"))
+    star.load_catalogue(march["products"], march["category_translation"], march["sellers"])
+    _load(star, march)
+    plan = star.sold_items()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
