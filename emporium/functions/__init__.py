@@ -3,9 +3,11 @@
 from emporium.functions.text import (
     CSV_NULL_TOKENS,
     MISSING_TOKENS,
+    full_id,
     is_missing,
     missing_to_null,
     null_csv_tokens,
+    short_id,
 )
 from emporium.functions.dates import (
     date_key,
@@ -29,6 +31,8 @@ from emporium.functions.labels import label_with_fallback
 __all__ = [
     "CSV_NULL_TOKENS",
     "MISSING_TOKENS",
+    "full_id",
+    "short_id",
     "is_missing",
     "missing_to_null",
     "null_csv_tokens",

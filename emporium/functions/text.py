@@ -71,3 +71,19 @@ def missing_to_null(c: Column | str, trim: bool = True) -> Column:
     c = _col(c)
     t = stripped(c)
     return F.when(~t.isin("", *MISSING_TOKENS), t if trim else c)
+
+
+def short_id(c: Column | str) -> Column:
+    """An id in the form that takes least room while rows are moved.
+
+    Ids of 32 hex digits become their 16 bytes.  Any other text follows 17 zero
+    bytes, which compress well, so no two ids share a form.  NULL stays NULL.
+    """
+    text = _col(c)
+    return F.when(text.rlike(r"^[0-9a-f]{32}\z"), F.unhex(text)).otherwise(F.concat(F.lit(bytes(17)), text.cast("binary")))
+
+
+def full_id(c: Column | str) -> Column:
+    """The id behind its short form."""
+    short = _col(c)
+    return F.when(F.octet_length(short) == 16, F.lower(F.hex(short))).otherwise(short.substr(18, 2**31 - 1).cast("string"))

@@ -25,6 +25,7 @@ from emporium.plans.answers import business_answers
 from emporium.plans.publishing import PublishedStar, table_paths
 from emporium.session import shared_root
 from emporium.sources import read_exports
+from emporium.sources.exports import with_full_ids, with_short_ids
 
 log = logging.getLogger(__name__)
 
@@ -258,7 +259,7 @@ def compare_star_builds(spark: SparkSession, source_dir: str, warehouse_dir: str
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
     other = int(previous) // 2 + 1
-    shuffled = {n: df.repartition(other) for n, df in staged.items()}
+    shuffled = {n: with_full_ids(with_short_ids(df).repartition(other)) for n, df in staged.items()}
     spark.conf.set(key, str(other))
     try:
         second = wh.build_star(spark, shuffled, os.path.join(root, "b"))

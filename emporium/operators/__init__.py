@@ -1,6 +1,6 @@
 """Relational building blocks composed from DataFrame operations."""
 
-from emporium.operators.keys import latest_per_key, surrogate_key
+from emporium.operators.keys import group_numbers, latest_per_key, surrogate_key
 from emporium.operators.ranking import dense_rank_in_group, top_n_with_ties
 from emporium.operators.series import fill_gaps, period_spine, previous_period
 from emporium.operators.aggregates import (
@@ -13,6 +13,7 @@ from emporium.operators.sequence import consecutive_pairs
 
 __all__ = [
     "latest_per_key",
+    "group_numbers",
     "surrogate_key",
     "dense_rank_in_group",
     "top_n_with_ties",

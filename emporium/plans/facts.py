@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.functions import date_key, money
+from emporium.functions import date_key, full_id, local_timestamp, money, short_id
+from emporium.functions.dates import date_key_of
 from emporium.functions.text import missing_to_null
-from emporium.operators import resolve_keys
+from emporium.operators import group_numbers, resolve_keys
+from emporium.plans.dimensions import purchase_order
 
 # The five event times of an order and the date keys made from them.
 DATE_ROLES = (
@@ -138,3 +140,74 @@ def fact_payments(payments: DataFrame, orders: DataFrame, buyers: DataFrame, dim
     """Payment fact at payment grain with customer and purchase date keys."""
     rows = payment_rows(payments, order_attributes(orders, buyers, dim_customer))
     return rows.select(*PAYMENT_FACT_COLUMNS)
+
+
+#: Stored dimensions of up to so many rows are sent to every task instead of moving the fact rows to them.
+BROADCAST_ROWS = 500_000
+
+
+def numbered_orders(orders: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Orders that have a buyer record, with the ``customer_key`` of their person, stored.
+
+    This gives the customer dimension (``people_of``) and what the facts take
+    from an order (``level_of``), so orders are joined to their buyers once.
+    Order and person ids are in their short form.
+    """
+    o = orders.select(
+        short_id("order_id").alias("order_id"),
+        short_id("customer_id").alias("customer_id"),
+        "order_status",
+        local_timestamp("order_purchase_timestamp").alias("_purchased_at"),
+        *[date_key(src).alias(k) for k, src in DATE_ROLES if k != "purchase_date_key"],
+    )
+    b = buyers.select(
+        short_id("customer_id").alias("customer_id"),
+        short_id("customer_unique_id").alias("customer_unique_id"),
+        "customer_city",
+        "customer_state",
+    )
+    latest = [*purchase_order(), full_id("customer_id"), F.col("customer_city"), F.col("customer_state")]
+    keep = [
+        "customer_city", "customer_state", "order_id", "order_status",
+        date_key_of("_purchased_at").alias("purchase_date_key"), *[k for k in DATE_KEYS if k != "purchase_date_key"],
+    ]
+    person = full_id("customer_unique_id")
+    return group_numbers(b.join(o, "customer_id"), "customer_unique_id", person, latest, keep, "customer_key", "is_latest")
+
+
+def people_of(numbered: DataFrame) -> DataFrame:
+    """The customer dimension: each person with the city and state of their latest order."""
+    return numbered.where("is_latest").withColumn("customer_unique_id", full_id("customer_unique_id"))
+
+
+def level_of(numbered: DataFrame) -> DataFrame:
+    """What the facts take from an order; one of an unknown person has no facts."""
+    known = numbered.where(F.col("customer_unique_id").isNotNull())
+    return known.select("order_id", "customer_key", "order_status", *DATE_KEYS)
+
+
+def _lookup(dim: DataFrame, business_id: str, key: str) -> DataFrame:
+    rows = dim.select(short_id(business_id).alias(business_id), key)
+    return F.broadcast(rows) if dim.count() <= BROADCAST_ROWS else rows
+
+
+def keyed_items(items: DataFrame, level: DataFrame, dim_product: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """Rows of the item fact with short order ids, from the orders' ``level_of``.
+
+    Sellers and products come first, so that only their keys go on to the orders.
+    """
+    rows = items.select(
+        *[short_id(c).alias(c) for c in ("order_id", "product_id", "seller_id")],
+        _int("order_item_id").alias("order_item_id"),
+        money("price").alias("price"),
+        money("freight_value").alias("freight_value"),
+    )
+    for dim, business_id, key in ((dim_seller, "seller_id", "seller_key"), (dim_product, "product_id", "product_key")):
+        rows = rows.join(_lookup(dim, business_id, key), business_id).drop(business_id)
+    return rows.join(level, "order_id").select(*ITEM_FACT_COLUMNS)
+
+
+def keyed_payments(payments: DataFrame, level: DataFrame) -> DataFrame:
+    """Rows of the payment fact with short order ids, from the orders' ``level_of``."""
+    rows = payment_rows(payments.withColumn("order_id", short_id("order_id")), level.select("order_id", "customer_key", "purchase_date_key"))
+    return rows.select(*PAYMENT_FACT_COLUMNS)

@@ -29,8 +29,10 @@ from emporium.functions import unrounded_decimal
 from emporium.plans import dimensions as dims
 from emporium.plans import facts
 from emporium.operators import table_diff
+from emporium.operators.diff import differing_buckets
 from emporium.plans import quality as q
 from emporium.session import run_together
+from emporium.sources.exports import with_short_ids
 from emporium.sources.sinks import ensure_namespace, full_refresh, write_fact_layout
 
 
@@ -78,9 +80,10 @@ LAYOUT_COLUMN = "purchase_month"
 def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Build the six star tables under ``root`` and return them read back.
 
-    Every run replaces all six tables.  Dimensions are written before the
-    facts, which then read the stored dimensions instead of recomputing
-    them.  Facts are partitioned by purchase month (``purchase_month``, the
+    Every run replaces all six tables.  Orders are joined to their buyers once,
+    which gives the customer dimension and the order columns of both facts.
+    Dimensions are written before the facts, which take their keys from them,
+    and ids are moved in a short form.  Facts are partitioned by purchase month (``purchase_month``, the
     first day of the month) and sorted by purchase day and product within
     each file.
     """
@@ -88,9 +91,15 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
     def path(name: str) -> str:
         return os.path.join(root, name)
 
+    orders: dict[str, DataFrame] = {}
+
+    def customers() -> DataFrame:
+        orders["numbered"] = facts.numbered_orders(staged["shop_orders"], staged["buyers"])
+        return facts.people_of(orders["numbered"])
+
     builders = {
         "dim_date": lambda: dims.dim_date(spark),
-        "dim_customer": lambda: dims.dim_customer(staged["shop_orders"], staged["buyers"]),
+        "dim_customer": customers,
         "dim_product": lambda: dims.dim_product(staged["products"], staged["category_translation"]),
         "dim_seller": lambda: dims.dim_seller(staged["sellers"]),
     }
@@ -102,19 +111,16 @@ def build_star(spark: SparkSession, staged: dict[str, DataFrame], root: str) ->
     run_together({name: write_dimension(name) for name in DIMENSIONS})
     stored = {name: spark.read.schema(STAR_SCHEMAS[name]).parquet(path(name)) for name in DIMENSIONS}
 
+    level = facts.level_of(orders["numbered"])
     fact_frames = {
-        "fact_order_items": facts.fact_order_items(
-            staged["order_items"], staged["shop_orders"], staged["buyers"],
-            stored["dim_customer"], stored["dim_product"], stored["dim_seller"],
-        ),
-        "fact_payments": facts.fact_payments(
-            staged["order_payments"], staged["shop_orders"], staged["buyers"], stored["dim_customer"]
-        ),
+        "fact_order_items": facts.keyed_items(staged["order_items"], level, stored["dim_product"], stored["dim_seller"]),
+        "fact_payments": facts.keyed_payments(staged["order_payments"], level),
     }
     sort_keys = {"fact_order_items": ["purchase_date_key", "product_key"], "fact_payments": ["purchase_date_key", "order_id"]}
     for name in FACTS:
         write_fact_layout(
-            fact_frames[name].to(STAR_SCHEMAS[name]), path(name), "purchase_date_key", sort_keys[name], LAYOUT_COLUMN
+            fact_frames[name], path(name), "purchase_date_key", sort_keys[name], LAYOUT_COLUMN,
+            schema=stored_schema(name), short_ids=["order_id"],
         )
     return read_star(spark, root)
 
@@ -169,10 +175,10 @@ def read_table(spark: SparkSession, name: str, path: str, with_layout: bool = Fa
 
 def gate_summary(staged: dict[str, DataFrame], star: dict[str, DataFrame]) -> DataFrame:
     """One row per gate check: ``check``, ``passed`` and ``detail`` with both numbers."""
-    orders = q.key_uniqueness(staged["shop_orders"], "order_id").select(
+    orders = q.key_uniqueness(with_short_ids(staged["shop_orders"]), "order_id").select(
         F.lit("order_key_unique").alias("check"), "is_unique", F.format_string("rows=%d distinct_order_ids=%d", "rows", "distinct_keys")
     )
-    grain = q.composite_key_uniqueness(staged["order_items"], ["order_id", "order_item_id"]).select(
+    grain = q.composite_key_uniqueness(with_short_ids(staged["order_items"]), ["order_id", "order_item_id"]).select(
         F.lit("item_grain_unique").alias("check"), "is_unique", F.format_string("rows=%d distinct_keys=%d", "rows", "distinct_keys")
     )
     items = q.reconcile_measure(
@@ -346,11 +352,20 @@ def compare_builds(a: dict[str, DataFrame], b: dict[str, DataFrame]) -> DataFram
     (``left_only`` / ``right_only``) and ``row``, the row as JSON.  Row
     multiplicities count, so a duplicated fact row is a difference.  No rows
     means the builds agree.
+
+    Tables are first compared as they are stored, by checksums.  When both
+    builds gave out the same keys, facts that are equal with them are equal
+    without them, and no fact row is moved to find the ids behind its keys.
     """
     ka, kb = with_business_keys(a), with_business_keys(b)
+    equal = run_together({name: (lambda name=name: not differing_buckets(a[name], b[name])) for name in STAR_TABLES})
+    same_keys = all(equal[name] for name in DIMENSIONS)
 
     def differences(name: str) -> DataFrame:
         cols = sorted(ka[name].columns)
+        if equal[name] and (same_keys or name in DIMENSIONS):
+            none = ka[name].limit(0)
+            return none.select(F.lit(name).alias("table_name"), F.lit("left_only").alias("side"), F.to_json(F.struct(*cols)).alias("row"))
         diff = table_diff(ka[name].select(*cols), kb[name].select(*cols), keep_duplicates=True)
         return diff.select(F.lit(name).alias("table_name"), "side", F.to_json(F.struct(*cols)).alias("row"))
 

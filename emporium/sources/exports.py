@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emporium.functions import full_id, short_id
+
 # The seven marketplace exports and the columns the warehouse reads from them.
 EXPORT_TABLES = {
     "shop_orders": (
@@ -39,6 +41,19 @@ EXPORT_TABLES = {
     "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
 }
 
+# Ids that are 32 hex digits in the exports.
+LONG_IDS = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id")
+
+
+def with_short_ids(df: DataFrame) -> DataFrame:
+    """An export with its long ids in their short form, for steps that move its rows."""
+    return df.withColumns({c: short_id(c) for c in df.columns if c in LONG_IDS})
+
+
+def with_full_ids(df: DataFrame) -> DataFrame:
+    """The export behind ``with_short_ids``."""
+    return df.withColumns({c: full_id(c) for c in df.columns if c in LONG_IDS})
+
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One staged table, ``<folder>/<name>.parquet``."""

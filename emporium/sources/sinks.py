@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emporium.functions import date_key_to_date
+from emporium.functions import date_key_to_date, full_id
 
 
 def ensure_namespace(spark: SparkSession, name: str, location: str | None = None) -> None:
@@ -36,7 +36,7 @@ def full_refresh(
     out = df.to(schema) if schema is not None else df
     if sort_within:
         out = out.sortWithinPartitions(*sort_within)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,6 +52,8 @@ def write_fact_layout(
     sort_by: Sequence[str] = (),
     layout_col: str = "purchase_month",
     num_ranges: int | None = None,
+    schema: StructType | None = None,
+    short_ids: Sequence[str] = (),
 ) -> None:
     """Write a fact partitioned by the month of ``date_key`` and sorted within files.
 
@@ -60,11 +62,12 @@ def write_fact_layout(
     the rows is split over several tasks instead of one; each month gets few
     files whose row groups are ordered by ``sort_by``.  Filters on the
     month prune directories; filters on the sort columns skip row groups.
+    Columns in ``short_ids`` hold ids in their short form and are written in full.
     """
     n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.select("*", F.trunc(date_key_to_date(F.col(date_key)), "month").alias(layout_col))
-    laid_out = laid_out.repartitionByRange(n, layout_col, *sort_by)
-    full_refresh(laid_out, path, partition_by=[layout_col], sort_within=[layout_col, *sort_by])
+    month = F.trunc(date_key_to_date(F.col(date_key)), "month")
+    laid_out = df.repartitionByRange(n, month, *sort_by).withColumns({layout_col: month} | {c: full_id(c) for c in short_ids})
+    full_refresh(laid_out, path, schema, partition_by=[layout_col], sort_within=[layout_col, *sort_by])
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from emporium.functions import (
     CSV_NULL_TOKENS,
     date_key,
+    full_id,
     is_missing,
     local_timestamp,
     money,
@@ -17,6 +18,7 @@ from emporium.functions import (
     percent,
     rounded_int,
     rounded_quotient,
+    short_id,
 )
 from emporium.plans.dimensions import dim_date
 
@@ -108,3 +110,12 @@ def test_sql_date_key_function_agrees_with_the_column_expression(spark):
     assert via_sql == [r[0] for r in df.select(date_key("v")).collect()]
     with pytest.raises(Exception):
         spark.sql("SELECT date_key('soon')").collect()
+
+
+def test_short_ids_keep_ids_apart_and_give_them_back(spark):
+    ids = ["0" * 32, "0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "a" * 32 + "\n", "", "x" * 16, "\0", "é", "a" * 31, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id string").select("id", short_id("id").alias("short"))
+    rows = df.select("id", "short", full_id("short").alias("back")).collect()
+    assert [r["back"] for r in rows] == ids
+    assert len({r["short"] and bytes(r["short"]) for r in rows}) == len(ids)
+    assert len(rows[1]["short"]) == 16

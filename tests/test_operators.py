@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from emporium.operators import latest_per_key, surrogate_key, table_diff, top_n_with_ties
+from emporium.operators import group_numbers, latest_per_key, surrogate_key, table_diff, top_n_with_ties
 
 
 def test_surrogate_keys_dense_and_partition_independent(spark):
@@ -90,3 +90,13 @@ def test_table_diff_finds_planted_differences_and_multiplicities(spark):
     assert sorted((r["id"], r["v"], r["side"]) for r in table_diff(a, b, keep_duplicates=True).collect()) == [(17, "17", "left_only"), (20, "20", "right_only"), (21, "new", "right_only")]
     assert sorted((r["id"], r["side"]) for r in table_diff(a, b).collect()) == [(17, "left_only"), (21, "right_only")]
     assert table_diff(a, a.limit(0)).count() == 5000
+
+
+def test_group_numbers_are_dense_over_ranges_and_mark_the_first_row(spark):
+    rows = [(f"k{i % 7}" if i % 8 else None, i) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, n int").repartition(5)
+    found = group_numbers(df, "k", F.col("k"), [F.col("n").desc()], ["n"], "number", "first").collect()
+    keys = sorted({k for k, _ in rows}, key=lambda k: k or "")
+    assert sorted((r["n"], r["k"], r["number"]) for r in found) == [(n, k, keys.index(k) + 1) for k, n in sorted(rows, key=lambda r: r[1])]
+    assert {r["k"]: r["n"] for r in found if r["first"]} == {k: max(n for x, n in rows if x == k) for k in keys}
+    assert sum(r["first"] for r in found) == len(keys)

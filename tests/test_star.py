@@ -240,6 +240,36 @@ def test_compare_builds_finds_nothing_for_equal_content_and_one_row_per_side_for
     assert sorted((r["table_name"], r["side"]) for r in rows) == [("dim_customer", "left_only"), ("dim_customer", "right_only")]
 
 
+def test_builds_with_equal_keys_are_compared_as_stored_and_others_by_business_id(spark, scratch, monkeypatch):
+    t = _shop(spark, orders=[order("o1", "c1"), order("o2", "c2")], items=[_item("o1", 1, "10.00"), _item("o2", 1, "2.00")])
+    a = wh.build_star(spark, t, scratch)
+    other_key = 3 - facts.F.col("customer_key")
+    renumbered = a | {n: a[n].withColumn("customer_key", other_key) for n in ("dim_customer", "fact_order_items", "fact_payments")}
+    assert wh.compare_builds(a, renumbered).count() == 0
+    exchanged = a | {"dim_customer": a["dim_customer"].withColumn("customer_key", other_key)}
+    rows = wh.compare_builds(a, exchanged).collect()
+    assert sorted((r["table_name"], r["side"]) for r in rows) == [("fact_order_items", "left_only")] * 2 + [("fact_order_items", "right_only")] * 2
+
+    def not_needed(*_, **__):
+        raise AssertionError("fact rows were moved to find the ids behind their keys")
+
+    monkeypatch.setattr(wh, "table_diff", not_needed)
+    assert wh.compare_builds(a, dict(a)).count() == 0
+
+
+def test_a_build_reads_the_buyers_once(spark, scratch):
+    t = _shop(spark, orders=[order("o1", "c1"), order("o2", "c2")], items=[_item("o1", 1, "10.00")])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    buyers = spark.createDataFrame(t["buyers"].rdd.map(counted), t["buyers"].schema)
+    wh.build_star(spark, t | {"buyers": buyers}, scratch)
+    assert read.value == t["buyers"].count()
+
+
 def test_publish_registers_tables_with_partitions_and_statistics(spark, scratch):
     t = _shop(spark, orders=[order("o1", "c1"), order("o2", "c2", purchase="2017-04-01 10:00:00")],
               items=[_item("o1", 1, "10.00"), _item("o2", 1, "2.00")], payments=[("o1", "1", "card", "1", "10.00")])
